@@ -32,19 +32,6 @@ class Embeddings:
         self.spark = table.sparkSession
         self.table = table
 
-    @classmethod
-    def of_parts(cls, spark: SparkSession, resident: Slabs, stored: DataFrame | None, large: set[str]) -> "Embeddings":
-        """Embeddings that are divided already; ``stored`` holds the features ``large``."""
-        embeddings = cls.__new__(cls)
-        embeddings.spark, embeddings.resident, embeddings.stored, embeddings.large = spark, resident, stored, large
-        return embeddings
-
-    @cached_property
-    def table(self) -> DataFrame:
-        """All the rows."""
-        resident = self.spark.createDataFrame(from_slabs(self.resident))
-        return self.stored.unionByName(resident) if self.large else resident
-
     @cached_property
     def summary(self) -> dict:
         """For each feature: its ``rows``, their ``bytes``, the range of their widths, and what they hold."""
@@ -83,6 +70,18 @@ class Embeddings:
                 raise ValueError(f"Embedding table {name!r} holds a number that is not finite")
 
 
+class DividedEmbeddings(Embeddings):
+    """Embeddings whose division is known, as during training: ``stored`` holds the features ``large``."""
+
+    def __init__(self, spark: SparkSession, resident: Slabs, stored: DataFrame | None, large: set[str]):
+        self.spark, self.resident, self.stored, self.large = spark, resident, stored, large
+
+    @cached_property
+    def table(self) -> DataFrame:
+        resident = self.spark.createDataFrame(from_slabs(self.resident)).coalesce(1)
+        return self.stored.unionByName(resident) if self.large else resident
+
+
 class Model:
     """An architecture with its embeddings and its dense tensors, whose size the architecture fixes."""
 
