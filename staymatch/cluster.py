@@ -81,3 +81,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent tables side by side."""
+    return concurrently(tables[0].sparkSession, *(lambda rows=rows: materialize(rows) for rows in tables))

@@ -24,7 +24,7 @@ def from_slabs(slabs: Mapping[str, tuple[pa.Array, np.ndarray]], dtype=np.float3
         pa.record_batch([pa.repeat(name, len(tokens)), tokens, to_lists(np.asarray(values, dtype))], schema=schema)
         for name, (tokens, values) in slabs.items()
     ]
-    return pa.Table.from_batches(batches, schema).combine_chunks()
+    return pa.Table.from_batches(batches).combine_chunks() if batches else schema.empty_table()
 
 
 def tensor_slab(tensor: np.ndarray) -> tuple[pa.Array, np.ndarray]:

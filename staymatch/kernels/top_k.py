@@ -10,10 +10,11 @@ import pyarrow.compute as pc
 from staymatch.kernels.arrays import contiguous, distinct_rows, place_in_run, to_codes, to_matrix
 
 _QUERY_ROWS = 4096
-_TILE_ITEMS = 8192
-_TILE_SCORES = 1 << 19
+_TILE_ITEMS = 4096
+_TILE_SCORES = 1 << 20
+_FEWEST_PEAKS = 256
 _PENDING_PAIRS = 1 << 22
-_RESCORED_AT_ONCE = 1024
+_RESCORED_AT_ONCE = 512
 
 
 class ItemBlock(NamedTuple):
@@ -35,7 +36,7 @@ class ItemBlock(NamedTuple):
         it, since they lose every tie.
         """
         items = items.sort_by("id")
-        vectors = to_matrix(items["vector"])
+        vectors = to_matrix(items["vector"], np.float64)
         group, groups = to_codes(items["group"])
         copy = group.astype(np.int64) * len(vectors) + distinct_rows(vectors)[1]
         by_copy = np.argsort(copy, kind="stable")
@@ -46,23 +47,49 @@ class ItemBlock(NamedTuple):
         return cls(contiguous(items["id"]), vectors, groups, starts, positions, rough)
 
 
-def best_items(block: ItemBlock, vectors: pa.Array, groups: pa.Array, k: int) -> tuple[pa.ListArray, pa.ListArray]:
-    """For each query, the ids and dot products of its ``k`` best items in the groups that it lists."""
-    queries, groups = to_matrix(vectors), contiguous(groups)
-    counts, positions, scores = [np.zeros(1, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+def best_items(block: ItemBlock, vectors: pa.Array, groups: pa.Array, k: int) -> pa.StructArray:
+    """For each query, the ``ids`` and ``scores`` of its ``k`` best items in the groups that it lists."""
+    queries, groups = to_matrix(vectors, np.float64), contiguous(groups)
+    counts, positions, scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
     for start in range(0, len(queries), _QUERY_ROWS):
         chunk = slice(start, start + _QUERY_ROWS)
         row, position, score = _search(block, queries[chunk], groups[chunk], k)
         counts.append(np.bincount(row, minlength=len(queries[chunk])))
         positions.append(position)
         scores.append(score)
-    offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
-    found = (block.ids.take(np.concatenate(positions)), np.concatenate(scores))
-    return tuple(pa.ListArray.from_arrays(offsets, values) for values in found)
+    return _ranked_lists(np.concatenate(counts), block.ids.take(np.concatenate(positions)), np.concatenate(scores))
+
+
+def best_of_lists(gathered: pa.ListArray, k: int) -> pa.StructArray:
+    """For each query, the ``k`` best items of its several results of ``best_items``."""
+    ids, scores = gathered.flatten().flatten()
+    row = np.repeat(np.repeat(np.arange(len(gathered)), gathered.value_lengths()), scores.value_lengths())
+    score, place = scores.flatten().to_numpy(), place_in_run(row)
+    padded = np.full((len(gathered), max(k, place.max(initial=0) + 1)), -np.inf)
+    padded[row, place] = score
+    padded.partition(-k, axis=1)
+    contenders = pa.table({"row": row, "score": score, "id": ids.flatten()}).filter(score >= padded[:, -k][row])
+    ranked = contenders.sort_by([("row", "ascending"), ("score", "descending"), ("id", "ascending")])
+    best = ranked.filter(place_in_run(ranked["row"].to_numpy()) < k)
+    return _ranked_lists(np.bincount(best["row"], minlength=len(gathered)), best["id"], best["score"])
+
+
+def _ranked_lists(counts: np.ndarray, ids, scores) -> pa.StructArray:
+    offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, contiguous(values)) for values in (ids, scores)]
+    return pa.StructArray.from_arrays(lists, ["ids", "scores"])
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+
+
+def _sparse_positions(mask: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero`` for a mask that is nearly all false, skipping eight positions at a time."""
+    octets = np.packbits(mask)
+    occupied = np.flatnonzero(octets != 0)
+    bits = np.flatnonzero(np.unpackbits(octets[occupied]).view(bool))
+    return occupied[bits >> 3] << 3 | bits & 7
 
 
 def _tiles(block: ItemBlock, groups: pa.Array) -> Iterator[tuple[np.ndarray, slice]]:
@@ -103,10 +130,18 @@ def _search(block: ItemBlock, queries: np.ndarray, groups: pa.Array, k: int) ->
         # A zero query ties with everything, and ties go to the first ids.
         scores[lengths[rows] == 0, k:] = -np.inf
         # Maxima of disjoint sets of items stand in for the scores: cheaper to select from, and never too high.
-        fold = max(1, scores.shape[1] // (4 * k))
-        peaks = scores[:, : scores.shape[1] // fold * fold].reshape(len(rows), fold, -1).max(axis=1)
-        leaders[rows] = np.partition(np.hstack([leaders[rows], peaks]), -k, axis=1)[:, -k:]
-        survivors = np.flatnonzero(scores >= leaders[rows, :1] - slack)
+        fold = max(1, scores.shape[1] // max(4 * k, _FEWEST_PEAKS))
+        folded = scores.shape[1] // fold * fold
+        peaks = scores
+        if fold > 1:
+            peaks = np.hstack([scores[:, :folded].reshape(len(rows), fold, -1).max(axis=1), scores[:, folded:]])
+        gaining = peaks.max(axis=1) >= leaders[rows, 0] - slack
+        if not gaining.all():
+            rows, scores, peaks = rows[gaining], scores[gaining], peaks[gaining]
+        contest = np.hstack([leaders[rows], peaks])
+        contest.partition(-k, axis=1)
+        leaders[rows] = contest[:, -k:]
+        survivors = _sparse_positions(scores >= leaders[rows, :1] - slack)
         row, column = np.divmod(survivors, scores.shape[1])
         pending.append((rows[row], block.positions[items][column], scores.ravel()[survivors]))
         waiting += len(survivors)
@@ -121,7 +156,7 @@ def _rank(block: ItemBlock, queries: np.ndarray, row: np.ndarray, position: np.n
     score = np.empty(len(row))
     for start in range(0, len(row), _RESCORED_AT_ONCE):
         part = slice(start, start + _RESCORED_AT_ONCE)
-        score[part] = np.multiply(queries[row[part]], block.vectors[position[part]], dtype=np.float64).sum(axis=1)
+        score[part] = np.einsum("ij,ij->i", queries.take(row[part], 0), block.vectors.take(position[part], 0))
     levels, level = np.unique(-score, return_inverse=True)
     shape = (len(queries), max(len(levels), 1), len(block.vectors))
     row, level, position = np.unravel_index(np.sort(np.ravel_multi_index((row, level, position), shape)), shape)

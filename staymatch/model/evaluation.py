@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from staymatch.cluster import concurrently, scratch_path
+from staymatch.cluster import concurrently, materialize, scratch_path
 from staymatch.functions.sql import aggregate, quoted
 from staymatch.kernels.softmax import Objective
 from staymatch.model.architecture import Architecture
@@ -24,9 +24,20 @@ def index_catalog(model: Model, candidates: DataFrame, k: int = 100, count: int
     return ItemIndex(model.embed_items(candidates), model.architecture.item_id, k, shape=shape)
 
 
-def recommend(model: Model, searches: DataFrame, candidates: DataFrame, k: int = 100) -> DataFrame:
+def cluster_catalog(model: Model, candidates: DataFrame) -> LeafIndex:
+    """Embed a catalogue with the item tower, and make it ready for approximate search."""
+    item_id, width = model.architecture.item_id, model.architecture.item.widths[-1]
+    items = materialize(model.embed_items(candidates).select(item_id, "vector"))
+    return LeafIndex.build(items, item_id, scratch_path(candidates.sparkSession, "index"), width)
+
+
+def recommend(
+    model: Model, searches: DataFrame, candidates: DataFrame, k: int = 100, approximate: bool = False
+) -> DataFrame:
     """Add ``ids`` and ``scores``, the ``k`` best of a stored catalogue, to each search without a null numeric."""
     queries = model.embed_queries(complete(searches, model.architecture.query.numerics))
+    if approximate:
+        return cluster_catalog(model, candidates).search(queries, k).drop("vector")
     return index_catalog(model, candidates, k).search(queries).drop("vector")
 
 
@@ -55,7 +66,9 @@ class Holdout:
 
     def measure(self, model: Model) -> dict:
         """The number of ``queries``, pooled batch recalls, per-query top-k accuracies and the mean loss."""
-        retrieval, loss = concurrently(self._examples.sparkSession, lambda: self.retrieval(model), lambda: self.loss(model))
+        retrieval, loss = concurrently(
+            self._examples.sparkSession, lambda: self.retrieval(model), lambda: self.loss(model)
+        )
         return retrieval | loss
 
     def retrieval(self, model: Model) -> dict:
@@ -63,9 +76,7 @@ class Holdout:
         item_id, k = model.architecture.item_id, max(*self._recall_ks, *ACCURACY_KS)
         queries = model.embed_queries(self._examples).select("batch_id", item_id, "vector")
         if self._approximate:
-            path, width = scratch_path(queries.sparkSession, "index"), model.architecture.item.widths[-1]
-            leaves = LeafIndex.build(model.embed_items(self._candidates), item_id, path, width)
-            return self._score_lists(leaves.search(queries, k), item_id)
+            return self._score_lists(cluster_catalog(model, self._candidates).search(queries, k), item_id)
         index = index_catalog(model, self._candidates, k, self._candidate_count)
         measures = self._score_lists(index.search(queries), item_id)
         index.release()

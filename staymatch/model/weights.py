@@ -123,7 +123,9 @@ class Model:
     def _shared_weights(self):
         if self._broadcast is None:
             dense = {name: self.dense[name].astype(np.float64) for name in self.architecture.tensors}
-            tables = {name: (row_numbers(tokens), values) for name, (tokens, values) in self.embeddings.resident.items()}
+            tables = {
+                name: (row_numbers(tokens), values) for name, (tokens, values) in self.embeddings.resident.items()
+            }
             self._broadcast = self.embeddings.spark.sparkContext.broadcast((dense, tables))
         return self._broadcast
 

@@ -19,11 +19,6 @@ _ENGAGEMENT = (
 _SHOWN_AT = "struct(impression_rank IS NULL AS unknown, impression_rank AS rank)"
 
 
-def positives(impressions: DataFrame) -> DataFrame:
-    """The clicked impressions."""
-    return impressions.where("clicked = 1")
-
-
 def temporal_split(rows: DataFrame, cutoff: date = CUTOFF) -> tuple[DataFrame, DataFrame]:
     """The rows dated before ``cutoff``, and those dated from it on. Undated rows are in neither."""
     day = f"DATE '{cutoff.isoformat()}'"

@@ -11,6 +11,8 @@ from staymatch.functions.parsing import lenient_number, pipe_list
 from staymatch.functions.sql import named, quoted, with_columns
 from staymatch.schema import CALENDAR, DATES, FILTERS, PROPERTY_ID, RECORD_FIELDS
 
+_CLICKS = "impression_num_clicks"
+
 
 def with_calendar(rows: DataFrame, columns: Sequence[str] = DATES) -> DataFrame:
     """Add ``<column>_month`` and ``<column>_dayofweek`` (Sunday is 1) for each date or timestamp column."""
@@ -33,7 +35,7 @@ def search_features(log: DataFrame) -> DataFrame:
     return with_trip(with_calendar(dated))
 
 
-def shown_records(log: DataFrame, fields: Mapping[str, str] = RECORD_FIELDS) -> DataFrame:
+def shown_records(log: DataFrame, fields: Mapping[str, str] = RECORD_FIELDS, clicked_only: bool = False) -> DataFrame:
     """One row for each record in the result list of each search that has a check-in date.
 
     ``fields`` names and types the record's comma-separated fields, and ``field_count`` tells how many it had.
@@ -43,17 +45,22 @@ def shown_records(log: DataFrame, fields: Mapping[str, str] = RECORD_FIELDS) ->
         name: f"get(_fields, {position})" if kind == "string" else lenient_number(f"get(_fields, {position})", kind)
         for position, (name, kind) in enumerate(fields.items())
     }
-    return (
-        log.where("checkin_date IS NOT NULL")
-        .selectExpr("* EXCEPT (impressions)", f"explode({pipe_list('impressions')}) AS _record")
-        .selectExpr("* EXCEPT (_record)", "split(_record, ',') AS _fields")
-        .selectExpr("* EXCEPT (_fields)", *named(values), "size(_fields) AS field_count")
+    records = log.where("checkin_date IS NOT NULL").selectExpr(
+        "* EXCEPT (impressions)", f"explode({pipe_list('impressions')}) AS _record"
+    )
+    if clicked_only:
+        # Most records have a plain 0 as their click count, which shows without splitting them.
+        up_to_clicks = f"substring_index(_record, ',', {list(fields).index(_CLICKS) + 1})"
+        records = records.where(f"NOT endswith({up_to_clicks}, ',0')")
+    typed = records.selectExpr("* EXCEPT (_record)", "split(_record, ',') AS _fields").selectExpr(
+        "* EXCEPT (_fields)", *named(values), "size(_fields) AS field_count"
     )
+    return typed.where(f"{_CLICKS} > 0") if clicked_only else typed
 
 
 def with_click_label(records: DataFrame) -> DataFrame:
     """Add ``clicked``: 1 for a positive click count, otherwise 0."""
-    return with_columns(records, {"clicked": "IF(impression_num_clicks > 0, 1, 0)"})
+    return with_columns(records, {"clicked": f"IF({_CLICKS} > 0, 1, 0)"})
 
 
 def flag_columns(amenities: DataFrame) -> list[str]:
@@ -76,9 +83,11 @@ def with_amenities(records: DataFrame, amenities: DataFrame) -> DataFrame:
     return zero_filled(joined, flag_columns(amenities))
 
 
-def impressions(log: DataFrame, amenities: DataFrame, fields: Mapping[str, str] = RECORD_FIELDS) -> DataFrame:
+def impressions(
+    log: DataFrame, amenities: DataFrame, fields: Mapping[str, str] = RECORD_FIELDS, clicked_only: bool = False
+) -> DataFrame:
     """Unpack the log into impressions with amenities, click label, calendar and trip features."""
-    records = with_click_label(shown_records(search_features(log), fields))
+    records = with_click_label(shown_records(search_features(log), fields, clicked_only))
     logged = [name for name in log.columns if name not in ("impressions", "event_date")]
     derived = ["clicked", *CALENDAR, "days_till_trip", "length_of_stay"]
     columns = [*logged, "event_date", *fields, *flag_columns(amenities), *derived]

@@ -19,6 +19,7 @@ from staymatch.sources.tables import store_table
 
 LEAVES = 100
 LEAVES_SEARCHED = 30
+_ITERATIONS = 10
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,8 @@ class LeafIndex:
             assigned = items.selectExpr("*", "0 AS leaf")
         else:
             points = items.withColumn("features", array_to_vector("vector"))
-            assigned = KMeans(k=leaves, seed=seed, predictionCol="leaf").fit(points).transform(points).drop("features")
+            clustering = KMeans(k=leaves, seed=seed, maxIter=_ITERATIONS, predictionCol="leaf").fit(points)
+            assigned = clustering.transform(points).drop("features")
         members = store_table(assigned.orderBy("leaf", item_id), f"{path}/members")
         summary = {"leaf_size": "count(*)", "centre": packed(f"avg(vector[{axis}])" for axis in range(width))}
         return cls(members, store_table(aggregate(members, ["leaf"], summary), f"{path}/centres"), item_id)

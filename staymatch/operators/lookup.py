@@ -125,7 +125,9 @@ def shared_table_entries(values: DataFrame, embeddings: DataFrame, table: str) -
     """Give each ``token`` its ``idx`` and ``vector`` in a shared table, where empty text is 0 and unknown is 1."""
     entries = embeddings.where(f"feature = {literal(table)}")
     reserved = one_of("token", ("", UNKNOWN))
-    numbered = with_ordinal(entries.where(f"NOT {reserved}"), ["token"]).selectExpr("* EXCEPT (ordinal)", "ordinal + 2 AS idx")
+    numbered = with_ordinal(entries.where(f"NOT {reserved}"), ["token"]).selectExpr(
+        "* EXCEPT (ordinal)", "ordinal + 2 AS idx"
+    )
     numbered = numbered.unionByName(entries.where(reserved).selectExpr("*", "IF(token = '', 0L, 1L) AS idx"))
     found = Dictionary(numbered, "struct(idx, vector)").lookup_or_unknown(values, table, ["token"], "_entries")
     return found.selectExpr("* EXCEPT (_entries)", "_entries[0].idx AS idx", "_entries[0].vector AS vector")

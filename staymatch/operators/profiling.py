@@ -98,7 +98,9 @@ def split_sizes(clicks: DataFrame) -> DataFrame:
     return days.selectExpr("cutoff", *named(sizes))
 
 
-def coverage(datasets: Mapping[str, DataFrame], vocabulary: DataFrame, features: Sequence[str] = CATEGORICALS) -> DataFrame:
+def coverage(
+    datasets: Mapping[str, DataFrame], vocabulary: DataFrame, features: Sequence[str] = CATEGORICALS
+) -> DataFrame:
     """Per named dataset and feature: how many of its whole values ``vocabulary`` does not know."""
     present = {name: [feature for feature in features if feature in rows.columns] for name, rows in datasets.items()}
     values = labelled("dataset", **{name: feature_values(rows, present[name]) for name, rows in datasets.items()})
@@ -106,7 +108,11 @@ def coverage(datasets: Mapping[str, DataFrame], vocabulary: DataFrame, features:
     checked = counted.join(vocabulary.selectExpr("feature", "token", "true AS known"), ["feature", "token"], "left")
     unused = small_table(
         vocabulary.sparkSession,
-        [{"dataset": name, "feature": feature, "uses": 0, "known": True} for name in present for feature in present[name]],
+        [
+            {"dataset": name, "feature": feature, "uses": 0, "known": True}
+            for name in present
+            for feature in present[name]
+        ],
         {"dataset": "string", "feature": "string", "token": "string", "uses": "bigint", "known": "boolean"},
     )
     totals = {

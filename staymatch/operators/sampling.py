@@ -53,7 +53,9 @@ class CountMin:
         self.depth = math.ceil(-math.log(failure))
 
     def _cells(self, item: str) -> str:
-        hashes = (f"{row * self.width} + pmod(xxhash64({row}, {quoted(item)}), {self.width})" for row in range(self.depth))
+        hashes = (
+            f"{row * self.width} + pmod(xxhash64({row}, {quoted(item)}), {self.width})" for row in range(self.depth)
+        )
         return f"explode(array({', '.join(hashes)})) AS cell"
 
     def summarize(self, counts: DataFrame, item: str = PROPERTY_ID) -> DataFrame:

@@ -3,19 +3,22 @@
 No query-item pair ever becomes a row: tasks multiply blocks and emit only each query's best items.
 """
 
+import math
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from staymatch.cluster import broadcast_limit, cores, materialize
-from staymatch.functions.sql import aggregate, named, quoted
-from staymatch.kernels.top_k import ItemBlock, best_items
-from staymatch.operators.ordering import first_rows
+from staymatch.functions.sql import aggregate, ddl, named, quoted
+from staymatch.kernels.top_k import ItemBlock, best_items, best_of_lists
 
+# A block holds each number in both single and double precision.
+_NUMBER_BYTES = 12
 _ROW_OVERHEAD_BYTES = 32
 _MOST_TASKS_PER_CORE = 256
+_LISTS_MERGED_AT_ONCE = 64
 
 
 class ItemIndex:
@@ -23,7 +26,8 @@ class ItemIndex:
 
     Items that fit the session's broadcast limit are sent to every task, and a search is a projection without
     a shuffle. More items are stored and cut into shards of that size; queries are cut into blocks, each
-    block meets each shard of its groups in a task of its own, and the partial lists are merged.
+    block meets each shard of its groups, and the partial lists are merged. A hot group simply has more
+    shards and blocks.
 
     Ids must not be null or repeat within a group, and all vectors must be finite and of one width.
     """
@@ -38,19 +42,16 @@ class ItemIndex:
         shape: tuple[int, int] | None = None,
     ):
         """``items`` is read twice, unless ``shape`` gives its number of rows and the width of its vectors."""
-        self.k = k
-        self._spark = items.sparkSession
-        self._id_type = dict(items.dtypes)[item_id]
+        self._spark, self._k = items.sparkSession, k
+        self._lists = {"ids": f"array<{dict(items.dtypes)[item_id]}>", "scores": "array<double>"}
         columns = {"id": quoted(item_id), "vector": quoted(vector), "group": quoted(group) if group else "0"}
-        items = items.selectExpr(*named(columns))
-        if group:
-            items = items.where("group IS NOT NULL")
-        self._count, width = shape or items.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first()
-        self._block_rows = max(1, broadcast_limit(self._spark) // (8 * width + _ROW_OVERHEAD_BYTES))
+        items = items.selectExpr(*named(columns)).where("group IS NOT NULL")
+        count, width = shape or items.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").collect()[0]
+        self._shard_rows = max(1, broadcast_limit(self._spark) // (_NUMBER_BYTES * width + _ROW_OVERHEAD_BYTES))
         self._broadcast = self._stored = None
-        if self._count > self._block_rows:
+        if count > self._shard_rows:
             self._stored = materialize(items)
-        elif self._count:
+        elif count:
             self._broadcast = self._spark.sparkContext.broadcast(tuple(ItemBlock.of(items.toArrow(), k)))
 
     def search(self, queries: DataFrame, vector: str = "vector", groups: str = "array(0)") -> DataFrame:
@@ -58,79 +59,99 @@ class ItemIndex:
 
         For grouped items, the SQL expression ``groups`` lists the groups that a query searches.
         """
-        lists = StructType.fromDDL(f"ids array<{self._id_type}>, scores array<double>")
-        if self._broadcast is None:
-            found = self._search_in_blocks(queries, vector, groups, lists) if self._count else None
-            return self._or_empty(queries, found, lists)
-
-        block, k, kind = self._broadcast, self.k, to_arrow_type(lists)
-
-        def top_k(vectors: pa.Array, searched: pa.Array) -> pa.Array:
-            return pa.StructArray.from_arrays(best_items(ItemBlock(*block.value), vectors, searched, k), fields=kind)
-
-        best = F.arrow_udf(top_k, lists)(F.expr(quoted(vector)), F.expr(groups))
-        return queries.withColumn("_best", best).selectExpr("* EXCEPT (_best)", "_best.*")
+        if self._broadcast is not None:
+            return self._search_broadcast(queries, vector, groups)
+        lists = {name: f"CAST(array() AS {kind})" for name, kind in self._lists.items()}
+        if self._stored is None:
+            return queries.selectExpr("*", *named(lists))
+        numbered = materialize(queries.selectExpr("*", "monotonically_increasing_id() AS _query"))
+        found = numbered.join(self._search_shards(numbered, vector, groups), "_query", "left")
+        lists = {name: f"coalesce({name}, {empty})" for name, empty in lists.items()}
+        return found.selectExpr(*map(quoted, queries.columns), *named(lists))
 
     def release(self) -> None:
         """Free the executors' copies of the items. Earlier results stay valid."""
         if self._broadcast is not None:
             self._broadcast.unpersist()
 
-    @staticmethod
-    def _or_empty(queries: DataFrame, found: DataFrame | None, lists: StructType) -> DataFrame:
-        empty = {field.name: f"CAST(array() AS {field.dataType.simpleString()})" for field in lists}
-        if found is None:
-            return queries.selectExpr("*", *named(empty))
-        filled = {name: f"coalesce({name}, {nothing})" for name, nothing in empty.items()}
-        return found.selectExpr(*map(quoted, queries.columns), *named(filled))
+    def _search_broadcast(self, queries: DataFrame, vector: str, groups: str) -> DataFrame:
+        block, k = self._broadcast, self._k
 
-    def _search_in_blocks(self, queries: DataFrame, vector: str, groups: str, lists: StructType) -> DataFrame:
-        k = self.k
-        numbered = materialize(queries.selectExpr("*", "monotonically_increasing_id() AS _query"))
-        asking = numbered.selectExpr("_query", f"{quoted(vector)} AS vector", f"explode(array_distinct({groups})) AS group")
-        grid, tasks = self._grid(asking)
-        cell = ["group", "_shard", "_block"]
-        item_cells = self._stored.join(grid, "group").selectExpr(
-            "id", "vector", "group", "pmod(xxhash64(id), shards) AS _shard", "explode(sequence(0L, blocks - 1)) AS _block"
+        def top_k(vectors: pa.Array, searched: pa.Array) -> pa.Array:
+            return best_items(ItemBlock(*block.value), vectors, searched, k)
+
+        best = F.arrow_udf(top_k, ddl(self._lists))(F.expr(quoted(vector)), F.expr(groups))
+        return queries.withColumn("_best", best).selectExpr("* EXCEPT (_best)", "_best.*")
+
+    def _search_shards(self, numbered: DataFrame, vector: str, groups: str) -> DataFrame:
+        k, cell = self._k, ["group", "_shard", "_block"]
+        asking = numbered.selectExpr(
+            "_query",
+            f"{quoted(vector)} AS vector",
+            f"size({groups}) AS probes",
+            f"explode(array_distinct({groups})) AS group",
         )
+        grid, tasks, most_lists = self._grid(asking)
         query_cells = asking.join(grid, "group").selectExpr(
             "_query",
             "vector",
             "group",
+            "array(group) AS searched",
             "explode(sequence(0L, shards - 1)) AS _shard",
             "pmod(xxhash64(_query), blocks) AS _block",
-            "array(group) AS searched",
+        )
+        item_cells = self._stored.join(grid, "group").selectExpr(
+            "id",
+            "vector",
+            "group",
+            "pmod(xxhash64(id), shards) AS _shard",
+            "explode(sequence(0L, blocks - 1)) AS _block",
         )
 
         def top_k(block: pa.Table, shard: pa.Table) -> pa.Table:
             if not (block.num_rows and shard.num_rows):
                 return pa.table({})
-            ids, scores = best_items(ItemBlock.of(shard, k), block["vector"], block["searched"], k)
-            return pa.table({"_query": block["_query"], "ids": ids, "scores": scores})
-
-        partial = (
-            query_cells.repartition(tasks, *cell)
-            .groupBy(*cell)
-            .cogroup(item_cells.repartition(tasks, *cell).groupBy(*cell))
-            .applyInArrow(top_k, StructType([numbered.schema["_query"], *lists]))
+            best = best_items(ItemBlock.of(shard, k), block["vector"], block["searched"], k)
+            return pa.table({"_query": block["_query"], "best": best})
+
+        query_groups, item_groups = (
+            rows.repartition(tasks, *cell).groupBy(*cell) for rows in (query_cells, item_cells)
+        )
+        partial = query_groups.cogroup(item_groups).applyInArrow(
+            top_k, f"_query bigint, best struct<{ddl(self._lists)}>"
         )
-        hits = partial.selectExpr("_query", "inline(arrays_zip(ids, scores)) AS (id, score)")
-        best = first_rows(hits, ["_query"], ["score DESC", "id"], k, rank="rank")
-        merged = aggregate(best, ["_query"], {"hits": "sort_array(collect_list(struct(rank, id, score)))"})
-        return numbered.join(merged.selectExpr("_query", "hits.id AS ids", "hits.score AS scores"), "_query", "left")
-
-    def _grid(self, asking: DataFrame) -> tuple[DataFrame, int]:
-        """Each group's number of item ``shards`` and query ``blocks``, and a number of tasks to suit them."""
-        block_rows = max(1, self._block_rows // 4)
-        shards = aggregate(self._stored, ["group"], {"items": f"count(*) / {self._block_rows}"})
-        blocks = aggregate(asking, ["group"], {"queries": f"count(*) / {block_rows}"})
-        grid = materialize(shards.join(blocks, "group").selectExpr("*", "ceil(items) AS shards", "ceil(queries) AS blocks"))
-        full_cells = grid.selectExpr("ceil(sum(greatest(items * blocks, queries * shards)))").first()[0] or 0
+        return self._merged(partial, most_lists).select("_query", "best.*")
+
+    def _grid(self, asking: DataFrame) -> tuple[DataFrame, int, int]:
+        """Each group's number of ``shards`` and ``blocks``; the tasks to use; the most lists that a query gets."""
+        items = aggregate(self._stored, ["group"], {"items": f"count(*) / {self._shard_rows}"})
+        sizes = {"queries": f"count(*) / {max(1, self._shard_rows // 4)}", "most_probes": "max(probes)"}
+        both = items.join(aggregate(asking, ["group"], sizes), "group")
+        grid = materialize(both.selectExpr("*", "ceil(items) AS shards", "ceil(queries) AS blocks"))
+        full_cells, most_lists = grid.selectExpr(
+            "coalesce(ceil(sum(greatest(items * blocks, queries * shards))), 0)",
+            "coalesce(max(shards * most_probes), 0)",
+        ).collect()[0]
         slots = cores(self._spark)
-        return grid, min(max(slots, 2 * full_cells), slots * _MOST_TASKS_PER_CORE)
+        return grid, min(max(slots, 4 * full_cells), slots * _MOST_TASKS_PER_CORE), most_lists
+
+    def _merged(self, partial: DataFrame, lists: int) -> DataFrame:
+        """Reduce up to ``lists`` partial lists per query to one, in as many levels as keep every group small."""
+        k = self._k
+
+        def merge_lists(gathered: pa.Array) -> pa.Array:
+            return best_of_lists(gathered, k)
+
+        merge = F.arrow_udf(merge_lists, ddl(self._lists))
+        while lists > 1:
+            lists = math.ceil(lists / _LISTS_MERGED_AT_ONCE)
+            branch = [F.expr(f"pmod(xxhash64(get(best.ids, 0)), {lists})")] if lists > 1 else []
+            gathered = partial.groupBy("_query", *branch).agg(F.expr("collect_list(best) AS gathered"))
+            partial = gathered.select("_query", merge("gathered").alias("best"))
+        return partial
 
 
-def ranked_rows(found: DataFrame, keep: list[str], item_id: str) -> DataFrame:
+def ranked_rows(found: DataFrame, keep: Sequence[str], item_id: str) -> DataFrame:
     """The lists of a search as rows of the columns ``keep``, ``rank`` from 1, ``item_id`` and ``score``."""
     return found.selectExpr(*map(quoted, keep), "posexplode(arrays_zip(ids, scores)) AS (_place, _hit)").selectExpr(
         *map(quoted, keep), "_place + 1 AS rank", f"_hit.ids AS {quoted(item_id)}", "_hit.scores AS score"

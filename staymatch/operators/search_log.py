@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from staymatch.operators.catalog import build_catalog, shown_variants
-from staymatch.operators.examples import one_per_search, positives, temporal_split, to_examples, to_validation_examples
+from staymatch.operators.examples import one_per_search, temporal_split, to_examples, to_validation_examples
 from staymatch.operators.impressions import impressions, shown_records
 from staymatch.schema import CUTOFF
 
@@ -31,7 +31,7 @@ class SearchLog:
 
     @cached_property
     def clicks(self) -> DataFrame:
-        return positives(self.impressions)
+        return impressions(self.searches, self.amenities, clicked_only=True)
 
     @cached_property
     def validation_clicks(self) -> DataFrame:

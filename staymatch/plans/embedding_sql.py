@@ -12,6 +12,7 @@ from staymatch.plans.preparation_sql import (
 from staymatch.schema import AMENITIES, CALENDAR, MONTHS, PROPERTY_TOKENS, SEARCH_NUMERICS
 
 _QUERY_TOKENS = ("point_of_sale", "geo_location_country", "destination_id", *CALENDAR)
+_SINGLE_TOKENS = (*_QUERY_TOKENS, *PROPERTY_TOKENS)
 _SAVED = "(SELECT * FROM id_embeddings UNION ALL SELECT * FROM code_embeddings)"
 
 
@@ -80,7 +81,7 @@ FROM {_SAVED} UNION ALL SELECT 'dense', tensor, '', n_rows, n_cols, weights FROM
 EMBEDDING_LOOKUP = f"""
 WITH examples AS MATERIALIZED ({VALIDATION_EXAMPLES}),
 asked AS (
-    {each("SELECT search_id, '@' AS feature, @ AS token FROM examples", _QUERY_TOKENS + PROPERTY_TOKENS, " UNION ALL ")})
+    {each("SELECT search_id, '@' AS feature, @ AS token FROM examples", _SINGLE_TOKENS, " UNION ALL ")})
 SELECT asked.*, own.vector IS NOT NULL AS known, coalesce(own.vector, other.vector) AS vector
 FROM asked LEFT JOIN {_SAVED} own USING (feature, token)
 JOIN {_SAVED} other ON other.feature = asked.feature AND other.token = '[UNK]'
@@ -127,7 +128,9 @@ SELECT query_id, CASE WHEN len(list_filter(vector, lambda x: isfinite(x))) = len
 FROM (SELECT *, list_sum(list_transform(vector, lambda x: x::double * x)) AS squares FROM query_vectors)
 """
 
-QUERY_TOWER_EMBED = f"SELECT search_id, search_timestamp, query_vector AS vector FROM ({with_query_vector(SEARCH_INPUTS)})"
+QUERY_TOWER_EMBED = f"""
+SELECT search_id, search_timestamp, query_vector AS vector FROM ({with_query_vector(SEARCH_INPUTS)})
+"""
 
 PROPERTY_TOWER_EMBED = f"""
 SELECT impression_prop_id, property_vector AS vector FROM ({with_property_vector(CANDIDATE_CATALOG)})

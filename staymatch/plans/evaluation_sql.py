@@ -6,7 +6,9 @@ from staymatch.plans.preparation_sql import IS_COMPLETE, SAMPLING_PROBABILITY, T
 from staymatch.plans.retrieval_sql import EXACT_TOP_K, GENERATE_CANDIDATES, PROPERTIES, QUERIES
 
 _HITS = f"count(*) AS queries, {each('count(*) FILTER (rank <= @) AS hits_at_@', (10, 50, 100))}"
-_RANKED_TRUTHS = f"SELECT * FROM {QUERIES} LEFT JOIN ({EXACT_TOP_K}) USING (query_id, prop_id) WHERE prop_id IS NOT NULL"
+_RANKED_TRUTHS = f"""
+SELECT * FROM {QUERIES} LEFT JOIN ({EXACT_TOP_K}) USING (query_id, prop_id) WHERE prop_id IS NOT NULL
+"""
 
 TOP_K_ACCURACY = f"""
 SELECT k, count(query_id) AS queries, count(*) FILTER (rank <= k) AS hits, hits / nullif(queries, 0) AS accuracy
@@ -74,7 +76,8 @@ def _losses(logit: str, kept: str) -> str:
     return f"""
     SELECT batch_id, count(*) AS examples, sum(loss) AS loss FROM (
         SELECT batch_id, ln(sum(exp(logit - highest))) + highest - max(logit) FILTER (positive) AS loss
-        FROM (SELECT batch_id, query_id, positive, {logit} AS logit, max({logit}) OVER (PARTITION BY query_id) AS highest
+        FROM (SELECT batch_id, query_id, positive, {logit} AS logit,
+                     max({logit}) OVER (PARTITION BY query_id) AS highest
               FROM ({_SCORES}) WHERE {kept})
         GROUP BY batch_id, query_id, highest)
     GROUP BY batch_id

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymatch.cluster import concurrently, materialize
+from staymatch.cluster import concurrently, materialize_all
 from staymatch.functions.vectors import usable
 from staymatch.model.weights import Model
 from staymatch.operators.examples import model_inputs
@@ -35,5 +35,5 @@ def read_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_with(spark: SparkSession, data_dir: str, *tables: DataFrame) -> tuple[Model, *tuple[DataFrame, ...]]:
     """Load and check the folder's saved model while ``tables`` are computed and stored."""
-    storing = (lambda rows=rows: materialize(rows) for rows in tables)
-    return tuple(concurrently(spark, lambda: import_model(spark, data_dir), *storing))
+    model, stored = concurrently(spark, lambda: import_model(spark, data_dir), lambda: materialize_all(*tables))
+    return model, *stored

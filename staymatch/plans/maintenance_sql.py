@@ -24,7 +24,8 @@ FROM added
 
 LATE_DELIVERY_MERGE = f"""
 WITH whole_log AS MATERIALIZED (
-    SELECT * FROM search_log UNION ALL SELECT * EXCLUDE (file_name, malformed) FROM ({PARSED_LINES}) WHERE NOT malformed),
+    SELECT * FROM search_log
+    UNION ALL SELECT * EXCLUDE (file_name, malformed) FROM ({PARSED_LINES}) WHERE NOT malformed),
 earlier AS ({CANDIDATE_CATALOG}),
 merged AS ({CANDIDATE_CATALOG.replace("search_log", "whole_log")}),
 counted AS ({SAMPLING_PROBABILITY.replace("search_log", "whole_log")})

@@ -67,7 +67,9 @@ def write_datasets(log: SearchLog, out_dir: str, file_format: str = "tfrecord")
 def summarize_datasets(spark: SparkSession, folder: str, file_format: str = "tfrecord") -> DataFrame:
     """Read all five datasets back: each candidate with its train and validation rows, index and probability."""
     ids = Layout({PROPERTY_ID: "string"})
-    examples = {name: read_rows(spark, f"{folder}/{name}", ids, file_format).select(PROPERTY_ID) for name in ("train", "val")}
+    examples = {
+        name: read_rows(spark, f"{folder}/{name}", ids, file_format).select(PROPERTY_ID) for name in ("train", "val")
+    }
     counts = {f"{name}_rows": f"count_if(dataset = '{name}')" for name in examples}
     vocabulary = spark.read.parquet(f"{folder}/vocab").where(f"feature = {literal(PROPERTY_ID)}")
     return (
@@ -102,7 +104,9 @@ def validation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_click_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each validation click, the properties of its search that were at least as engaging."""
-    clicks = read_log(spark, data_dir).validation_clicks.select(*EXAMPLE_KEY, "impression_is_trans", "impression_num_clicks")
+    clicks = read_log(spark, data_dir).validation_clicks.select(
+        *EXAMPLE_KEY, "impression_is_trans", "impression_num_clicks"
+    )
     return with_running_click_list(clicks, materialize(click_tallies(clicks)))
 
 
@@ -136,7 +140,9 @@ def index_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequential_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation searches by id, and the catalogue by id text, cut into consecutive batches."""
     log = read_log(spark, data_dir)
-    searches = log.validation_clicks.select("search_id").distinct().selectExpr("string(search_id) AS row_key", "search_id")
+    searches = log.validation_clicks.select("search_id").distinct().selectExpr(
+        "string(search_id) AS row_key", "search_id"
+    )
     properties = log.catalog.selectExpr(f"{PROPERTY_ID} AS row_key", "bigint(NULL) AS search_id")
     rows = labelled("dataset", val=searches, candidates=properties)
     return in_batches(rows, ["search_id", "row_key"], per="dataset").drop("search_id")
@@ -156,4 +162,6 @@ def tfrecord_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
         lambda: write_rows(log.train, f"{out_dir}/train"),
         lambda: write_rows(log.validation_with_lists, f"{out_dir}/val"),
     )
-    return labelled("dataset", **{name: read_rows(spark, f"{out_dir}/{name}", EXPORT_LAYOUT) for name in ("train", "val")})
+    return labelled(
+        "dataset", **{name: read_rows(spark, f"{out_dir}/{name}", EXPORT_LAYOUT) for name in ("train", "val")}
+    )

@@ -16,7 +16,9 @@ def _best(pairs: str, query: str, item: str, k: int) -> str:
 
 _SCORE = "list_inner_product(q.vector, p.vector) AS score"
 
-EXACT_TOP_K = _best(f"SELECT query_id, p.prop_id, {_SCORE} FROM {QUERIES} q, {PROPERTIES} p", "query_id", "prop_id", 100)
+EXACT_TOP_K = _best(
+    f"SELECT query_id, p.prop_id, {_SCORE} FROM {QUERIES} q, {PROPERTIES} p", "query_id", "prop_id", 100
+)
 
 SIMILAR_PROPERTIES = _best(
     f"""SELECT q.prop_id, p.prop_id AS similar_prop_id, {_SCORE}
@@ -50,6 +52,6 @@ SELECT log_row, search_id, search_timestamp, impression_prop_id, {_SCORE}
 FROM (SELECT *, row_number() OVER () AS log_row FROM ({QUERY_TOWER_EMBED})) q, ({PROPERTY_TOWER_EMBED}) p
 """
 
-TOP_TEN_PER_LOG_ROW = f"""
-SELECT * EXCLUDE (log_row) FROM ({_best(_LOG_ROW_PAIRS, "log_row, search_id, search_timestamp", "impression_prop_id", 10)})
-"""
+_LOG_ROW_LISTS = _best(_LOG_ROW_PAIRS, "log_row, search_id, search_timestamp", "impression_prop_id", 10)
+
+TOP_TEN_PER_LOG_ROW = f"SELECT * EXCLUDE (log_row) FROM ({_LOG_ROW_LISTS})"

@@ -12,4 +12,5 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
     }
-    return SparkSession.builder.master(f"local[{cores}]").appName("staymatch").config(map=defaults | settings).getOrCreate()
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("staymatch")
+    return builder.config(map=defaults | settings).getOrCreate()

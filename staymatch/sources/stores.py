@@ -68,7 +68,8 @@ class CatalogStore:
             variants = known.unionByName(variants).distinct()
             counted = self._properties.read(version, keys=shown.toDF(PROPERTY_ID)).select(*counts.columns)
             counts = aggregate(counts.unionByName(counted), [PROPERTY_ID], {"train_rows": "sum(train_rows)"})
-        properties = build_catalog(variants, delivery.amenities).join(counts, PROPERTY_ID, "left").fillna(0, "train_rows")
+        catalog = build_catalog(variants, delivery.amenities)
+        properties = catalog.join(counts, PROPERTY_ID, "left").fillna(0, "train_rows")
         concurrently(
             self._spark,
             lambda: self._variants.upsert(new_variants, version),
@@ -86,7 +87,7 @@ class CatalogStore:
         if earlier is None:
             return current.selectExpr("*", "'inserted' AS outcome")
         features = f"struct({', '.join(quoted(name) for name in earlier.columns if name != 'train_rows')})"
-        outcome = f"CASE WHEN _earlier IS NULL THEN 'inserted' WHEN _earlier = {features} THEN 'unchanged' ELSE 'updated' END"
+        outcome = f"IF(_earlier IS NULL, 'inserted', IF(_earlier = {features}, 'unchanged', 'updated'))"
         compared = current.join(earlier.selectExpr(PROPERTY_ID, f"{features} AS _earlier"), PROPERTY_ID, "left")
         return compared.selectExpr("* EXCEPT (_earlier)", f"{outcome} AS outcome")
 

@@ -65,7 +65,9 @@ def ingest_lines(lines: DataFrame, out_dir: str, columns: Mapping[str, str] = SE
     ``malformed=false`` is the typed table of well-formed rows. ``malformed=true`` is the quarantine, whose
     rows also keep their ``line_text``.
     """
-    parsed = parse_lines(lines, columns).selectExpr("* EXCEPT (line_text)", "IF(malformed, line_text, NULL) AS line_text")
+    parsed = parse_lines(lines, columns).selectExpr(
+        "* EXCEPT (line_text)", "IF(malformed, line_text, NULL) AS line_text"
+    )
     return store_table(parsed, out_dir, ["malformed"])
 
 

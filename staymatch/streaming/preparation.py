@@ -60,7 +60,8 @@ class CatalogStream(_LogJob):
         def upsert(changed: DataFrame, delivery: int) -> None:
             self._table.upsert(to_candidates(changed, flags), delivery)
 
-        return typical_attributes(shown_variants(self._log.records)).writeStream.outputMode("update").foreachBatch(upsert)
+        attributes = typical_attributes(shown_variants(self._log.records))
+        return attributes.writeStream.outputMode("update").foreachBatch(upsert)
 
     def read(self) -> DataFrame:
         return self._or_empty(self._table.read(), CANDIDATE)

@@ -3,7 +3,9 @@ from contextlib import ExitStack
 
 import pytest
 
+from staymatch.cluster import BROADCAST_BYTES, GROUP_ROWS
 from staymatch.session import local_session
+from tests.samples import write_odd_tables
 from tests.support import setting
 
 
@@ -29,3 +31,18 @@ def configure(spark):
     """Set session options for the rest of one test."""
     with ExitStack() as stack:
         yield lambda name, value: stack.enter_context(setting(spark, name, value))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tiny_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(tiny_dir, folder)
+    return str(folder)
+
+
+@pytest.fixture
+def nothing_fits(configure):
+    """Limits so low that small tables take the paths meant for very large ones."""
+    configure(BROADCAST_BYTES, 8000)
+    configure(GROUP_ROWS, 5)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
