@@ -6,14 +6,19 @@ import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from staymatch.sources import files
+
 BROADCAST_BYTES = "spark.staymatch.broadcastBytes"
 GROUP_ROWS = "spark.staymatch.groupRows"
 
-_folder_lock = threading.Lock()
+_folder_lock = threading.RLock()
+_intermediates: dict[str, "ScratchFolder"] = {}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -65,15 +70,49 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder:
+    """A new folder in the shared space for intermediate tables, to be released once they are superseded."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.path = scratch_path(spark, label)
+        self._system, self._location = files.locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write a table into the folder and return a scan of it."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def release(self) -> None:
+        """Remove the folder that this object made."""
+        self._system.delete(self._location, True)
+
+    def __enter__(self) -> "ScratchFolder":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and return a scan of it.
 
-    The scan survives the loss of any executor, prunes columns, and tells Spark its true size.
+    The scan survives the loss of any executor, prunes columns, and tells Spark its true size. Lazy results
+    may depend on the table, so it stays until this process ends.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    shared = shared_folder(rows.sparkSession)
+    with _folder_lock:
+        if shared not in _intermediates:
+            _intermediates[shared] = ScratchFolder(rows.sparkSession, "intermediates")
+    return _intermediates[shared].store(rows)
+
+
+@atexit.register
+def _release_intermediates() -> None:
+    with suppress(Py4JError, ConnectionError):
+        for folder in _intermediates.values():
+            folder.release()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

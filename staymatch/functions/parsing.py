@@ -37,3 +37,8 @@ def lenient_number(text: str, kind: str) -> str:
 def pipe_list(text: str) -> str:
     """The pipe-separated elements of ``text``, untouched; null for null or empty text."""
     return rf"IF({text} = '', NULL, split({text}, r'\|'))"
+
+
+def split_once(text: str, separator: str) -> str:
+    """``text`` split into an array, as a generator: a later filter would repeat a plain ``split`` for every use."""
+    return f"explode(array(split({text}, r'{separator}')))"

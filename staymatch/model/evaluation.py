@@ -16,6 +16,7 @@ from staymatch.operators.losses import batch_losses
 from staymatch.operators.metrics import ACCURACY_KS, RECALL_KS, batch_measures
 from staymatch.operators.search import ItemIndex
 from staymatch.schema import BATCH_SIZE
+from staymatch.sources.tables import COSTLY_TASK_BYTES, spread
 
 
 def index_catalog(model: Model, candidates: DataFrame, k: int = 100, count: int | None = None) -> ItemIndex:
@@ -35,7 +36,7 @@ def recommend(
     model: Model, searches: DataFrame, candidates: DataFrame, k: int = 100, approximate: bool = False
 ) -> DataFrame:
     """Add ``ids`` and ``scores``, the ``k`` best of a stored catalogue, to each search without a null numeric."""
-    queries = model.embed_queries(complete(searches, model.architecture.query.numerics))
+    queries = model.embed_queries(complete(spread(searches, COSTLY_TASK_BYTES), model.architecture.query.numerics))
     if approximate:
         return cluster_catalog(model, candidates).search(queries, k).drop("vector")
     return index_catalog(model, candidates, k).search(queries).drop("vector")
@@ -74,7 +75,7 @@ class Holdout:
     def retrieval(self, model: Model) -> dict:
         """Embed and index the catalogue with ``model``, search it for every query, and score the lists."""
         item_id, k = model.architecture.item_id, max(*self._recall_ks, *ACCURACY_KS)
-        queries = model.embed_queries(self._examples).select("batch_id", item_id, "vector")
+        queries = model.embed_queries(spread(self._examples)).select("batch_id", item_id, "vector")
         if self._approximate:
             return self._score_lists(cluster_catalog(model, self._candidates).search(queries, k), item_id)
         index = index_catalog(model, self._candidates, k, self._candidate_count)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from staymatch.functions.parsing import lenient_number, pipe_list
+from staymatch.functions.parsing import lenient_number, pipe_list, split_once
 from staymatch.functions.sql import named, quoted, with_columns
 from staymatch.schema import CALENDAR, DATES, FILTERS, PROPERTY_ID, RECORD_FIELDS
 
@@ -52,7 +52,7 @@ def shown_records(log: DataFrame, fields: Mapping[str, str] = RECORD_FIELDS, cli
         # Most records have a plain 0 as their click count, which shows without splitting them.
         up_to_clicks = f"substring_index(_record, ',', {list(fields).index(_CLICKS) + 1})"
         records = records.where(f"NOT endswith({up_to_clicks}, ',0')")
-    typed = records.selectExpr("* EXCEPT (_record)", "split(_record, ',') AS _fields").selectExpr(
+    typed = records.selectExpr("* EXCEPT (_record)", f"{split_once('_record', ',')} AS _fields").selectExpr(
         "* EXCEPT (_fields)", *named(values), "size(_fields) AS field_count"
     )
     return typed.where(f"{_CLICKS} > 0") if clicked_only else typed

@@ -6,10 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from staymatch.functions.sql import aggregate
 from staymatch.operators.catalog import build_catalog, shown_variants
-from staymatch.operators.examples import one_per_search, temporal_split, to_examples, to_validation_examples
-from staymatch.operators.impressions import impressions, shown_records
-from staymatch.schema import CUTOFF
+from staymatch.operators.examples import as_tokens, one_per_search, temporal_split, to_examples, to_validation_examples
+from staymatch.operators.impressions import impressions, search_features, shown_records, with_amenities
+from staymatch.operators.sampling import item_counts
+from staymatch.schema import CUTOFF, PROPERTY_ID
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,14 @@ class SearchLog:
         """One example for each click before the cut-off."""
         return to_examples(temporal_split(self.clicks, self.cutoff)[0])
 
+    @cached_property
+    def train_counts(self) -> DataFrame:
+        """Each property's number of ``train_rows``, with the clicks counted before they meet the amenities."""
+        clicks, _ = temporal_split(shown_records(search_features(self.searches), clicked_only=True), self.cutoff)
+        listings = aggregate(self.amenities, ["prop_id"], {"listings": "count(*)"})
+        counts = as_tokens(with_amenities(item_counts(clicks), listings), [PROPERTY_ID])
+        return counts.selectExpr(PROPERTY_ID, "train_rows * greatest(listings, 1) AS train_rows")
+
     @cached_property
     def validation(self) -> DataFrame:
         """One example for each search with a click from the cut-off on."""

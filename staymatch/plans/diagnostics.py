@@ -9,12 +9,12 @@ from staymatch.operators.batching import in_batches
 from staymatch.operators.catalog import count_variants
 from staymatch.operators.examples import complete
 from staymatch.operators.ordering import top_rows
-from staymatch.operators.sampling import CountMin, item_counts, sampling_probabilities
+from staymatch.operators.sampling import CountMin, with_shares
 from staymatch.operators.vocabulary import build_vocabulary, estimate_sizes
 from staymatch.plans.inputs import read_log
 from staymatch.schema import CATEGORICALS, PROPERTY_ID, PROPERTY_TOKENS
 from staymatch.sources.datasets import CANDIDATE_LAYOUT, TRAINER_LAYOUT
-from staymatch.sources.tables import read_table, spread
+from staymatch.sources.tables import COSTLY_TASK_BYTES, read_table, spread
 from staymatch.sources.tfrecord import audit_files
 from staymatch.sources.tsv import infer_types
 
@@ -22,7 +22,7 @@ from staymatch.sources.tsv import infer_types
 def top_clicked_properties(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` properties with the most train examples, with their attributes and sampling probability."""
     log = read_log(spark, data_dir)
-    top = top_rows(sampling_probabilities(log.train), ["-train_rows", PROPERTY_ID], k, "place")
+    top = top_rows(with_shares(log.train_counts), ["-train_rows", PROPERTY_ID], k, "place")
     return log.catalog.join(F.broadcast(top), PROPERTY_ID).select(
         "place", *PROPERTY_TOKENS, "train_rows", "sampling_prob"
     )
@@ -78,7 +78,7 @@ def catalog_train_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sampling_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling probabilities as estimated from a mergeable sketch whose size does not grow with the catalogue."""
-    counts, sketching = materialize(item_counts(read_log(spark, data_dir).train)), CountMin()
+    counts, sketching = materialize(read_log(spark, data_dir).train_counts), CountMin()
     return sketching.estimate(sketching.summarize(counts), counts)
 
 
@@ -89,10 +89,10 @@ def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tsv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every delivered file, which shows where one bad cell turns it into text."""
-    return infer_types(read_table(spark, data_dir, "search_log_lines"))
+    return infer_types(spread(read_table(spark, data_dir, "search_log_lines")))
 
 
 def tfrecord_shard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every file of an export: whether it is a sound shard, and how many records a trainer would reject."""
-    exported = spread(read_table(spark, data_dir, "record_shards"))
+    exported = spread(read_table(spark, data_dir, "record_shards"), COSTLY_TASK_BYTES)
     return audit_files(exported, {"candidates": CANDIDATE_LAYOUT}, TRAINER_LAYOUT)

@@ -9,7 +9,7 @@ from staymatch.functions.sql import aggregate, labelled, literal
 from staymatch.operators.batching import in_batches, in_shuffled_batches
 from staymatch.operators.examples import click_tallies, with_running_click_list
 from staymatch.operators.lookup import as_indexes
-from staymatch.operators.sampling import sampling_probabilities, with_sampling_probability
+from staymatch.operators.sampling import sampling_probabilities, with_sampling_probability, with_shares
 from staymatch.operators.search_log import SearchLog
 from staymatch.operators.vocabulary import build_vocabulary, indexed
 from staymatch.plans.inputs import read_log
@@ -118,7 +118,7 @@ def vocabulary_index(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def sampling_probability(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each property's count and share of the train examples."""
-    return store_table(sampling_probabilities(read_log(spark, data_dir).train), out_dir or scratch_path(spark, "prob"))
+    return store_table(with_shares(read_log(spark, data_dir).train_counts), out_dir or scratch_path(spark, "prob"))
 
 
 def attach_sampling_prob(spark: SparkSession, data_dir: str) -> DataFrame:

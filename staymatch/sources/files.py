@@ -6,17 +6,16 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymatch.cluster import scratch_path
 
-
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str):
     plain_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    system, location = _locate(spark, f"{plain_folder}/{pattern}")
+    system, location = locate(spark, f"{plain_folder}/{pattern}")
     return system.globStatus(location) or []
 
 
@@ -32,20 +31,20 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def reads_from(rows: DataFrame, folder: str) -> bool:
     """Whether ``rows`` scans a file under ``folder``, so that overwriting the folder would destroy its input."""
-    system, location = _locate(rows.sparkSession, folder)
+    system, location = locate(rows.sparkSession, folder)
     prefix = system.makeQualified(location).toUri().getRawPath() + "/"
     return system.exists(location) and any(urlsplit(name).path.startswith(prefix) for name in rows.inputFiles())
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of everything under ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())
@@ -55,7 +54,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """The content of a small JSON file, or None if it is absent or was not written to its end."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -65,27 +64,3 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         return None
     finally:
         stream.close()
-
-
-class ScratchFolder:
-    """A new folder in the shared space for an intermediate table, to be released once that is superseded."""
-
-    def __init__(self, spark: SparkSession, label: str):
-        self._spark, self.path = spark, scratch_path(spark, label)
-        self._system, self._location = _locate(spark, self.path)
-        self._system.mkdirs(self._location)
-
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Write the folder's table and return a scan of it."""
-        rows.write.parquet(f"{self.path}/rows")
-        return self._spark.read.schema(rows.schema).parquet(f"{self.path}/rows")
-
-    def release(self) -> None:
-        """Remove the folder that this object made."""
-        self._system.delete(self._location, True)
-
-    def __enter__(self) -> "ScratchFolder":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self.release()

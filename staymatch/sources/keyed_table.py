@@ -37,7 +37,8 @@ class KeyedTable:
             return None
         rows = self._spark.read.parquet(*folders)
         if keys is not None:
-            rows = rows.join(keys.select(*self._key), self._key, "left_semi").selectExpr(*map(quoted, rows.columns))
+            wanted = keys.select(*self._key).distinct()
+            rows = rows.join(wanted, self._key, "left_semi").selectExpr(*map(quoted, rows.columns))
         if self._key and len(folders) > 1:
             rows = first_rows(rows, self._key, ["_version DESC"])
         return rows.drop("_version")

@@ -4,11 +4,11 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymatch.cluster import concurrently, materialize
+from staymatch.cluster import concurrently, materialize_all
 from staymatch.functions.sql import aggregate, quoted
 from staymatch.functions.tokens import token
 from staymatch.operators.catalog import build_catalog, shown_variants
-from staymatch.operators.sampling import item_counts, with_shares
+from staymatch.operators.sampling import with_shares
 from staymatch.operators.search_log import SearchLog
 from staymatch.operators.vocabulary import additions
 from staymatch.schema import PROPERTY_ID
@@ -53,11 +53,7 @@ class CatalogStore:
         if files.any_match(self._spark, self._receipts, f"*/delivery-{receipt}"):
             return
         version = self._deliveries()
-        variants, counts = concurrently(
-            self._spark,
-            lambda: materialize(shown_variants(delivery.records)),
-            lambda: materialize(item_counts(delivery.train)),
-        )
+        variants, counts = materialize_all(shown_variants(delivery.records), delivery.train_counts)
         new_variants = variants
         if version:
             key = token(PROPERTY_ID, "bigint")

@@ -12,7 +12,8 @@ from staymatch.functions.sql import ddl
 from staymatch.schema import TABLES
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTH_A_TASK_BYTES = 256 << 10
+# A task's worth of file where each row is searched for, decompressed or parsed at length.
+COSTLY_TASK_BYTES = 64 << 10
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,10 +21,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a small scan with costly rows among the cores. A scan with enough splits is not shuffled."""
+def spread(scan: DataFrame, task_bytes: int = 256 << 10) -> DataFrame:
+    """Share a small scan with costly rows among the cores, at no fewer than ``task_bytes`` of file for each.
+
+    A scan that has enough splits of its own is not shuffled.
+    """
     size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = min(cores(scan.sparkSession), size // _WORTH_A_TASK_BYTES)
+    tasks = min(cores(scan.sparkSession), size // task_bytes)
     return scan.repartition(tasks) if tasks > max(1, size // _SMALLEST_SPLIT_BYTES) else scan
 
 

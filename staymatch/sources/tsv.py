@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from staymatch.cluster import materialize
-from staymatch.functions.parsing import lenient_number, strict_value
+from staymatch.functions.parsing import lenient_number, split_once, strict_value
 from staymatch.functions.sql import aggregate, literal, named, quoted
 from staymatch.schema import SEARCH_LOG
 from staymatch.sources.tables import store_table
@@ -53,7 +53,7 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str] = SEARCH_LOG, requi
     header = literal("\t".join(columns))
     return (
         lines.where(f"line_text NOT IN ('', {header})")
-        .selectExpr("*", r"split(line_text, '\t') AS _cells")
+        .selectExpr("*", split_once("line_text", r"\t") + " AS _cells")
         .selectExpr("*", *named({name: strict_value(cells[name], kind) for name, kind in columns.items()}))
         .selectExpr("* EXCEPT (_cells)", f"{malformed} AS malformed")
     )

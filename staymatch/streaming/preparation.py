@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from staymatch.cluster import materialize
+from staymatch.cluster import ScratchFolder, materialize
 from staymatch.operators.catalog import shown_variants, to_candidates, typical_amenities, typical_attributes
 from staymatch.operators.examples import click_tallies, one_per_search, to_examples, with_click_list
 from staymatch.operators.sampling import item_counts, with_shares
 from staymatch.operators.search_log import SearchLog
 from staymatch.schema import CANDIDATE, PROPERTY_ID, VALIDATION_EXAMPLE
-from staymatch.sources.files import ScratchFolder
 from staymatch.sources.keyed_table import KeyedTable
 from staymatch.streaming.runner import StreamJob
 
