@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from functools import partial
 
 from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
@@ -124,4 +125,4 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent tables side by side."""
-    return concurrently(tables[0].sparkSession, *(lambda rows=rows: materialize(rows) for rows in tables))
+    return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))

@@ -40,6 +40,8 @@ def row_numbers(tokens: pa.Array) -> dict[str, int]:
 def sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``rows``, and for each the sum of its ``values``."""
     distinct, index = np.unique(rows, return_inverse=True)
+    if len(distinct) == len(rows):
+        return rows, values
     width = values.shape[1]
     cells = (index[:, None] * width + np.arange(width)).ravel()
     return distinct, np.bincount(cells, values.ravel()).reshape(-1, width).astype(values.dtype)

@@ -15,21 +15,26 @@ from staymatch.schema import UNKNOWN
 VARIANCE_OFFSET = 0.001
 
 
-def numeric_matrix(rows: pa.Table, tower: Tower, dtype) -> np.ndarray:
+def numeric_matrix(rows: pa.Table, tower: Tower) -> np.ndarray:
     """The tower's numerics, one row for each of ``rows``."""
     columns = [contiguous(rows[name]).to_numpy(zero_copy_only=False) for name in tower.numerics]
-    return np.array(columns, dtype).reshape(len(columns), rows.num_rows).T
+    return np.array(columns, np.float64).reshape(len(columns), rows.num_rows).T
 
 
-def table_rows(rows: pa.Table, feature: Categorical, row_of: Mapping[str, int]) -> np.ndarray:
-    """The embedding row that each of ``rows`` uses in each slot of a feature."""
+def slot_values(rows: pa.Table, feature: Categorical) -> pa.Array:
+    """A feature's tokens row by row, with one for every slot of a list."""
     tokens = contiguous(rows[feature.column])
     if feature.slots:
         tokens = pc.list_slice(tokens.fill_null([]), 0, feature.slots, return_fixed_size_list=True).flatten()
-    codes, distinct = to_codes(tokens.fill_null(UNKNOWN))
+    return tokens.fill_null(UNKNOWN)
+
+
+def table_rows(tokens: pa.Array, feature: Categorical, row_of: Mapping[str, int]) -> np.ndarray:
+    """The embedding rows of a feature's tokens, with one column for each slot."""
+    codes, distinct = to_codes(tokens)
     unknown = row_of[UNKNOWN]
     found = np.array([row_of.get(token, unknown) for token in distinct.to_numpy(zero_copy_only=False)], np.int64)
-    return found[codes].reshape(rows.num_rows, feature.slots or 1)
+    return found[codes].reshape(-1, feature.slots or 1)
 
 
 class TowerPass:

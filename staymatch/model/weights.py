@@ -13,7 +13,7 @@ from staymatch.functions.sql import aggregate, literal, named, one_of, quoted
 from staymatch.functions.vectors import all_finite, packed
 from staymatch.kernels.arrays import to_lists, to_matrix
 from staymatch.kernels.slabs import Slabs, from_slabs, row_numbers, to_slabs
-from staymatch.kernels.towers import VARIANCE_OFFSET, TowerPass, numeric_matrix, table_rows
+from staymatch.kernels.towers import VARIANCE_OFFSET, TowerPass, numeric_matrix, slot_values, table_rows
 from staymatch.model.architecture import Architecture, Categorical, Tower
 from staymatch.operators.lookup import Dictionary, entry_bytes, slot_tokens
 from staymatch.schema import UNKNOWN
@@ -157,12 +157,12 @@ def _joined_name(feature: Categorical) -> str:
 
 def _vectors(tower: Tower, dense: Mapping, tables: Mapping, inputs: pa.Array) -> np.ndarray:
     rows = pa.Table.from_struct_array(inputs)
-    numerics = numeric_matrix(rows, tower, np.float64)
+    numerics = numeric_matrix(rows, tower)
     lookups = []
     for feature in tower.categoricals:
         if feature.table in tables:
             row_of, values = tables[feature.table]
-            lookups.append((values, table_rows(rows, feature, row_of)))
+            lookups.append((values, table_rows(slot_values(rows, feature), feature, row_of)))
         else:
             lookups.append((to_matrix(rows[_joined_name(feature)]), np.arange(rows.num_rows)))
     vectors = np.empty((rows.num_rows, tower.widths[-1]))

@@ -1,5 +1,6 @@
 """Mini-batches as rows that share a ``batch_id``."""
 
+import math
 import random
 from collections.abc import Callable, Sequence
 
@@ -11,7 +12,7 @@ from staymatch.functions.sql import stacked
 from staymatch.operators.ordering import with_ordinal
 from staymatch.schema import BATCH_SIZE
 
-_SWAPS = 16
+_FEISTEL_STEPS = 5
 _BATCHES_PER_TASK = 64
 
 
@@ -23,15 +24,18 @@ def in_batches(rows: DataFrame, order: Sequence[str], size: int = BATCH_SIZE, pe
 def permuted(ordinal: str, count: int, seed: int, epoch: int) -> str:
     """Where an ordinal in ``[0, count)`` goes in the pseudo-random permutation of one epoch.
 
-    This is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012). Each step pairs every position with
-    a mirror image and lets a hash of the pair decide whether they trade places. A row finds its new position
-    on its own, so a new epoch needs neither a sort nor a count.
+    It is a Feistel network on a rectangle of positions (Black and Rogaway, 2002), with a rotation after each
+    step that also mixes in the few positions beyond the rectangle. A row finds its new position on its own,
+    so a new epoch needs neither a sort nor a count.
     """
-    draws = random.Random(f"{seed}/{epoch}")
-    keys = ", ".join(f"{draws.getrandbits(62)}L" for _ in range(_SWAPS))
-    mirror = f"pmod(key - place, {max(count, 1)}L)"
-    swap = f"IF(xxhash64(key, greatest(place, {mirror})) < 0, {mirror}, place)"
-    return f"aggregate(array({keys}), {ordinal}, (place, key) -> {swap})"
+    draws, count = random.Random(f"{seed}/{epoch}"), max(count, 1)
+    height = math.isqrt(count)
+    width = count // height
+    keys = ", ".join(f"{draws.getrandbits(62)}L" for _ in range(_FEISTEL_STEPS))
+    column = f"(place % {width})"
+    mixed = f"{column} * {height} + pmod(place DIV {width} + hash(key, {column}), {height})"
+    step = f"(IF(place < {height * width}, {mixed}, place) + key) % {count}"
+    return f"aggregate(array({keys}), {ordinal}, (place, key) -> {step})"
 
 
 def in_shuffled_batches(rows: DataFrame, epochs: int, size: int = BATCH_SIZE, seed: int = 0) -> DataFrame:

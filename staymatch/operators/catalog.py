@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from staymatch.functions.sql import aggregate, quoted
 from staymatch.operators.examples import as_floats, as_tokens
 from staymatch.operators.impressions import flag_columns, with_amenities, zero_filled
-from staymatch.schema import ATTRIBUTES, PROPERTY_ID
+from staymatch.schema import ATTRIBUTES, PROPERTY_ID, RECORD_FIELDS
 
 
 def shown_variants(records: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
@@ -44,6 +44,12 @@ def build_catalog(variants: DataFrame, amenities: DataFrame) -> DataFrame:
     return to_candidates(typical_attributes(variants), typical_amenities(amenities))
 
 
+def with_trained_spelling(catalog: DataFrame) -> DataFrame:
+    """Spell the catalogue's fractional attributes as examples do, ``4.0`` for ``4``, so that a model knows them."""
+    fractional = [name for name in ATTRIBUTES if RECORD_FIELDS[name] == "float"]
+    return as_tokens(as_floats(catalog, fractional), fractional)
+
+
 def count_variants(records: DataFrame, amenities: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Every combination of id, attributes and flags, with the number of ``impressions`` that have it."""
     flags = flag_columns(amenities)

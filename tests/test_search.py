@@ -9,7 +9,7 @@ from staymatch.kernels import top_k
 from staymatch.kernels.arrays import to_lists
 from staymatch.operators.leaves import LeafIndex
 from staymatch.operators.search import ItemIndex, nearest_others, ranked_rows
-from staymatch.plans import retrieval, retrieval_sql
+from staymatch.plans import evaluation, evaluation_sql, retrieval, retrieval_sql
 from staymatch.plans.inputs import read_properties, read_queries
 from tests.support import assert_same_rows, run_sql
 
@@ -118,3 +118,19 @@ def test_approximate_search_finds_most_of_the_exact_result_as_the_sweep_says(spa
     assert sweep.recall.is_monotonic_increasing and sweep.scanned_share.is_monotonic_increasing
     assert tuple(sweep.loc[100]) == (len(exact), 1.0, 1.0)
     assert sweep.recall[30] == pytest.approx(hit.mean())
+
+
+def test_serving_the_saved_model_from_leaves_or_with_trained_spelling(spark, data_dir):
+    exact = run_sql(retrieval_sql.GENERATE_CANDIDATES, data_dir).to_pandas()
+    found = exact.merge(
+        retrieval.ann_generate_candidates(spark, data_dir).toPandas(), on=["search_id", "impression_prop_id"]
+    )
+    assert len(found) >= 0.75 * len(exact)
+    np.testing.assert_allclose(found.score_x, found.score_y, atol=1e-12)
+
+    measured = evaluation.serving_comparison(spark, data_dir).toPandas().set_index("serving")
+    stars, statement = "ceil(avg(impression_star_rating))", evaluation_sql.EVALUATE_SAVED_MODEL
+    for serving, kind in {"exact": "bigint", "trained_spelling": "float"}.items():
+        expected = run_sql(statement.replace(f"{stars}::bigint", f"{stars}::{kind}"), data_dir).to_pandas()
+        np.testing.assert_allclose(measured.loc[serving], expected.loc[0, measured.columns])
+    assert measured.top_10_accuracy["leaves"] == pytest.approx(measured.top_10_accuracy["exact"], abs=0.02)
