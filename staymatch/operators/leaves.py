@@ -5,21 +5,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymatch.functions.sql import aggregate, quoted, summarize
 from staymatch.functions.vectors import packed, squared_distance
 from staymatch.kernels.arrays import to_lists, to_matrix
+from staymatch.operators.clustering import fit_centres, with_nearest_centre
 from staymatch.operators.search import ItemIndex
 from staymatch.schema import VECTOR_WIDTH
 from staymatch.sources.tables import store_table
 
 LEAVES = 100
 LEAVES_SEARCHED = 30
-_ITERATIONS = 10
 
 
 @dataclass(frozen=True)
@@ -36,12 +34,7 @@ class LeafIndex:
     ) -> "LeafIndex":
         """Cluster the finite vectors of ``items`` by k-means and store the index in place of an earlier one."""
         items = items.select(item_id, "vector")
-        if leaves == 1 or items.isEmpty():
-            assigned = items.selectExpr("*", "0 AS leaf")
-        else:
-            points = items.withColumn("features", array_to_vector("vector"))
-            clustering = KMeans(k=leaves, seed=seed, maxIter=_ITERATIONS, predictionCol="leaf").fit(points)
-            assigned = clustering.transform(points).drop("features")
+        assigned = with_nearest_centre(items, fit_centres(items, leaves, seed), "leaf")
         members = store_table(assigned.orderBy("leaf", item_id), f"{path}/members")
         summary = {"leaf_size": "count(*)", "centre": packed(f"avg(vector[{axis}])" for axis in range(width))}
         return cls(members, store_table(aggregate(members, ["leaf"], summary), f"{path}/centres"), item_id)

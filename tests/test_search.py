@@ -89,6 +89,14 @@ def test_an_item_is_not_its_own_neighbour_among_many_copies(spark):
     assert lists.tolist() == [[1, 2], [0, 2], [0, 1], [0, 1], [0, 1], [0, 1]]
 
 
+@pytest.mark.parametrize("distinct", [1, 7, 150])
+def test_leaves_of_few_distinct_vectors_do_not_depend_on_partitioning(spark, tmp_path, distinct):
+    items = spark.range(300).selectExpr("id", f"array(float(sqrt(id % {distinct})), 1F) AS vector")
+    first, second = (LeafIndex.build(items.repartition(n), "id", f"{tmp_path}/{n}", width=2) for n in (1, 5))
+    assert_same_rows(first.describe(), second.describe())
+    assert first.centres.count() == min(distinct, 100)
+
+
 def test_leaves_are_tight_and_stored(spark, data_dir, tmp_path):
     placed = retrieval.ann_index_build(spark, data_dir, str(tmp_path))
     rows = placed.join(read_properties(spark, data_dir), "prop_id", "full").toPandas()
