@@ -71,6 +71,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a job puts its output ``name``: inside ``out_dir``, whose other content it leaves alone, if given."""
+    return f"{out_dir}/{name}" if out_dir else scratch_path(spark, name)
+
+
 class ScratchFolder:
     """A new folder in the shared space for intermediate tables, to be released once they are superseded."""
 

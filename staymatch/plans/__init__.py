@@ -1,6 +1,8 @@
 """Whole jobs and reports.
 
 Most take ``(spark, data_dir)``, where ``data_dir`` holds the tables of ``schema.TABLES``. Those that write
-something also take an ``out_dir``, and use a new folder in the cluster's shared space without one. The
-modules named ``*_sql`` state the same results in DuckDB's SQL, for the tests to compare with.
+something also take an ``out_dir``, in which they replace only their own named outputs; without one they use
+a new folder in the cluster's shared space.
+
+The modules named ``*_sql`` state the same results in DuckDB's SQL, for the tests to compare with.
 """

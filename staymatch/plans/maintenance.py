@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymatch.cluster import scratch_path
+from staymatch.cluster import output_path
 from staymatch.operators.examples import model_inputs
 from staymatch.operators.search_log import SearchLog
 from staymatch.operators.vocabulary import build_vocabulary, indexed
@@ -16,7 +16,7 @@ from staymatch.sources.tsv import parse_lines
 def vocabulary_extend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the training vocabulary, then add the tokens of each later day without moving an existing index."""
     log = read_log(spark, data_dir)
-    store = VocabularyStore(spark, out_dir or scratch_path(spark, "vocab"))
+    store = VocabularyStore(spark, output_path(spark, out_dir, "vocabulary_store"))
     store.start(indexed(build_vocabulary(log.train)))
     store.extend(model_inputs(log.validation_clicks))
     return store.read()
@@ -25,7 +25,7 @@ def vocabulary_extend(spark: SparkSession, data_dir: str, out_dir: str | None =
 def late_delivery_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the log's catalogue and counts, then merge in the well-formed lines of the late delivery."""
     log = read_log(spark, data_dir)
-    store = CatalogStore(spark, out_dir or scratch_path(spark, "catalog"))
+    store = CatalogStore(spark, output_path(spark, out_dir, "catalog_store"))
     store.merge(log, "search_log")
     late = parse_lines(read_table(spark, data_dir, "search_log_lines")).where("NOT malformed").selectExpr(*SEARCH_LOG)
     store.merge(SearchLog(late, log.amenities), "search_log_lines")

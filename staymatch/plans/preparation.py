@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymatch.cluster import concurrently, materialize, scratch_path
+from staymatch.cluster import concurrently, materialize, output_path, scratch_path
 from staymatch.functions.sql import aggregate, labelled, literal
 from staymatch.operators.batching import in_batches, in_shuffled_batches
 from staymatch.operators.examples import click_tallies, with_running_click_list
@@ -113,12 +113,12 @@ def running_click_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the sorted, indexed tokens of every categorical of the training set."""
     vocabulary = indexed(build_vocabulary(read_log(spark, data_dir).train))
-    return store_table(vocabulary, out_dir or scratch_path(spark, "vocab"))
+    return store_table(vocabulary, output_path(spark, out_dir, "vocab"))
 
 
 def sampling_probability(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each property's count and share of the train examples."""
-    return store_table(with_shares(read_log(spark, data_dir).train_counts), out_dir or scratch_path(spark, "prob"))
+    return store_table(with_shares(read_log(spark, data_dir).train_counts), output_path(spark, out_dir, "prob"))
 
 
 def attach_sampling_prob(spark: SparkSession, data_dir: str) -> DataFrame:

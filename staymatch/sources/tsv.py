@@ -59,7 +59,7 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str] = SEARCH_LOG, requi
     )
 
 
-def ingest_lines(lines: DataFrame, out_dir: str, columns: Mapping[str, str] = SEARCH_LOG) -> DataFrame:
+def ingest_lines(lines: DataFrame, path: str, columns: Mapping[str, str] = SEARCH_LOG) -> DataFrame:
     """Parse lines in one pass into a table with two partitions, and return it as read back.
 
     ``malformed=false`` is the typed table of well-formed rows. ``malformed=true`` is the quarantine, whose
@@ -68,7 +68,7 @@ def ingest_lines(lines: DataFrame, out_dir: str, columns: Mapping[str, str] = SE
     parsed = parse_lines(lines, columns).selectExpr(
         "* EXCEPT (line_text)", "IF(malformed, line_text, NULL) AS line_text"
     )
-    return store_table(parsed, out_dir, ["malformed"])
+    return store_table(parsed, path, ["malformed"])
 
 
 def infer_types(lines: DataFrame) -> DataFrame:

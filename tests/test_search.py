@@ -111,7 +111,7 @@ def test_leaves_are_tight_and_stored(spark, data_dir, tmp_path):
     assert (rows.leaf_size == rows.groupby("leaf").leaf.transform("size")).all()
     assert rows.groupby(rows.vector.map(tuple)).leaf.nunique().max() == 1
 
-    everywhere = LeafIndex.load(spark, str(tmp_path)).search(read_queries(spark, data_dir), leaves_searched=100)
+    everywhere = LeafIndex.load(spark, f"{tmp_path}/index").search(read_queries(spark, data_dir), leaves_searched=100)
     assert_same_rows(ranked_rows(everywhere, ["query_id"], "prop_id"), run_sql(retrieval_sql.EXACT_TOP_K, data_dir))
 
 
