@@ -47,6 +47,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--file-format", choices=["tfrecord", "parquet"], help="of candidates, train and val")
         return added
 
+    command(preparation.ingest, "delivery_path", "out_dir")
+
     prepare = command(preparation.prepare, "searches_path", "amenities_path", "out_dir")
     prepare.add_argument("--cutoff", type=date.fromisoformat, help="the first day of the validation period")
 

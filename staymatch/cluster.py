@@ -18,8 +18,10 @@ from staymatch.sources import files
 BROADCAST_BYTES = "spark.staymatch.broadcastBytes"
 GROUP_ROWS = "spark.staymatch.groupRows"
 
-_folder_lock = threading.RLock()
-_intermediates: dict[str, "ScratchFolder"] = {}
+_MOST_TASKS = 50_000
+
+_folder_lock = threading.Lock()
+_process_folders: dict[str, str] = {}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -37,6 +39,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession, pieces: int, per_task: int = 1) -> int:
+    """Tasks for independent ``pieces`` of work: enough to fill the cores, and not too many for one shuffle."""
+    return max(1, min(pieces, cores(spark)), min(pieces // per_task, _MOST_TASKS))
+
+
 def fitting(sizes: Mapping[str, int], limit: int) -> set[str]:
     """The names, taken smallest first, whose sizes together stay within ``limit``."""
     chosen = set()
@@ -76,23 +83,39 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{out_dir}/{name}" if out_dir else scratch_path(spark, name)
 
 
+def _process_folder(spark: SparkSession) -> str:
+    """A folder in the shared space that this process makes for itself and removes when it ends."""
+    shared = shared_folder(spark)
+    with _folder_lock:
+        if shared not in _process_folders:
+            _process_folders[shared] = f"{shared}/intermediates-{uuid.uuid4().hex}"
+            system, location = files.locate(spark, _process_folders[shared])
+            system.mkdirs(location)
+
+            @atexit.register
+            def remove() -> None:
+                with suppress(Py4JError, ConnectionError):
+                    system.delete(location, True)
+
+        return _process_folders[shared]
+
+
 class ScratchFolder:
-    """A new folder in the shared space for intermediate tables, to be released once they are superseded."""
+    """A new folder for intermediate tables. It lasts until it is released or the process ends."""
 
-    def __init__(self, spark: SparkSession, label: str):
-        self.path = scratch_path(spark, label)
-        self._system, self._location = files.locate(spark, self.path)
-        self._system.mkdirs(self._location)
+    def __init__(self, spark: SparkSession):
+        self.path = f"{_process_folder(spark)}/{uuid.uuid4().hex}"
+        self._spark = spark
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Write a table into the folder and return a scan of it."""
-        path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        """Write the folder's table and return a scan of it."""
+        rows.write.parquet(self.path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
 
     def release(self) -> None:
-        """Remove the folder that this object made."""
-        self._system.delete(self._location, True)
+        """Remove what was written into this folder."""
+        system, location = files.locate(self._spark, self.path)
+        system.delete(location, True)
 
     def __enter__(self) -> "ScratchFolder":
         return self
@@ -107,18 +130,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     The scan survives the loss of any executor, prunes columns, and tells Spark its true size. Lazy results
     may depend on the table, so it stays until this process ends.
     """
-    shared = shared_folder(rows.sparkSession)
-    with _folder_lock:
-        if shared not in _intermediates:
-            _intermediates[shared] = ScratchFolder(rows.sparkSession, "intermediates")
-    return _intermediates[shared].store(rows)
-
-
-@atexit.register
-def _release_intermediates() -> None:
-    with suppress(Py4JError, ConnectionError):
-        for folder in _intermediates.values():
-            folder.release()
+    return ScratchFolder(rows.sparkSession).store(rows)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

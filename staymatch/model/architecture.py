@@ -116,6 +116,11 @@ class Architecture:
         """The name and width of every embedding table."""
         return {feature.table: feature.width for feature in self.categoricals}
 
+    @property
+    def id_tables(self) -> set[str]:
+        """The embedding tables that grow with the data."""
+        return {feature.table for feature in self.categoricals if feature.identifier}
+
     @property
     def tensors(self) -> dict[str, tuple[int, int]]:
         return self.query.tensors | self.item.tensors

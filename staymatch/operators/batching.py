@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from staymatch.cluster import cores
+from staymatch.cluster import task_count
 from staymatch.functions.sql import stacked
 from staymatch.operators.ordering import with_ordinal
 from staymatch.schema import BATCH_SIZE
@@ -54,7 +54,7 @@ def in_shuffled_batches(rows: DataFrame, epochs: int, size: int = BATCH_SIZE, se
 
 def map_batches(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str, batches: int) -> DataFrame:
     """Apply ``function`` to each of the ``batches`` batches, dealt evenly over the tasks."""
-    tasks = max(1, min(batches, cores(rows.sparkSession)), batches // _BATCHES_PER_TASK)
+    tasks = task_count(rows.sparkSession, batches, _BATCHES_PER_TASK)
     dealt = rows.selectExpr("*", f"int(batch_id % {tasks}) AS _task").repartitionById(tasks, "_task")
     return dealt.groupBy("_task", "batch_id").applyInArrow(function, schema)
 

@@ -52,9 +52,8 @@ def shown_records(log: DataFrame, fields: Mapping[str, str] = RECORD_FIELDS, cli
         # Most records have a plain 0 as their click count, which shows without splitting them.
         up_to_clicks = f"substring_index(_record, ',', {list(fields).index(_CLICKS) + 1})"
         records = records.where(f"NOT endswith({up_to_clicks}, ',0')")
-    typed = records.selectExpr("* EXCEPT (_record)", f"{split_once('_record', ',')} AS _fields").selectExpr(
-        "* EXCEPT (_fields)", *named(values), "size(_fields) AS field_count"
-    )
+    split = records.selectExpr("* EXCEPT (_record)", f"{split_once('_record', ',')} AS _fields")
+    typed = split.selectExpr("* EXCEPT (_fields)", *named(values), "size(_fields) AS field_count")
     return typed.where(f"{_CLICKS} > 0") if clicked_only else typed
 
 

@@ -3,7 +3,7 @@
 One search at the largest k serves every smaller k.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,7 @@ from staymatch.functions.sql import aggregate, quoted, summarize
 
 RECALL_KS = (10, 50, 100)
 ACCURACY_KS = (1, 5, 10, 50, 100)
+HIT_COUNTS = {"queries": "count(*)", **{f"hits_at_{k}": f"count_if(truth_rank <= {k})" for k in RECALL_KS}}
 
 
 def with_truth_rank(found: DataFrame, truth: str) -> DataFrame:
@@ -19,12 +20,14 @@ def with_truth_rank(found: DataFrame, truth: str) -> DataFrame:
     return placed.selectExpr("* EXCEPT (_place)", "IF(_place > 0, _place, NULL) AS truth_rank")
 
 
-def count_hits(
-    ranked: DataFrame, by: Sequence[str] = (), ks: Sequence[int] = RECALL_KS, also: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Per group, its ``queries``, their ``hits_at_<k>`` by ``truth_rank``, and the aggregates ``also``."""
-    hits = {f"hits_at_{k}": f"count_if(truth_rank <= {k})" for k in ks}
-    return aggregate(ranked, by, {"queries": "count(*)", **hits, **(also or {})})
+def count_hits(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the ``HIT_COUNTS``: its queries, and how many have their truth among the first k."""
+    return aggregate(ranked, by, HIT_COUNTS)
+
+
+def sum_hits(hits: DataFrame, by: Sequence[str], **also: str) -> DataFrame:
+    """Add up counted hits over coarser groups, along with the aggregates ``also``."""
+    return aggregate(hits, by, {name: f"sum({name})" for name in HIT_COUNTS} | also)
 
 
 def with_accuracy(hits: DataFrame, k: int = 100) -> DataFrame:

@@ -10,24 +10,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymatch.cluster import broadcast_limit, cores, materialize
+from staymatch.cluster import broadcast_limit, cores, materialize, task_count
 from staymatch.functions.sql import aggregate, ddl, named, quoted
 from staymatch.kernels.top_k import ItemBlock, best_items, best_of_lists
 
 # A block holds each number in both single and double precision.
 _NUMBER_BYTES = 12
 _ROW_OVERHEAD_BYTES = 32
-_MOST_TASKS_PER_CORE = 256
+# Bins are aimed below the size of a shard, so that few of them need a second one by chance.
+_BIN_FILL = 0.75
 _LISTS_MERGED_AT_ONCE = 64
+# Cells are hashed to tasks; several waves of tasks even out the chance differences.
+_WAVES = 8
 
 
 class ItemIndex:
     """Item vectors made ready for any number of top-k searches.
 
     Items that fit the session's broadcast limit are sent to every task, and a search is a projection without
-    a shuffle. More items are stored and cut into shards of that size; queries are cut into blocks, each
-    block meets each shard of its groups, and the partial lists are merged. A hot group simply has more
-    shards and blocks.
+    a shuffle. More items are stored, with their groups hashed into bins of about that size. A bin's items are
+    cut into shards and its queries into blocks, each block meets each shard, and the partial lists are merged.
+    The bin of a hot group simply has more shards and blocks.
 
     Ids must not be null or repeat within a group, and all vectors must be finite and of one width.
     """
@@ -50,7 +53,8 @@ class ItemIndex:
         self._shard_rows = max(1, broadcast_limit(self._spark) // (_NUMBER_BYTES * width + _ROW_OVERHEAD_BYTES))
         self._broadcast = self._stored = None
         if count > self._shard_rows:
-            self._stored = materialize(items)
+            self._bins = math.ceil(count / (_BIN_FILL * self._shard_rows))
+            self._stored = materialize(items.selectExpr("*", f"{self._bin_of('group')} AS bin"))
         elif count:
             self._broadcast = self._spark.sparkContext.broadcast(tuple(ItemBlock.of(items.toArrow(), k)))
 
@@ -83,29 +87,33 @@ class ItemIndex:
         best = F.arrow_udf(top_k, ddl(self._lists))(F.expr(quoted(vector)), F.expr(groups))
         return queries.withColumn("_best", best).selectExpr("* EXCEPT (_best)", "_best.*")
 
+    def _bin_of(self, group: str) -> str:
+        return f"pmod(xxhash64(string({group})), {self._bins})"
+
     def _search_shards(self, numbered: DataFrame, vector: str, groups: str) -> DataFrame:
-        k, cell = self._k, ["group", "_shard", "_block"]
-        asking = numbered.selectExpr(
-            "_query",
-            f"{quoted(vector)} AS vector",
-            f"size({groups}) AS probes",
-            f"explode(array_distinct({groups})) AS group",
+        k, cell = self._k, ["bin", "shard", "block"]
+        bins = f"array_distinct(transform(searched, one -> {self._bin_of('one')}))"
+        asking = (
+            numbered.selectExpr("_query", f"{quoted(vector)} AS vector", f"array_compact({groups}) AS searched")
+            .selectExpr("*", f"{bins} AS bins")
+            .selectExpr("*", "explode(bins) AS bin")
         )
         grid, tasks, most_lists = self._grid(asking)
-        query_cells = asking.join(grid, "group").selectExpr(
+        query_cells = asking.join(grid, "bin").selectExpr(
             "_query",
             "vector",
-            "group",
-            "array(group) AS searched",
-            "explode(sequence(0L, shards - 1)) AS _shard",
-            "pmod(xxhash64(_query), blocks) AS _block",
+            "searched",
+            "bin",
+            "explode(sequence(0L, shards - 1)) AS shard",
+            "pmod(xxhash64(_query), blocks) AS block",
         )
-        item_cells = self._stored.join(grid, "group").selectExpr(
+        item_cells = self._stored.join(grid, "bin").selectExpr(
             "id",
             "vector",
             "group",
-            "pmod(xxhash64(id), shards) AS _shard",
-            "explode(sequence(0L, blocks - 1)) AS _block",
+            "bin",
+            "pmod(xxhash64(id), shards) AS shard",
+            "explode(sequence(0L, blocks - 1)) AS block",
         )
 
         def top_k(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -114,26 +122,19 @@ class ItemIndex:
             best = best_items(ItemBlock.of(shard, k), block["vector"], block["searched"], k)
             return pa.table({"_query": block["_query"], "best": best})
 
-        query_groups, item_groups = (
-            rows.repartition(tasks, *cell).groupBy(*cell) for rows in (query_cells, item_cells)
-        )
-        partial = query_groups.cogroup(item_groups).applyInArrow(
-            top_k, f"_query bigint, best struct<{ddl(self._lists)}>"
-        )
+        blocks = query_cells.repartition(tasks, *cell).groupBy(*cell)
+        shards = item_cells.repartition(tasks, *cell).groupBy(*cell)
+        partial = blocks.cogroup(shards).applyInArrow(top_k, f"_query bigint, best struct<{ddl(self._lists)}>")
         return self._merged(partial, most_lists).select("_query", "best.*")
 
     def _grid(self, asking: DataFrame) -> tuple[DataFrame, int, int]:
-        """Each group's number of ``shards`` and ``blocks``; the tasks to use; the most lists that a query gets."""
-        items = aggregate(self._stored, ["group"], {"items": f"count(*) / {self._shard_rows}"})
-        sizes = {"queries": f"count(*) / {max(1, self._shard_rows // 4)}", "most_probes": "max(probes)"}
-        both = items.join(aggregate(asking, ["group"], sizes), "group")
-        grid = materialize(both.selectExpr("*", "ceil(items) AS shards", "ceil(queries) AS blocks"))
-        full_cells, most_lists = grid.selectExpr(
-            "coalesce(ceil(sum(greatest(items * blocks, queries * shards))), 0)",
-            "coalesce(max(shards * most_probes), 0)",
-        ).collect()[0]
-        slots = cores(self._spark)
-        return grid, min(max(slots, 4 * full_cells), slots * _MOST_TASKS_PER_CORE), most_lists
+        """Each bin's number of ``shards`` and ``blocks``; the tasks to use; the most lists that a query gets."""
+        shards = aggregate(self._stored, ["bin"], {"shards": f"ceil(count(*) / {self._shard_rows})"})
+        blocks = {"blocks": f"ceil(count(*) / {max(1, self._shard_rows // 4)})", "most_bins": "max(size(bins))"}
+        grid = materialize(shards.join(aggregate(asking, ["bin"], blocks), "bin"))
+        cells, most_lists = grid.selectExpr("sum(shards * blocks)", "max(shards * most_bins)").fillna(0).collect()[0]
+        slots = max(cores(self._spark), int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+        return grid, task_count(self._spark, min(2 * cells, _WAVES * slots)), most_lists
 
     def _merged(self, partial: DataFrame, lists: int) -> DataFrame:
         """Reduce up to ``lists`` partial lists per query to one, in as many levels as keep every group small."""
@@ -153,9 +154,9 @@ class ItemIndex:
 
 def ranked_rows(found: DataFrame, keep: Sequence[str], item_id: str) -> DataFrame:
     """The lists of a search as rows of the columns ``keep``, ``rank`` from 1, ``item_id`` and ``score``."""
-    return found.selectExpr(*map(quoted, keep), "posexplode(arrays_zip(ids, scores)) AS (_place, _hit)").selectExpr(
-        *map(quoted, keep), "_place + 1 AS rank", f"_hit.ids AS {quoted(item_id)}", "_hit.scores AS score"
-    )
+    kept = [quoted(name) for name in keep]
+    hits = found.selectExpr(*kept, "posexplode(arrays_zip(ids, scores)) AS (_place, _hit)")
+    return hits.selectExpr(*kept, "_place + 1 AS rank", f"_hit.ids AS {quoted(item_id)}", "_hit.scores AS score")
 
 
 def nearest_others(items: DataFrame, item_id: str, other_id: str, k: int, vector: str = "vector") -> DataFrame:

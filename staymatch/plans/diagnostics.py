@@ -23,9 +23,8 @@ def top_clicked_properties(spark: SparkSession, data_dir: str, k: int = 20) -> D
     """The ``k`` properties with the most train examples, with their attributes and sampling probability."""
     log = read_log(spark, data_dir)
     top = top_rows(with_shares(log.train_counts), ["-train_rows", PROPERTY_ID], k, "place")
-    return log.catalog.join(F.broadcast(top), PROPERTY_ID).select(
-        "place", *PROPERTY_TOKENS, "train_rows", "sampling_prob"
-    )
+    described = log.catalog.join(F.broadcast(top), PROPERTY_ID)
+    return described.select("place", *PROPERTY_TOKENS, "train_rows", "sampling_prob")
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +64,8 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each feature fall outside the training vocabulary, in train, validation and catalogue."""
     log = read_log(spark, data_dir)
     train = materialize(log.train.selectExpr(*CATEGORICALS))
-    return profiling.coverage(
-        {"train": train, "val": log.validation, "candidates": log.catalog}, build_vocabulary(train)
-    )
+    datasets = {"train": train, "val": log.validation, "candidates": log.catalog}
+    return profiling.coverage(datasets, build_vocabulary(train))
 
 
 def catalog_train_skew(spark: SparkSession, data_dir: str) -> DataFrame:

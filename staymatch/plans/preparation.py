@@ -17,7 +17,7 @@ from staymatch.schema import CATEGORICALS, CUTOFF, PROPERTY_ID, PROPERTY_TOKENS,
 from staymatch.sources.datasets import CANDIDATE_LAYOUT, EXPORT_LAYOUT, read_rows, write_rows
 from staymatch.sources.tables import store_table
 from staymatch.sources.tfrecord import Layout
-from staymatch.sources.tsv import read_tsv
+from staymatch.sources.tsv import ingest_lines, read_lines, read_tsv
 
 EXAMPLE_KEY = ("search_id", "impression_rank", PROPERTY_ID)
 
@@ -40,6 +40,11 @@ def prepare(
     write_datasets(SearchLog(searches, amenities, cutoff), out_dir, file_format)
 
 
+def ingest(spark: SparkSession, delivery_path: str, out_dir: str, **line_options) -> DataFrame:
+    """The ingest job: parse a raw delivery of search files into ``searches``, keeping malformed lines apart."""
+    return ingest_lines(read_lines(spark, delivery_path, **line_options), f"{out_dir}/searches")
+
+
 def write_datasets(log: SearchLog, out_dir: str, file_format: str = "tfrecord") -> None:
     """Write ``candidates``, ``train``, ``val``, ``vocab`` and ``prob`` in place of earlier ones.
 
@@ -104,9 +109,8 @@ def validation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_click_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each validation click, the properties of its search that were at least as engaging."""
-    clicks = read_log(spark, data_dir).validation_clicks.select(
-        *EXAMPLE_KEY, "impression_is_trans", "impression_num_clicks"
-    )
+    columns = [*EXAMPLE_KEY, "impression_is_trans", "impression_num_clicks"]
+    clicks = read_log(spark, data_dir).validation_clicks.select(columns)
     return with_running_click_list(clicks, materialize(click_tallies(clicks)))
 
 
@@ -140,9 +144,7 @@ def index_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequential_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation searches by id, and the catalogue by id text, cut into consecutive batches."""
     log = read_log(spark, data_dir)
-    searches = log.validation_clicks.select("search_id").distinct().selectExpr(
-        "string(search_id) AS row_key", "search_id"
-    )
+    searches = log.validation_clicks.selectExpr("string(search_id) AS row_key", "search_id").distinct()
     properties = log.catalog.selectExpr(f"{PROPERTY_ID} AS row_key", "bigint(NULL) AS search_id")
     rows = labelled("dataset", val=searches, candidates=properties)
     return in_batches(rows, ["search_id", "row_key"], per="dataset").drop("search_id")
@@ -162,6 +164,5 @@ def tfrecord_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
         lambda: write_rows(log.train, f"{out_dir}/train"),
         lambda: write_rows(log.validation_with_lists, f"{out_dir}/val"),
     )
-    return labelled(
-        "dataset", **{name: read_rows(spark, f"{out_dir}/{name}", EXPORT_LAYOUT) for name in ("train", "val")}
-    )
+    exported = {name: read_rows(spark, f"{out_dir}/{name}", EXPORT_LAYOUT) for name in ("train", "val")}
+    return labelled("dataset", **exported)

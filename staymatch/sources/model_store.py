@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import asdict
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from staymatch.model.architecture import LODGING, Architecture
 from staymatch.model.weights import Embeddings, Model
 from staymatch.schema import DENSE_WEIGHTS
 from staymatch.sources import files
-from staymatch.sources.tables import read_table, small_table
+from staymatch.sources.tables import read_table, small_table, store_table
 
 _MANIFEST = "model.json"
 
@@ -54,16 +55,14 @@ def save_model(model: Model, folder: str) -> None:
     spark, embeddings = model.embeddings.spark, model.embeddings.table
     if files.reads_from(embeddings, folder):
         embeddings = materialize(embeddings)
-    is_id = one_of("feature", {feature.table for feature in model.architecture.categoricals if feature.identifier})
+    is_id = one_of("feature", model.architecture.id_tables)
     tables = {
         "id_embeddings": embeddings.where(is_id),
         "code_embeddings": embeddings.where(f"NOT {is_id}"),
         "dense_weights": dense_table(model),
     }
-    writes = [
-        lambda name=name: tables[name].write.mode("overwrite").parquet(f"{folder}/{name}.parquet") for name in tables
-    ]
     files.write_text(spark, f"{folder}/{_MANIFEST}", "")
+    writes = (partial(store_table, table, f"{folder}/{name}.parquet") for name, table in tables.items())
     rows, *_ = concurrently(spark, embeddings.count, *writes)
     manifest = {"architecture": asdict(model.architecture), "embeddings": rows, "tensors": sorted(model.dense)}
     files.write_text(spark, f"{folder}/{_MANIFEST}", json.dumps(manifest, indent=2))

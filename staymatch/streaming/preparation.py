@@ -85,7 +85,7 @@ class ValidationStream(_LogJob):
         return self._or_empty(None if stored is None else with_click_list(stored), VALIDATION_EXAMPLE)
 
     def _merge(self, clicks: DataFrame, delivery: int) -> None:
-        with ScratchFolder(self.spark, "delivery") as scratch:
+        with ScratchFolder(self.spark) as scratch:
             clicks = scratch.store(clicks)
             stored = self._table.read(before=delivery, keys=clicks)
             rivals = clicks if stored is None else clicks.unionByName(stored.drop("tallies"))
