@@ -8,6 +8,7 @@ sides are reduced apart and meet with one row per property. No impression is eve
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staymatch.functions.sql import aggregate, quoted
 from staymatch.operators.examples import as_floats, as_tokens
@@ -16,8 +17,14 @@ from staymatch.schema import ATTRIBUTES, PROPERTY_ID, RECORD_FIELDS
 
 
 def shown_variants(records: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """The distinct combinations of property id and attributes. Applies to a stream as well."""
-    return records.select(PROPERTY_ID, *attributes).dropDuplicates()
+    """The distinct combinations of property id and attributes."""
+    return records.select(PROPERTY_ID, *attributes).distinct()
+
+
+def of_same_properties(variants: DataFrame, others: DataFrame) -> DataFrame:
+    """The variants of the properties that occur in ``others``; a null id counts as one property."""
+    wanted = others.selectExpr(f"{PROPERTY_ID} AS _wanted").distinct()
+    return variants.join(wanted, F.expr(f"{PROPERTY_ID} <=> _wanted"), "left_semi")
 
 
 def _ceiling_means(rows: DataFrame, key: str) -> DataFrame:
@@ -25,7 +32,7 @@ def _ceiling_means(rows: DataFrame, key: str) -> DataFrame:
 
 
 def typical_attributes(variants: DataFrame) -> DataFrame:
-    """Per property, the ceiling of each attribute's mean over its variants. Applies to a stream as well."""
+    """Per property, the ceiling of each attribute's mean over its variants."""
     return _ceiling_means(variants, PROPERTY_ID)
 
 

@@ -43,6 +43,10 @@ class KeyedTable:
             rows = first_rows(rows, self._key, ["_version DESC"])
         return rows.drop("_version")
 
+    def read_version(self, version: int) -> DataFrame:
+        """The rows that one upsert wrote."""
+        return self._spark.read.parquet(self._folder("changes", version)).drop("_version")
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``, which hold each key once. Only the newest version may be written again."""
         if self._key and version % _CHANGES_PER_SNAPSHOT == 0 and version - 1 not in self._finished("snapshot"):

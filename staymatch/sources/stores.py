@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymatch.cluster import concurrently, materialize_all
 from staymatch.functions.sql import aggregate, quoted
-from staymatch.functions.tokens import token
-from staymatch.operators.catalog import build_catalog, shown_variants
+from staymatch.operators.catalog import build_catalog, of_same_properties, shown_variants
+from staymatch.operators.examples import as_tokens
 from staymatch.operators.sampling import with_shares
 from staymatch.operators.search_log import SearchLog
 from staymatch.operators.vocabulary import additions
@@ -56,13 +56,11 @@ class CatalogStore:
         variants, counts = materialize_all(shown_variants(delivery.records), delivery.train_counts)
         new_variants = variants
         if version:
-            key = token(PROPERTY_ID, "bigint")
-            shown = variants.selectExpr(f"{key} AS _key").distinct()
-            known = self._variants.read(before=version).selectExpr("*", f"{key} AS _key")
-            known = known.join(shown, "_key", "left_semi").drop("_key")
+            shown = as_tokens(variants.select(PROPERTY_ID), [PROPERTY_ID])
+            known = of_same_properties(self._variants.read(before=version), variants)
             new_variants = variants.subtract(known)
             variants = known.unionByName(variants).distinct()
-            counted = self._properties.read(version, keys=shown.toDF(PROPERTY_ID)).select(*counts.columns)
+            counted = self._properties.read(before=version, keys=shown).select(*counts.columns)
             counts = aggregate(counts.unionByName(counted), [PROPERTY_ID], {"train_rows": "sum(train_rows)"})
         catalog = build_catalog(variants, delivery.amenities)
         properties = catalog.join(counts, PROPERTY_ID, "left").fillna(0, "train_rows")

@@ -1,14 +1,22 @@
 """Keeping the prepared tables current while searches arrive. ``log.searches`` is a stream; amenities are static."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from staymatch.cluster import ScratchFolder, materialize
-from staymatch.operators.catalog import shown_variants, to_candidates, typical_amenities, typical_attributes
+from staymatch.operators.catalog import (
+    of_same_properties,
+    shown_variants,
+    to_candidates,
+    typical_amenities,
+    typical_attributes,
+)
 from staymatch.operators.examples import click_tallies, one_per_search, to_examples, with_click_list
 from staymatch.operators.sampling import item_counts, with_shares
 from staymatch.operators.search_log import SearchLog
-from staymatch.schema import CANDIDATE, PROPERTY_ID, VALIDATION_EXAMPLE
+from staymatch.schema import CANDIDATE, PROPERTY_ID, PROPERTY_TOKENS, VALIDATION_EXAMPLE
 from staymatch.sources.keyed_table import KeyedTable
 from staymatch.streaming.runner import StreamJob
 
@@ -47,24 +55,32 @@ class SamplingProbabilityStream(_LogJob):
 
 
 class CatalogStream(_LogJob):
-    """Upserts the properties that a delivery shows in a new variant. The state is the set of variants seen."""
+    """Upserts the properties that a delivery shows in a new variant.
+
+    The variants seen so far are a stored table. Spark's streaming deduplication would shuffle every record,
+    and all copies of a popular variant to one task; here a delivery is reduced to its variants first.
+    """
 
     def __init__(self, log: SearchLog, folder: str):
         super().__init__(log, folder)
+        self._variants = KeyedTable(self.spark, f"{folder}/variants")
         self._table = KeyedTable(self.spark, self.table_path, [PROPERTY_ID])
 
     def writer(self) -> DataStreamWriter:
         flags = materialize(typical_amenities(self._log.amenities))
-
-        def upsert(changed: DataFrame, delivery: int) -> None:
-            self._table.upsert(to_candidates(changed, flags), delivery)
-
-        attributes = typical_attributes(shown_variants(self._log.records))
-        return attributes.writeStream.outputMode("update").foreachBatch(upsert)
+        return self._log.records.select(*PROPERTY_TOKENS).writeStream.foreachBatch(partial(self._merge, flags))
 
     def read(self) -> DataFrame:
         return self._or_empty(self._table.read(), CANDIDATE)
 
+    def _merge(self, flags: DataFrame, records: DataFrame, delivery: int) -> None:
+        shown, known = shown_variants(records), self._variants.read(before=delivery)
+        self._variants.upsert(shown if known is None else shown.subtract(known), delivery)
+        variants = self._variants.read_version(delivery)
+        if known is not None:
+            variants = variants.unionByName(of_same_properties(known, variants))
+        self._table.upsert(to_candidates(typical_attributes(variants), flags), delivery)
+
 
 class ValidationStream(_LogJob):
     """Upserts the searches that a delivery has validation clicks for.
