@@ -78,12 +78,14 @@ VALIDATION_EXAMPLES = f"""
 WITH taken AS ({VALIDATION_CLICKS}),
 lists AS (
     SELECT search_id, list(numeric_id ORDER BY {CLICK_ORDER.replace("impression_prop_id", "numeric_id")}) AS ids
-    FROM taken WHERE numeric_id IS NOT NULL GROUP BY search_id)
-SELECT {each("@", EXAMPLE)}, coalesce(ids, []) AS clicked_impression_prop_ids
-FROM taken LEFT JOIN lists USING (search_id)
-QUALIFY 1 = row_number() OVER (
-    PARTITION BY search_id
-    ORDER BY search_timestamp DESC, {CLICK_ORDER.replace("impression_prop_id", "numeric_id")}, {each("@", EXAMPLE)})
+    FROM taken WHERE numeric_id IS NOT NULL GROUP BY search_id),
+chosen AS (
+    SELECT {each("@", EXAMPLE)} FROM taken
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY search_id
+        ORDER BY search_timestamp DESC, {CLICK_ORDER.replace("impression_prop_id", "numeric_id")},
+                 {each("@", EXAMPLE)}))
+SELECT chosen.*, coalesce(ids, []) AS clicked_impression_prop_ids FROM chosen LEFT JOIN lists USING (search_id)
 """
 
 ALL_EXAMPLES = f"""
