@@ -52,15 +52,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """The content of a small JSON file, or None if it is absent or was not written to its end."""
     system, location = locate(spark, path)
     if not system.exists(location):
         return None
-    stream = system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return json.loads(read_bytes(spark, path))
     except json.JSONDecodeError:
         return None
-    finally:
-        stream.close()
