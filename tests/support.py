@@ -8,8 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from staymatch.schema import TABLES
-
 
 @contextmanager
 def setting(spark, name, value):
@@ -27,11 +25,9 @@ def setting(spark, name, value):
 def run_sql(sql, folder):
     """The result of DuckDB's SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
