@@ -160,8 +160,9 @@ def _scouting_cells(blocks: DataFrame) -> DataFrame:
     """For blocks of several tiles, a cell for each tile, which a few scouts of the block also join."""
     totals = {"tiles": _tiles_for("true"), "members": "count(*)"}
     large = with_group_totals(blocks, ["block"], totals, "doc_id", lambda sizes: sizes.where("tiles > 1"))
-    tiles = f"if(pmod(hash(doc_id), members) < {_SCOUTS}, sequence(0, tiles - 1), array(pmod(xxhash64(doc_id), tiles)))"
-    placed = large.selectExpr("block", "doc_id", f"explode({tiles}) AS tile")
+    drawn = large.selectExpr("*", f"pmod(hash(doc_id), members) < {_SCOUTS} AS hub")
+    tiles = "if(hub, sequence(0, tiles - 1), array(pmod(xxhash64(doc_id), tiles)))"
+    placed = drawn.selectExpr("block", "doc_id", "hub", f"explode({tiles}) AS tile")
     return placed.selectExpr("*", "true AS resident", "tile AS first_tile", "tile AS last_tile")
 
 
@@ -185,6 +186,7 @@ def _all_cells(blocks: DataFrame) -> DataFrame:
         "block",
         "doc_id",
         "resident",
+        "settled AS hub",
         "tile",
         "least(tile, partner) AS first_tile",
         "greatest(tile, partner) AS last_tile",
@@ -237,10 +239,11 @@ def _links(cell: pa.Table, threshold: Fraction) -> pa.Table:
 
 
 def _spanning_edges(cell: pa.Table, threshold: Fraction) -> pa.Table:
-    """An edge from each linked document to the least one that it reaches within the cell, itself included."""
+    """An edge from each linked document to the least that it reaches in the cell, or the least ``hub`` if any.
+
+    Cells that share their hubs thus give one component the same name.
+    """
     cell, _, classes = _join_cell(cell, threshold, spanning=True)
-    ids = cell["doc_id"].to_numpy()
-    least = ids.copy()
-    np.minimum.at(least, classes, ids)
-    edges = pa.table({"node": ids, "other": least[classes], "block": cell["block"]})
-    return edges.filter(np.bincount(classes)[classes] > 1)
+    order = np.lexsort([cell["doc_id"].to_numpy(), ~cell["hub"].to_numpy()])
+    ids, (_, firsts, numbers, sizes) = cell["doc_id"].to_numpy()[order], np.unique_all(classes[order])
+    return pa.table({"node": ids, "other": ids[firsts[numbers]], "block": cell["block"]}).filter(sizes[numbers] > 1)
