@@ -105,7 +105,7 @@ class HammingIndex:
 
 
 class Passage(NamedTuple):
-    """The window of text ``row`` that is most like the ``item``, the first among equals, in bytes of that text."""
+    """Of the windows of text ``row`` that match the ``item``, the most similar, in bytes of that text."""
 
     row: int
     item: int
