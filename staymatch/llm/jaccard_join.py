@@ -96,12 +96,6 @@ class JaccardJoin:
         alone = self._profiles.where("NOT comparable").selectExpr("doc_id", "n_shingles", f"doc_id AS {name}")
         return with_set.select(*alone.columns).unionByName(alone)
 
-    @property
-    def _least_overlap(self) -> str:
-        """SQL for the shingles that a set of ``n_shingles`` must share with any set that it links to."""
-        numerator, denominator = self._threshold.as_integer_ratio()
-        return f"(({numerator}L * n_shingles + {denominator - 1}) div {denominator})"
-
     @cached_property
     def _sets(self) -> DataFrame:
         """The shingles of the representatives that might have a link.
@@ -116,7 +110,7 @@ class JaccardJoin:
         unique = aggregate(owners.where("doc_id = last"), ["doc_id"], {"n_unique": "count(*)"})
 
         representatives = aggregate(self._profiles.where("comparable"), _SET_KEY, {"doc_id": "min(doc_id)"})
-        possible = f"n_shingles - coalesce(n_unique, 0) >= {self._least_overlap}"
+        possible = f"n_shingles - coalesce(n_unique, 0) >= {_share_of_set(self._threshold)}"
         suspects = stored(representatives.join(unique, "doc_id", "left").where(possible).select("doc_id"))
         texts = self._corpus.comparable.join(suspects, "doc_id", "left_semi")
         return stored(texts.mapInArrow(partial(_shingles, width=self._width), "doc_id bigint, shingles array<bigint>"))
@@ -133,9 +127,13 @@ class JaccardJoin:
         ranked = in_shared_groups(postings, ["shingle"], "doc_id").selectExpr("*", commonness)
         lightest = -(-_TILE_SHINGLES // self._tile_rows)
         weight = f"least(greatest(n_shingles, {lightest}), {_TILE_SHINGLES}) AS weight"
-        rarest = stored(ranked.where(f"place >= {self._least_overlap}").selectExpr("doc_id", "shingle", weight))
+        # A set shares more of itself with a larger set, so the smaller of a pair has even fewer shingles to offer.
+        offered = f"place >= {_share_of_set(2 * self._threshold / (1 + self._threshold))} AS offered"
+        prefixes = ranked.where(f"place >= {_share_of_set(self._threshold)}")
+        rarest = stored(prefixes.selectExpr("doc_id", "shingle", weight, offered))
 
-        shared = stored(in_shared_groups(rarest, ["shingle"], "doc_id", least_id="min(doc_id)").drop("group_size"))
+        grouped = in_shared_groups(rarest, ["shingle"], "doc_id", least_id="min(doc_id)", is_offered="any(offered)")
+        shared = stored(grouped.where("is_offered").select("doc_id", "shingle", "weight", "least_id"))
         homed = stored(shared.selectExpr("* EXCEPT (least_id)", "min(least_id) OVER (PARTITION BY doc_id) AS home"))
         hosts = stored(homed.selectExpr("shingle", "home AS block").distinct())
         present = homed.join(hosts, "shingle").where("block <= home")
@@ -151,6 +149,11 @@ class JaccardJoin:
         return cells.join(self._sets, "doc_id").groupBy("block", "first_tile", "last_tile").applyInArrow(search, schema)
 
 
+def _share_of_set(share: Fraction) -> str:
+    """SQL for that share of ``n_shingles``, rounded up without any error."""
+    return f"(({share.numerator}L * n_shingles + {share.denominator - 1}) div {share.denominator})"
+
+
 def _tiles_for(members: str) -> str:
     """The SQL aggregate of how many tiles the rows that meet the condition ``members`` fill."""
     return f"ceil(sum(if({members}, weight, 0)) / {_TILE_SHINGLES})"

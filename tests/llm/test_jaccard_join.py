@@ -58,7 +58,8 @@ def test_the_bound_rules_out_sets_that_share_only_half():
 
 def mixed_corpus(draws):
     base, boilerplate, numbered = prose(draws, 120), prose(draws, 40), [f"w{number}" for number in range(200)]
-    texts = [None, "", " \t\n", " ", "one", "ONE ", "one two", "two one", "É", "é", "a\xa0b", "a b", "a\x0bb", "x " * 900]
+    texts = [None, "", " \t\n", " ", "one", "ONE ", "one two", "two one", "É", "é"]
+    texts += ["a\xa0b", "a b", "a\x0bb", "x " * 900]
     texts += [" ".join(numbered[:size]) for size in (12, 14, 11)]
     texts += [" ".join(numbered[start : start + 50]) for start in range(20, 150, 4)]
     texts += [edited(draws, base, draws.randint(0, 4)) for _ in range(70)]
@@ -90,6 +91,12 @@ def test_a_large_group_of_near_copies_is_not_compared_tile_by_tile(spark, monkey
     assert cells[0].count() < 1500
 
 
+def test_documents_of_one_template_that_cannot_link_never_meet(spark):
+    template = " ".join(f"w{number}" for number in range(90))
+    texts = [template + "".join(f" {number}.{word}" for word in range(14)) for number in range(300)]
+    assert JaccardJoin(documents(spark, texts))._blocks.isEmpty()
+
+
 def test_repeated_rows_count_once_and_rows_without_an_id_of_their_own_stay(spark):
     docs = documents(spark, with_odd_ids("same words", "other"))
     join = JaccardJoin(docs)
