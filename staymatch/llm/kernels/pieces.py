@@ -42,7 +42,7 @@ class Pieces:
         self._powers = BASE ** np.arange(self.longest + 1, dtype=np.uint64)
         following = np.repeat(chars.offsets[1:], chars.sizes) - np.arange(len(chars.values)) - 1
         hashes = np.add.reduceat(chars.values * self._powers[following], chars.offsets[:-1])
-        self.keys, self._hashes = SortedKeys(hashes), np.append(hashes, [BASE, BASE])
+        self._keys, self._hashes = SortedKeys(hashes), np.append(hashes, [BASE, BASE])
 
         inner = ranges(texts.offsets[:-1] + 1, texts.sizes - 1)
         self._parts = np.ones((256, 256), bool)
@@ -67,6 +67,12 @@ class Pieces:
         edges = np.flatnonzero(opens)
         return Ragged(data, edges).to_binary(), np.diff(np.searchsorted(edges, offsets))
 
+    def lookup(self, hashes: np.ndarray) -> np.ndarray:
+        """The piece, or -1, for rows of substring hashes whose last one is that of a single character."""
+        found = self._keys.find(hashes)
+        found[found[:, -1] < 0, -1] = self.unknown
+        return found
+
     def _derive_merges(self, spellings: Sequence[str], scores: np.ndarray) -> None:
         """Find the two halves of each piece's last merge, shortest pieces first. One without them is never made."""
         self._ranks = np.append(np.unique_inverse(-scores).inverse_indices, [_NEVER, _NEVER])
@@ -96,7 +102,7 @@ class Pieces:
         """
         merges, pending = np.zeros(len(left), bool), np.arange(len(left))
         while len(pending):
-            joined = self.keys.find(self._hashes[left] * self._powers[self.lengths[right]] + self._hashes[right])
+            joined = self._keys.find(self._hashes[left] * self._powers[self.lengths[right]] + self._hashes[right])
             crossed = self._ranks[joined] < deadline
             merges[pending[crossed]] = True
             left_at, right_at = self._made_at[left], self._made_at[right]
@@ -128,8 +134,7 @@ class Frontier(NamedTuple):
     def extended(self, pieces: Pieces, chars: np.ndarray) -> "Frontier":
         """Add a character to each prefix. The longest last piece wins a tie."""
         hashes = self.hashes * BASE + chars[:, None]
-        found = pieces.keys.find(hashes)
-        found[found[:, -1] < 0, -1] = pieces.unknown
+        found = pieces.lookup(hashes)
         totals = self.scores + pieces.scores[found]
         if pieces.merged:
             viable = np.flatnonzero(totals > -np.inf)

@@ -1,19 +1,23 @@
 """Best segmentations of many words at once: their pieces by batched Viterbi, or just their number by a trie."""
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from staymatch.llm.kernels.pieces import Frontier, Pieces, characters
-from staymatch.llm.kernels.text import Ragged, offsets_of, sizes_of, slices, text_blocks
+from staymatch.llm.kernels.text import Ragged, gram_hashes, offsets_of, sizes_of, slices, text_blocks
 
 # A word is segmented once for all its occurrences in this much text.
 _POOLED_BYTES = 16 << 20
 _BYTES_AT_ONCE = 256 << 10
 # Longer words are too few to have company of their exact length, and are padded to a power of two.
 _LONGEST_UNPADDED = 16
+# A step for each character of a word longer than this would cost far more than it shares with other words.
+_LONGEST_BATCHED = 512
+_PLACES_AT_ONCE = 1 << 14
 
 
 def pooled_words(column: pa.Array, pieces: Pieces, dummy_prefix: bool) -> Iterator[tuple[pa.Array, Ragged]]:
@@ -30,7 +34,9 @@ def viterbi(words: Ragged, pieces: Pieces) -> np.ndarray:
     lengths = chars.sizes
     padded = np.where(lengths > _LONGEST_UNPADDED, 1 << np.frexp(lengths - 1)[1], lengths)
     ending = np.full(len(widths), -1, np.int32)
-    for length in np.unique(padded).tolist():
+    for word in np.flatnonzero(lengths > _LONGEST_BATCHED):
+        ending[chars.offsets[word] : chars.offsets[word + 1]] = _segment_alone(chars.row(word), pieces)
+    for length in np.unique(padded[lengths <= _LONGEST_BATCHED]).tolist():
         alike = np.flatnonzero(padded == length)
         for batch in slices(padded[alike], _BYTES_AT_ONCE):
             firsts, left = chars.offsets[alike[batch]], lengths[alike[batch]]
@@ -50,10 +56,42 @@ def viterbi(words: Ragged, pieces: Pieces) -> np.ndarray:
     return by_byte
 
 
+def _segment_alone(chars: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """The same search for one very long word, whose places are probed together: the piece ending at each, or -1."""
+    lengths, piece_scores = pieces.lengths.tolist(), pieces.scores.tolist()
+    clash = cache(lambda left, right: pieces.merged and pieces.would_merge(np.array([left]), np.array([right]))[0])
+    scores, lasts = [0.0], [pieces.unknown]
+    padded = np.concatenate([np.ones(pieces.longest, np.uint64), chars])
+    for first in range(pieces.longest, len(padded), _PLACES_AT_ONCE):
+        sizes = range(pieces.longest, 0, -1)
+        hashes = [gram_hashes(padded[first - size + 1 : first + _PLACES_AT_ONCE], size) for size in sizes]
+        for found in pieces.lookup(np.column_stack(hashes)).tolist():
+            best, last = -np.inf, -1
+            for piece in found:
+                if piece >= 0 and (total := scores[-lengths[piece]] + piece_scores[piece]) > best:
+                    if not clash(lasts[-lengths[piece]], piece):
+                        best, last = total, piece
+            scores.append(best)
+            lasts.append(last)
+        del scores[: -pieces.longest]
+
+    ending, place = np.full(len(chars), -1), len(chars)
+    while place:
+        ending[place - 1] = lasts[place]
+        place -= lengths[lasts[place]]
+    return ending
+
+
 def trie_counts(words: pa.Array, pieces: Pieces) -> np.ndarray:
-    """The number of tokens of each distinct word, where an unknown character has one for each byte."""
+    """The number of tokens of each distinct word, where an unknown character has one for each byte.
+
+    A very long word would be a chain of nodes that nothing shares, and is scored on its own.
+    """
+    counts, is_long = np.zeros(len(words), np.int64), sizes_of(words) > _LONGEST_BATCHED
+    long = Ragged.of_texts(words.filter(is_long))
+    counts[is_long] = Ragged(viterbi(long, pieces) >= 0, long.offsets).sums()
     order = pc.sort_indices(words).to_numpy()
-    counts = np.zeros(len(words), np.int64)
+    order = order[~is_long[order]]
     for branch in slices(sizes_of(words)[order], _BYTES_AT_ONCE):
         counts[order[branch]] = _walk_trie(Ragged.of_texts(words.take(order[branch])), pieces)
     return counts

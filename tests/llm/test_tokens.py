@@ -19,7 +19,8 @@ from staymatch.llm.sentence_pieces import encode_documents, parse_model
 from staymatch.llm.token_counts import document_tokens, token_totals
 from tests.llm.samples import by_id, documents, in_order, prose, texts_of, with_odd_ids
 
-FRAGMENTS = [" ", "  ", " " * 17, "a", "aaa", "the", "ing", "tion", "=", "====", "-", "é", "😀", "中文", "\n", "\0", "12", "<s>"]
+FRAGMENTS = [" ", "  ", " " * 17, "a", "aaa", "the", "ing", "tion", "=", "====", "-"]
+FRAGMENTS += ["é", "😀", "中文", "\n", "\0", "12", "<s>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(st.characters(codec="utf-8", exclude_characters="▁"), max_size=3))
 
 
@@ -63,8 +64,8 @@ def test_ids_counts_and_decoding_agree_with_the_library(kind, texts):
 @pytest.mark.parametrize("kind", ["bpe", "unigram"])
 def test_long_unbroken_runs(kind):
     draws = random.Random(0)
-    runs = [unit * size for unit in ("a", " ", "=", "ab", "-=", "the") for size in (*range(1, 40), 701)]
-    assert_like_the_library(kind, [*runs, "".join(draws.choices("ACGT", k=3000))])
+    runs = [unit * size for unit in ("a", " ", "=", "ab", "-=", "the") for size in (*range(1, 40), 150, 701)]
+    assert_like_the_library(kind, [*runs, "".join(draws.choices("ACGT", k=40_000)), "x" * 200_001, "😀" * 600])
 
 
 def test_the_trie_scores_each_shared_prefix_once(monkeypatch):
@@ -111,6 +112,7 @@ def test_a_model_that_would_not_round_trip_is_refused():
 def test_the_jobs_agree_with_the_library(spark, data_dir):
     texts = texts_of(data_dir)
     expected = dict(zip(texts, both_implementations("bpe")[1].encode(list(texts.values()))))
-    assert by_id(jobs.encoded_documents(spark, data_dir)) == {key: (ids, len(ids), True) for key, ids in expected.items()}
+    encoded = by_id(jobs.encoded_documents(spark, data_dir))
+    assert encoded == {key: (ids, len(ids), True) for key, ids in expected.items()}
     counted = jobs.document_token_counts(spark, data_dir).select("doc_id", "n_tokens")
     assert by_id(counted) == {key: (len(ids),) for key, ids in expected.items()}
