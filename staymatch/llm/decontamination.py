@@ -42,7 +42,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, resemblance: Resemblanc
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """For every row of ``docs``: ``doc_id``, whether it is ``contaminated``, and its ``passages`` by item.
+    """For every row of ``docs``: ``doc_id``, whether it is ``contaminated``, ``n_items`` and their ``passages``.
 
     ``find_passages`` says what a passage is. A clean document has an empty list.
     """
@@ -50,7 +50,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, resemblance: Resemblanc
     found = aggregate(find_passages(docs, benchmark, resemblance), ["doc_id", "text_hash"], listed)
     keys = id_and_text(docs).selectExpr("doc_id", "struct(doc_id, xxhash64(text) AS text_hash) AS key")
     return keys.join(found.selectExpr("struct(doc_id, text_hash) AS key", "passages"), "key", "left").selectExpr(
-        "doc_id", "passages IS NOT NULL AS contaminated", "coalesce(passages, array()) AS passages"
+        "doc_id",
+        "passages IS NOT NULL AS contaminated",
+        "coalesce(array_size(passages), 0) AS n_items",
+        "coalesce(passages, array()) AS passages",
     )
 
 

@@ -70,10 +70,10 @@ def test_odd_documents_and_items_whether_the_benchmark_is_split_or_not(spark, co
     found = by_id(contamination(documents(spark, texts), benchmark_of(spark, items)))
 
     end, far = 3 + len(first.encode()), len(filler.encode()) + 2
-    assert found == dict.fromkeys(range(9), (False, [])) | {
-        3: (True, [(1, 1.0, 3, end), (2, 1.0, 3, end)]),
-        4: (True, [(None, 1.0, far, far + len(second) + 1)]),
-        8: (True, [(None, 1.0, 0, len(second))]),
+    assert found == dict.fromkeys(range(9), (False, 0, [])) | {
+        3: (True, 2, [(1, 1.0, 3, end), (2, 1.0, 3, end)]),
+        4: (True, 1, [(None, 1.0, far, far + len(second) + 1)]),
+        8: (True, 1, [(None, 1.0, 0, len(second))]),
     }
 
 
@@ -82,7 +82,7 @@ def test_each_row_is_judged_by_its_own_text_whatever_its_id(spark):
     docs, benchmark = documents(spark, [*with_odd_ids(item, "clean"), (None, None)]), benchmark_of(spark, [(0, item)])
     kept = decontaminated(docs, benchmark)
     assert kept.columns == docs.columns and in_order(kept.select("doc_id", "text")) == [(3, "clean"), (None, None)]
-    assert in_order(contamination(docs, benchmark).drop("passages")) == in_order(
+    assert in_order(contamination(docs, benchmark).drop("n_items", "passages")) == in_order(
         [(1, True), (2, True), (2, True), (None, True), (3, True), (3, False), (None, False)]
     )
 

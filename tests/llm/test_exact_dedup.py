@@ -8,7 +8,8 @@ from staymatch.llm.exact_dedup import ExactCopies
 from tests.llm.samples import by_id, documents, in_order, with_odd_ids
 from tests.support import assert_same_rows, run_sql
 
-TEXTS = ["Abc", "abc", "ABC", "abd", "École", "école", "ÉCOLE", "İ", "i", None, "", " ", "x" * 3_000_000, "X" * 3_000_000]
+TEXTS = ["Abc", "abc", "ABC", "abd", "École", "école", "ÉCOLE", "İ", "i", None, "", " "]
+TEXTS += ["x" * 3_000_000, "X" * 3_000_000]
 
 
 def expected_groups(texts, keeper, fold_case):

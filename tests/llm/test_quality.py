@@ -42,10 +42,11 @@ def test_isotonic_fit_equals_the_max_min_formula():
     draws = np.random.default_rng(1)
     weights = draws.integers(1, 9, 25)
     totals = draws.binomial(weights, np.linspace(0.2, 0.8, 25))
-    expected = [
-        max(min(totals[low:high].sum() / weights[low:high].sum() for high in range(at + 1, 26)) for low in range(at + 1))
-        for at in range(25)
-    ]
+
+    def mean(low, high):
+        return totals[low:high].sum() / weights[low:high].sum()
+
+    expected = [max(min(mean(low, high) for high in range(at + 1, 26)) for low in range(at + 1)) for at in range(25)]
     np.testing.assert_allclose(isotonic(totals, weights), expected)
 
 

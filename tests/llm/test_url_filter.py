@@ -15,7 +15,8 @@ ODD_URLS = [
     *(None, "", "example.org/es/1", "://", "http://", "http:///es/", "http://example.org", "http://example.org?/es/"),
     *("HTTP://Blog.EXAMPLE.org/es/x#y?z", "http://example.org/ES/", "http://notexample.org/es/", "http://org/"),
     *("http://example.org/en/17", "http://example.org/en/27", "http://a.com/fr/?u=http://b.com/de/", "x://a.com/de/"),
-    *("http://ÉA.com/de/\n", "http://u@example.org:80/es/", "http://example.org./es/", "a/b://c.com/de/" + "p" * 99_999),
+    *("http://ÉA.com/de/\n", "http://u@example.org:80/es/", "http://example.org./es/"),
+    "a/b://c.com/de/" + "p" * 99_999,
 ]
 
 
@@ -73,7 +74,8 @@ def test_the_prior_is_learned_and_the_bound_is_near_the_beta_quantile(spark):
     draws = random.Random(0)
     truths = {f"h{number}.one.com": draws.betavariate(14, 6) for number in range(400)}
     counts = {host: (draws.binomialvariate(30, truth), 30) for host, truth in truths.items()}
-    found = judged(spark, enumerate(f"http://{host}/" for host in truths), outcomes_of(counts)).sort("page_id").toPandas()
+    pages = enumerate(f"http://{host}/" for host in truths)
+    found = judged(spark, pages, outcomes_of(counts)).sort("page_id").toPandas()
     good = np.array([good for good, _ in counts.values()])
     np.testing.assert_allclose(found.reputation, (14 + good) / 50, atol=0.03)
     quantiles = np.quantile(np.random.default_rng(0).beta(14 + good, 36 - good, (5000, 400)), 0.95, axis=0)
