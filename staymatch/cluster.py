@@ -108,14 +108,14 @@ class ScratchFolder:
         self._spark = spark
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Write the folder's table and return a scan of it."""
-        rows.write.parquet(self.path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
+        """Write a table into the folder and return a scan of it."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def release(self) -> None:
         """Remove what was written into this folder."""
-        system, location = files.locate(self._spark, self.path)
-        system.delete(location, True)
+        files.remove(self._spark, self.path)
 
     def __enter__(self) -> "ScratchFolder":
         return self

@@ -8,7 +8,6 @@ sides are reduced apart and meet with one row per property. No impression is eve
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staymatch.functions.sql import aggregate, quoted
 from staymatch.operators.examples import as_floats, as_tokens
@@ -21,19 +20,13 @@ def shown_variants(records: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -
     return records.select(PROPERTY_ID, *attributes).distinct()
 
 
-def of_same_properties(variants: DataFrame, others: DataFrame) -> DataFrame:
-    """The variants of the properties that occur in ``others``; a null id counts as one property."""
-    wanted = others.selectExpr(f"{PROPERTY_ID} AS _wanted").distinct()
-    return variants.join(wanted, F.expr(f"{PROPERTY_ID} <=> _wanted"), "left_semi")
+def _ceiling_means(rows: DataFrame, key: str, **others: str) -> DataFrame:
+    return aggregate(rows, [key], {name: f"ceil(avg({quoted(name)}))" for name in rows.columns if name != key} | others)
 
 
-def _ceiling_means(rows: DataFrame, key: str) -> DataFrame:
-    return aggregate(rows, [key], {name: f"ceil(avg({quoted(name)}))" for name in rows.columns if name != key})
-
-
-def typical_attributes(variants: DataFrame) -> DataFrame:
-    """Per property, the ceiling of each attribute's mean over its variants."""
-    return _ceiling_means(variants, PROPERTY_ID)
+def typical_attributes(variants: DataFrame, **others: str) -> DataFrame:
+    """Per property, the ceiling of each attribute's mean over its variants, and any ``others`` as SQL aggregates."""
+    return _ceiling_means(variants, PROPERTY_ID, **others)
 
 
 def typical_amenities(amenities: DataFrame) -> DataFrame:

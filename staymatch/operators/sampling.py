@@ -11,10 +11,17 @@ from staymatch.schema import PROPERTY_ID, SAMPLING_PROBABILITY
 
 
 def item_counts(examples: DataFrame, item: str = PROPERTY_ID) -> DataFrame:
-    """Each item's number of examples, as ``train_rows``. Applies to a stream as well."""
+    """Each item's number of examples, as ``train_rows``."""
     return aggregate(examples, [item], {"train_rows": "count(*)"})
 
 
+def added_counts(counts: DataFrame, earlier: DataFrame | None, item: str = PROPERTY_ID) -> DataFrame:
+    """``counts`` with any ``earlier`` ones added."""
+    if earlier is None:
+        return counts
+    return aggregate(counts.unionByName(earlier.select(counts.columns)), [item], {"train_rows": "sum(train_rows)"})
+
+
 def with_shares(counts: DataFrame) -> DataFrame:
     """Add ``sampling_prob``: ``train_rows`` as a share of its total, 0 when there are no examples."""
     total = counts.selectExpr("greatest(sum(train_rows), 1)").scalar()

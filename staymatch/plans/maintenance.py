@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymatch.cluster import output_path
 from staymatch.operators.examples import model_inputs
-from staymatch.operators.search_log import SearchLog
 from staymatch.operators.vocabulary import build_vocabulary, indexed
 from staymatch.plans.inputs import read_log
-from staymatch.schema import SEARCH_LOG
 from staymatch.sources.stores import CatalogStore, VocabularyStore
 from staymatch.sources.tables import read_table
-from staymatch.sources.tsv import parse_lines
 
 
 def vocabulary_extend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -23,10 +20,12 @@ def vocabulary_extend(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def late_delivery_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the log's catalogue and counts, then merge in the well-formed lines of the late delivery."""
+    """Store the log's catalogue and counts, then merge in the well-formed lines of the late delivery.
+
+    Run again on the same ``out_dir``, it adds the files that it has not had before.
+    """
     log = read_log(spark, data_dir)
     store = CatalogStore(spark, output_path(spark, out_dir, "catalog_store"))
     store.merge(log, "search_log")
-    late = parse_lines(read_table(spark, data_dir, "search_log_lines")).where("NOT malformed").selectExpr(*SEARCH_LOG)
-    store.merge(SearchLog(late, log.amenities), "search_log_lines")
+    store.merge_files(read_table(spark, data_dir, "search_log_lines"), log.amenities)
     return store.read_with_outcome()

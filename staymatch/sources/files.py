@@ -1,4 +1,4 @@
-"""Markers and listings on any file system that Spark is configured for."""
+"""Small files and listings on any file system that Spark is configured for."""
 
 import json
 import re
@@ -42,16 +42,34 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that the caller has just written its final name."""
+    system, location = locate(spark, path)
+    if not system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made."""
+    system, location = locate(spark, folder)
+    system.delete(location, True)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = locate(spark, path)

@@ -2,72 +2,135 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staymatch.functions.sql import quoted
+from staymatch.functions.sql import ddl, quoted
 from staymatch.operators.ordering import first_rows
 from staymatch.sources import files
 
-_CHANGES_PER_SNAPSHOT = 16
+_MERGED_AT_ONCE = 8
+
+
+class _Folder(NamedTuple):
+    """The rows written by the versions from ``first`` to ``last``."""
+
+    first: int
+    last: int
+
+    @property
+    def versions(self) -> int:
+        return self.last - self.first + 1
 
 
 class KeyedTable:
     """A table with one current row for each ``key``; without a key, every row written stays.
 
     An upsert writes only the changed rows. Writing a version again replaces it, which makes a replayed
-    delivery harmless, and a version is invisible until its write has finished. From time to time a snapshot
-    of all rows is added, so that a reader never needs more than a few folders.
+    delivery harmless, and a version is invisible until its write has finished.
+
+    Whenever eight older folders cover equally many versions they are merged into one, so the number of folders,
+    and of times that a row is rewritten, grows with the logarithm of the versions. Merged folders are split into
+    ``parts`` by a hash of the ``lookup`` columns, which default to the key, and sorted by them. The folders that a
+    merge replaces are removed at the next one, which gives readers time to finish, and only if this object wrote them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
-        self._spark, self._path, self._key = spark, path, list(key)
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), lookup: Sequence[str] = (), parts: int = 32
+    ):
+        self._spark, self._path, self._parts = spark, path, parts
+        self._key, self._lookup = list(key), [quoted(name) for name in lookup or key]
+        self._written: set[_Folder] = set()
 
     def last_version(self) -> int:
         """The newest finished version, or -1."""
-        return max(self._finished("changes"), default=-1)
+        return max((folder.last for folder in self._folders()), default=-1)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame | None:
         """The current rows, or None if nothing was written.
 
-        ``before`` gives the table as it was before that version; ``keys`` restricts it to the keys found there.
+        ``before``, one of the last two versions or a later one, gives the table as it was before that. ``keys``, a
+        stored table, restricts it to the values of the lookup columns found there, and to the parts that hold them.
         """
-        folders = self._folders(before)
+        current = self._folders()
+        folders = [folder for folder in current if before is None or folder.first < before]
         if not folders:
             return None
-        rows = self._spark.read.parquet(*folders)
+        if before is not None and folders[-1].last >= before:
+            raise ValueError(f"Version {before} of {self._path} has been merged with earlier ones")
+
+        recent = [self._location(folder) for folder in folders if folder.versions == 1]
+        rows = self._spark.read.parquet(*recent or [self._location(current[-1])]).where(F.lit(bool(recent)))
+        if merged := [self._location(folder) for folder in folders if folder.versions > 1]:
+            schema, wanted = ddl({**dict(rows.dtypes), "_part": "int"}), self._may_hold(keys)
+            scans = (self._spark.read.schema(schema).parquet(path).where(wanted).drop("_part") for path in merged)
+            rows = reduce(DataFrame.unionByName, scans, rows)
         if keys is not None:
-            wanted = keys.select(*self._key).distinct()
-            rows = rows.join(wanted, self._key, "left_semi").selectExpr(*map(quoted, rows.columns))
+            same = " AND ".join(f"stored.{name} <=> wanted.{name}" for name in self._lookup)
+            wanted = keys.select(*self._lookup).distinct().alias("wanted")
+            rows = rows.alias("stored").join(wanted, F.expr(same), "left_semi")
         if self._key and len(folders) > 1:
             rows = first_rows(rows, self._key, ["_version DESC"])
         return rows.drop("_version")
 
-    def read_version(self, version: int) -> DataFrame:
-        """The rows that one upsert wrote."""
-        return self._spark.read.parquet(self._folder("changes", version)).drop("_version")
-
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``, which hold each key once. Only the newest version may be written again."""
-        if self._key and version % _CHANGES_PER_SNAPSHOT == 0 and version - 1 not in self._finished("snapshot"):
-            settled = self.read(before=version)
-            if settled is not None:
-                self._write(settled, "snapshot", version - 1)
-        self._write(rows, "changes", version)
-
-    def _folders(self, before: int | None) -> list[str]:
-        snapshot = max(self._finished("snapshot", before), default=-1)
-        changes = [self._folder("changes", number) for number in self._finished("changes", before) if number > snapshot]
-        return [self._folder("snapshot", snapshot), *changes] if snapshot >= 0 else changes
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self._path}/{kind}-{version:010d}"
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        writer = rows.selectExpr("*", f"{version}L AS _version").write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(kind, version))
-
-    def _finished(self, kind: str, before: int | None = None) -> list[int]:
-        markers = files.matches(self._spark, self._path, f"{kind}-*/_SUCCESS")
-        versions = [int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers]
-        return [version for version in versions if before is None or version < before]
+        self._write(rows.selectExpr("*", f"{version}L AS _version").write, _Folder(version, version))
+        current = self._folders()
+        oldest = current[:-2][-_MERGED_AT_ONCE:]
+        if len(oldest) == _MERGED_AT_ONCE and oldest[0].versions < _MERGED_AT_ONCE * oldest[-1].versions:
+            for replaced in self._written.difference(current):
+                files.remove(self._spark, self._location(replaced))
+            self._written.intersection_update(current)
+            self._compact(current[:-2])
+
+    def _compact(self, settled: list[_Folder]) -> None:
+        """Merge the newest eight of ``settled``, and with them each older tier that the result would complete."""
+        start = len(settled) - _MERGED_AT_ONCE
+        while start >= _MERGED_AT_ONCE - 1:
+            if settled[start - _MERGED_AT_ONCE + 1].versions > settled[-1].last - settled[start].first + 1:
+                break
+            start -= _MERGED_AT_ONCE - 1
+        reader = self._spark.read.schema(self._spark.read.parquet(self._location(settled[-1])).schema)
+        scans = (reader.parquet(self._location(folder)).drop("_part") for folder in settled[start:])
+        rows, merged = reduce(DataFrame.unionByName, scans), _Folder(settled[start].first, settled[-1].last)
+        if self._key:
+            rows = first_rows(rows, self._key, ["_version DESC"])
+        if self._lookup:
+            parted = rows.selectExpr("*", f"{self._part} AS _part").hint("rebalance", "_part")
+            self._write(parted.sortWithinPartitions("_part", *self._lookup).write.partitionBy("_part"), merged)
+        else:
+            self._write(rows.write, merged)
+
+    @property
+    def _part(self) -> str:
+        return f"int(pmod(xxhash64({', '.join(f'string({name})' for name in self._lookup)}), {self._parts}))"
+
+    def _may_hold(self, keys: DataFrame | None) -> Column:
+        """A filter that lets a scan skip the parts, and the row groups of a part, that hold none of ``keys``."""
+        if keys is None:
+            return F.lit(True)
+        leading = F.col(self._lookup[0])
+        parts, low, high = keys.select(F.expr(f"collect_set({self._part})"), F.min(leading), F.max(leading)).first()
+        return F.col("_part").isin(parts) & (leading.between(F.lit(low), F.lit(high)) | leading.isNull())
+
+    def _folders(self) -> list[_Folder]:
+        """The finished folders that no other one replaces, oldest first."""
+        markers = files.matches(self._spark, self._path, "versions-*/_SUCCESS")
+        finished = (_Folder(*map(int, re.search(r"(\d+)-(\d+)/_SUCCESS$", marker).groups())) for marker in markers)
+        current = []
+        for folder in sorted(finished, key=lambda folder: (folder.first, -folder.last)):
+            if not current or folder.first > current[-1].last:
+                current.append(folder)
+        return current
+
+    def _location(self, folder: _Folder) -> str:
+        return f"{self._path}/versions-{folder.first:010d}-{folder.last:010d}"
+
+    def _write(self, writer, folder: _Folder) -> None:
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("overwrite").parquet(self._location(folder))
+        self._written.add(folder)

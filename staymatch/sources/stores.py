@@ -1,19 +1,22 @@
 """Stored vocabularies and catalogues that take in new data without going back to the old log."""
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 
-from staymatch.cluster import concurrently, materialize_all
-from staymatch.functions.sql import aggregate, quoted
-from staymatch.operators.catalog import build_catalog, of_same_properties, shown_variants
+from staymatch.cluster import ScratchFolder, concurrently
+from staymatch.functions.sql import aggregate, literal, quoted
+from staymatch.operators.catalog import build_catalog, shown_variants
 from staymatch.operators.examples import as_tokens
-from staymatch.operators.sampling import with_shares
+from staymatch.operators.sampling import added_counts, with_shares
 from staymatch.operators.search_log import SearchLog
 from staymatch.operators.vocabulary import additions
-from staymatch.schema import PROPERTY_ID
-from staymatch.sources import files
+from staymatch.schema import PROPERTY_ID, SEARCH_LOG
 from staymatch.sources.keyed_table import KeyedTable
+from staymatch.sources.tsv import parse_lines
+
+
+def _digest(columns: str) -> str:
+    """An aggregate that identifies rows, whatever their order."""
+    return f"concat_ws('/', count(*), sum(CAST(xxhash64({columns}) AS decimal(28))))"
 
 
 class VocabularyStore:
@@ -23,9 +26,14 @@ class VocabularyStore:
         self._table = KeyedTable(spark, path)
 
     def start(self, vocabulary: DataFrame) -> None:
-        """Store the first vocabulary, unless the store has one already."""
+        """Store the first vocabulary. Giving the same one again changes nothing; another one is refused."""
+        vocabulary = vocabulary.selectExpr("feature", "token", "idx", "date(NULL) AS added_on")
         if self._table.last_version() < 0:
-            self._table.upsert(vocabulary.selectExpr("feature", "token", "idx", "date(NULL) AS added_on"), 0)
+            self._table.upsert(vocabulary, 0)
+            return
+        first = self.read().where("added_on IS NULL")
+        if first.selectExpr(_digest("*")).first() != vocabulary.selectExpr(_digest("*")).first():
+            raise ValueError("The store was started from another vocabulary")
 
     def extend(self, examples: DataFrame) -> None:
         """Add the new tokens of examples that have an ``event_date``. Adding a day again changes nothing."""
@@ -35,41 +43,77 @@ class VocabularyStore:
         return self._table.read()
 
 
+class VariantStore:
+    """The distinct variants that each property has been shown in, which its catalogue averages rest on."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = KeyedTable(spark, path, lookup=[PROPERTY_ID])
+
+    def add(self, records: DataFrame, version: int, scratch: ScratchFolder) -> DataFrame:
+        """Store the variants of ``records`` that are new. Returns all of their properties', with ``is_new``.
+
+        The store is read once, and only for those properties.
+        """
+        shown = scratch.store(shown_variants(records))
+        variants, known = shown.selectExpr("*", "true AS is_new"), self._table.read(before=version, keys=shown)
+        if known is not None:
+            both = variants.unionByName(known.selectExpr("*", "false AS is_new"))
+            variants = scratch.store(aggregate(both, shown.columns, {"is_new": "every(is_new)"}))
+        self._table.upsert(variants.where("is_new").drop("is_new"), version)
+        return variants
+
+
 class CatalogStore:
-    """The catalogue with each property's train count, and the variants that its averages rest on.
+    """The catalogue with each property's train count, kept current by merging deliveries into it.
 
-    A delivery counts from the moment its receipt is written, which is the last step of a merge. A merge that
-    stopped short of that is invisible, and the next one writes over it.
+    A delivery counts from the moment its receipts, of a name and a digest of the content, are written, which is
+    the last step of a merge. A merge that stopped short of that is invisible, and the next one writes over it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._receipts = spark, f"{path}/receipts"
-        self._variants = KeyedTable(spark, f"{path}/variants")
+        self._spark, self._receipts = spark, KeyedTable(spark, f"{path}/receipts", lookup=["name"])
+        self._variants = VariantStore(spark, f"{path}/variants")
         self._properties = KeyedTable(spark, f"{path}/properties", [PROPERTY_ID])
 
     def merge(self, delivery: SearchLog, name: str) -> None:
-        """Add the searches of a delivery and rewrite the properties they show. A ``name`` is merged only once."""
-        receipt = quote(name, safe="")
-        if files.any_match(self._spark, self._receipts, f"*/delivery-{receipt}"):
-            return
+        """Add the searches of a delivery. A ``name`` is merged only once, and refused if its searches have changed."""
+        with ScratchFolder(self._spark) as scratch:
+            receipt = scratch.store(aggregate(delivery.searches, [], {"name": literal(name), "digest": _digest("*")}))
+            known = self._receipts.read(keys=receipt)
+            if known is None or known.isEmpty():
+                self._merge(delivery, receipt, scratch)
+            elif known.intersect(receipt).isEmpty():
+                raise ValueError(f"The delivery {name!r} was merged before with other searches")
+
+    def merge_files(self, lines: DataFrame, amenities: DataFrame) -> None:
+        """Add the well-formed searches in the ``lines`` of delivered files, but for files that were merged before.
+
+        A file is known by its name and content together, so a name that is used again loses nothing.
+        """
+        with ScratchFolder(self._spark) as scratch:
+            digests = aggregate(lines, ["file_name"], {"digest": _digest("line_text")})
+            receipts = scratch.store(digests.withColumnRenamed("file_name", "name"))
+            known = self._receipts.read(keys=receipts)
+            if known is not None and not known.isEmpty():
+                receipts = scratch.store(receipts.subtract(known))
+                if receipts.isEmpty():
+                    return
+                lines = lines.join(receipts.selectExpr("name AS file_name"), "file_name", "left_semi")
+            searches = parse_lines(lines).where("NOT malformed").selectExpr(*SEARCH_LOG)
+            self._merge(SearchLog(searches, amenities), receipts, scratch)
+
+    def _merge(self, delivery: SearchLog, receipts: DataFrame, scratch: ScratchFolder) -> None:
         version = self._deliveries()
-        variants, counts = materialize_all(shown_variants(delivery.records), delivery.train_counts)
-        new_variants = variants
-        if version:
-            shown = as_tokens(variants.select(PROPERTY_ID), [PROPERTY_ID])
-            known = of_same_properties(self._variants.read(before=version), variants)
-            new_variants = variants.subtract(known)
-            variants = known.unionByName(variants).distinct()
-            counted = self._properties.read(before=version, keys=shown).select(*counts.columns)
-            counts = aggregate(counts.unionByName(counted), [PROPERTY_ID], {"train_rows": "sum(train_rows)"})
-        catalog = build_catalog(variants, delivery.amenities)
-        properties = catalog.join(counts, PROPERTY_ID, "left").fillna(0, "train_rows")
-        concurrently(
+        variants, counts = concurrently(
             self._spark,
-            lambda: self._variants.upsert(new_variants, version),
-            lambda: self._properties.upsert(properties, version),
+            lambda: self._variants.add(delivery.records, version, scratch).drop("is_new"),
+            lambda: scratch.store(delivery.train_counts),
         )
-        files.write_text(self._spark, f"{self._receipts}/{version:010d}/delivery-{receipt}", "")
+        counted = self._properties.read(before=version, keys=as_tokens(variants.select(PROPERTY_ID), [PROPERTY_ID]))
+        catalog = build_catalog(variants, delivery.amenities)
+        properties = catalog.join(added_counts(counts, counted), PROPERTY_ID, "left").fillna(0, "train_rows")
+        self._properties.upsert(properties, version)
+        self._receipts.upsert(receipts, version)
 
     def read(self) -> DataFrame:
         """The current catalogue with ``train_rows`` and ``sampling_prob``."""
@@ -86,4 +130,4 @@ class CatalogStore:
         return compared.selectExpr("* EXCEPT (_earlier)", f"{outcome} AS outcome")
 
     def _deliveries(self) -> int:
-        return len(files.matches(self._spark, self._receipts, "*/delivery-*"))
+        return self._receipts.last_version() + 1

@@ -1,23 +1,19 @@
 """Keeping the prepared tables current while searches arrive. ``log.searches`` is a stream; amenities are static."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from staymatch.cluster import ScratchFolder, materialize
-from staymatch.operators.catalog import (
-    of_same_properties,
-    shown_variants,
-    to_candidates,
-    typical_amenities,
-    typical_attributes,
-)
+from staymatch.operators.catalog import to_candidates, typical_amenities, typical_attributes
 from staymatch.operators.examples import click_tallies, one_per_search, to_examples, with_click_list
-from staymatch.operators.sampling import item_counts, with_shares
+from staymatch.operators.sampling import added_counts, with_shares
 from staymatch.operators.search_log import SearchLog
 from staymatch.schema import CANDIDATE, PROPERTY_ID, PROPERTY_TOKENS, VALIDATION_EXAMPLE
 from staymatch.sources.keyed_table import KeyedTable
+from staymatch.sources.stores import VariantStore
 from staymatch.streaming.runner import StreamJob
 
 
@@ -40,7 +36,8 @@ class ImpressionStream(_LogJob):
 class SamplingProbabilityStream(_LogJob):
     """Upserts the train counts that a delivery changes.
 
-    Every delivery changes the total and so every probability, which is why those are derived on reading.
+    A delivery's clicks are counted where they are read, so a popular property sends one row from each task. Every
+    delivery changes the total and so every probability, which is why those are derived on reading.
     """
 
     def __init__(self, log: SearchLog, folder: str):
@@ -48,11 +45,16 @@ class SamplingProbabilityStream(_LogJob):
         self._table = KeyedTable(self.spark, self.table_path, [PROPERTY_ID])
 
     def writer(self) -> DataStreamWriter:
-        return item_counts(self._log.train).writeStream.outputMode("update").foreachBatch(self._table.upsert)
+        return self._log.searches.writeStream.foreachBatch(self._add)
 
     def read(self) -> DataFrame:
         return with_shares(self._or_empty(self._table.read(), {PROPERTY_ID: "string", "train_rows": "bigint"}))
 
+    def _add(self, searches: DataFrame, delivery: int) -> None:
+        with ScratchFolder(self.spark) as scratch:
+            counts = scratch.store(replace(self._log, searches=searches).train_counts)
+            self._table.upsert(added_counts(counts, self._table.read(before=delivery, keys=counts)), delivery)
+
 
 class CatalogStream(_LogJob):
     """Upserts the properties that a delivery shows in a new variant.
@@ -63,7 +65,7 @@ class CatalogStream(_LogJob):
 
     def __init__(self, log: SearchLog, folder: str):
         super().__init__(log, folder)
-        self._variants = KeyedTable(self.spark, f"{folder}/variants")
+        self._variants = VariantStore(self.spark, f"{folder}/variants")
         self._table = KeyedTable(self.spark, self.table_path, [PROPERTY_ID])
 
     def writer(self) -> DataStreamWriter:
@@ -74,12 +76,9 @@ class CatalogStream(_LogJob):
         return self._or_empty(self._table.read(), CANDIDATE)
 
     def _merge(self, flags: DataFrame, records: DataFrame, delivery: int) -> None:
-        shown, known = shown_variants(records), self._variants.read(before=delivery)
-        self._variants.upsert(shown if known is None else shown.subtract(known), delivery)
-        variants = self._variants.read_version(delivery)
-        if known is not None:
-            variants = variants.unionByName(of_same_properties(known, variants))
-        self._table.upsert(to_candidates(typical_attributes(variants), flags), delivery)
+        with ScratchFolder(self.spark) as scratch:
+            attributes = typical_attributes(self._variants.add(records, delivery, scratch), is_new="any(is_new)")
+            self._table.upsert(to_candidates(attributes.where("is_new").drop("is_new"), flags), delivery)
 
 
 class ValidationStream(_LogJob):

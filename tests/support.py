@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from staymatch.cluster import shared_folder
+
 
 @contextmanager
 def setting(spark, name, value):
@@ -74,3 +76,15 @@ def executed_plan(rows):
     """The physical plan of a DataFrame after it has run."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scratch_tables(spark):
+    """The intermediate tables that exist now."""
+    return {marker.parent for marker in Path(shared_folder(spark).removeprefix("file:")).glob("inter*/**/_SUCCESS")}
+
+
+def shuffled_bytes(spark):
+    """All that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()

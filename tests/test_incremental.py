@@ -1,7 +1,9 @@
 """Streams and stored merges reach the batch result, whatever the deliveries and wherever they are stopped."""
 
+import os
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,10 +12,10 @@ from staymatch.operators.examples import model_inputs
 from staymatch.operators.search import ItemIndex
 from staymatch.operators.search_log import SearchLog
 from staymatch.operators.vocabulary import build_vocabulary, indexed
-from staymatch.plans import evaluation_sql, maintenance_sql, preparation_sql, retrieval_sql
+from staymatch.plans import evaluation_sql, maintenance, maintenance_sql, preparation_sql, retrieval_sql
 from staymatch.plans.inputs import read_log, read_properties, saved_model_with
 from staymatch.schema import PROPERTY_ID, TABLES
-from staymatch.sources import files
+from staymatch.sources import keyed_table
 from staymatch.sources.keyed_table import KeyedTable
 from staymatch.sources.stores import CatalogStore, VocabularyStore
 from staymatch.sources.tables import read_table
@@ -21,7 +23,7 @@ from staymatch.streaming import preparation
 from staymatch.streaming.runner import read_deliveries
 from staymatch.streaming.serving import CandidateStream, DailyAccuracyStream
 from tests.samples import WORKED_AMENITIES, WORKED_SEARCHES, log_of, record, search
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, scratch_tables, shuffled_bytes
 
 
 def on_log(job):
@@ -78,17 +80,68 @@ def test_streams_search_a_catalogue_too_large_to_broadcast(spark, odd_dir, tmp_p
     run_with_a_crash(spark, odd_dir, tmp_path, name)
 
 
-def test_a_keyed_table_over_many_versions(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), []
+@pytest.mark.parametrize("name", ["counts", "catalog", "validation", "candidates", "accuracy"])
+def test_deliveries_leave_no_scratch_tables(spark, tiny_dir, tmp_path, nothing_fits, name):
+    table, make_job, _ = JOBS[name]
+    rows, arrivals = pq.read_table(Path(tiny_dir, f"{table}.parquet")), tmp_path / "arrivals"
+    arrivals.mkdir()
+    running = make_job(read_deliveries(spark, str(arrivals), TABLES[table], 1), tiny_dir, str(tmp_path)).start()
+    before = scratch_tables(spark)
+    for number in range(2):
+        pq.write_table(rows[-20:], tmp_path / "arriving")
+        (tmp_path / "arriving").rename(arrivals / f"{number}.parquet")
+    running.processAllAvailable()
+    running.stop()
+    assert (tmp_path / "checkpoint" / "commits" / "1").exists() and scratch_tables(spark) == before
+
+
+def test_the_counting_stream_does_not_shuffle_its_clicks(spark, tmp_path, nothing_fits):
+    log = log_of(spark, [search(1, "2021-07-02", *(record(rank, rank % 7) for rank in range(50)))], WORKED_AMENITIES)
+    log.searches.selectExpr("*", "explode(sequence(1, 10000))").drop("col").write.parquet(f"{tmp_path}/arrivals")
+    stream = SearchLog(read_deliveries(spark, f"{tmp_path}/arrivals", TABLES["search_log"]), log.amenities)
+    before = shuffled_bytes(spark)
+    counts = preparation.SamplingProbabilityStream(stream, str(tmp_path)).catch_up()
+    assert shuffled_bytes(spark) - before < 3000 and counts.groupBy().sum("train_rows").first()[0] == 500_000
+
+
+@pytest.mark.parametrize("key", [["key"], []])
+def test_a_table_over_many_versions_keeps_few_folders(spark, tmp_path, key):
+    table, written = KeyedTable(spark, str(tmp_path), key, lookup=["key"]), []
+
+    def current(rows):
+        return sorted(dict(rows).items() if key else rows)
+
     assert table.read() is None
-    for version in range(18):
-        table.upsert(spark.sql(f"SELECT {version * version % 7} AS key, {version} AS value"), version)
-        expected.append((version * version % 7, version))
-    spark.sql("SELECT 0 AS key, -1 AS value, 18L AS _version").write.parquet(f"{tmp_path}/changes-0000000018")
-    (tmp_path / "changes-0000000018" / "_SUCCESS").unlink()
-    assert sorted(table.read().collect()) == sorted(dict(expected).items())
-    assert sorted(table.read(before=5).collect()) == sorted(dict(expected[:5]).items())
-    assert len(table.read().inputFiles()) == 3
+    for version in range(42):
+        table.upsert(spark.sql(f"SELECT {version * version % 23} AS key, {version} AS value"), version)
+        written.append((version * version % 23, version))
+    assert len(list(tmp_path.iterdir())) <= 16
+    unfinished = tmp_path / "versions-0000000042-0000000042"
+    spark.sql("SELECT 0 AS key, -1 AS value, 42L AS _version").write.parquet(str(unfinished))
+    (unfinished / "_SUCCESS").unlink()
+    assert sorted(table.read().collect()) == current(written)
+    assert sorted(table.read(before=40).collect()) == current(written[:40])
+    with pytest.raises(ValueError, match="has been merged"):
+        table.read(before=5)
+
+    # A lookup does not open the parts that hold none of its keys, so it does not notice their loss.
+    wanted = spark.sql("SELECT 4 AS key")
+    own_part = wanted.selectExpr("'_part=' || pmod(xxhash64(string(key)), 32)").first()[0]
+    for file in tmp_path.glob("*/_part=*/*.parquet"):
+        if file.parent.name != own_part:
+            file.write_bytes(b"lost")
+    assert sorted(table.read(keys=wanted).collect()) == [row for row in current(written) if row[0] == 4]
+
+
+def test_merges_cascade_and_spare_the_folders_of_an_earlier_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_MERGED_AT_ONCE", 2)
+    earlier, table = (KeyedTable(spark, str(tmp_path), lookup=["key"]) for _ in range(2))
+    for version in range(10):
+        rows = spark.sql(f"SELECT nullif({version % 3}, 0) AS key, {version} AS value WHERE {version} NOT IN (2, 3)")
+        (table if version else earlier).upsert(rows, version)
+    assert {"versions-0000000000-0000000000", "versions-0000000000-0000000007"} <= set(os.listdir(tmp_path))
+    assert sorted(row.value for row in table.read().collect()) == [0, 1, *range(4, 10)]
+    assert sorted(row.value for row in table.read(keys=spark.sql("SELECT int(NULL) AS key")).collect()) == [0, 6, 9]
 
 
 def test_extending_a_vocabulary_in_steps_and_twice(spark, odd_dir, tmp_path):
@@ -97,6 +150,23 @@ def test_extending_a_vocabulary_in_steps_and_twice(spark, odd_dir, tmp_path):
     for days in ("= '2021-07-24'", "= '2021-07-24'", "> '2021-07-24'"):
         store.extend(model_inputs(log.validation_clicks).where(f"event_date {days}"))
     assert_same_rows(store.read(), run_sql(maintenance_sql.VOCABULARY_EXTEND, odd_dir))
+    store.start(indexed(build_vocabulary(log.train)))
+    with pytest.raises(ValueError, match="another vocabulary"):
+        store.start(indexed(build_vocabulary(log.validation)))
+
+
+def test_different_deliveries_into_one_store_add_up_and_repeated_files_count_once(spark, tiny_dir, tmp_path):
+    lines = pq.read_table(Path(tiny_dir, "search_log_lines.parquet"))
+    first, second = lines[:10], lines[10:20]
+    third = lines[20:].set_column(0, "file_name", pa.repeat("another.tsv", len(lines) - 20)).cast(lines.schema)
+    for number, delivery in enumerate([first, second, second, pa.concat_tables([first, third])]):
+        folder = tmp_path / str(number)
+        folder.mkdir()
+        for table in ("search_log.parquet", "amenities.parquet"):
+            (folder / table).symlink_to(Path(tiny_dir, table))
+        pq.write_table(delivery, folder / "search_log_lines.parquet")
+        merged = maintenance.late_delivery_merge(spark, str(folder), f"{tmp_path}/out").drop("outcome")
+    assert_same_rows(merged, run_sql(maintenance_sql.LATE_DELIVERY_MERGE, tiny_dir).drop_columns("outcome"))
 
 
 def test_a_merge_repeated_after_a_stop_counts_the_delivery_once(spark, tmp_path, monkeypatch):
@@ -109,11 +179,13 @@ def test_a_merge_repeated_after_a_stop_counts_the_delivery_once(spark, tmp_path,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "write_text", stop)
+        patch.setattr(store._receipts, "upsert", stop)
         store.merge(late, "late/1")
     assert_same_rows(store.read(), before)
     store.merge(late, "late/1")
     store.merge(late, "late/1")
+    with pytest.raises(ValueError, match="other searches"):
+        store.merge(late, "first")
     assert sorted(store.read_with_outcome().select(PROPERTY_ID, "train_rows", "outcome").collect()) == [
         ("101", 3, "unchanged"),
         ("102", 0, "unchanged"),
