@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
+_PRODUCTS_AT_ONCE = 1 << 21
+
 
 def contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """A column as one array."""
@@ -35,6 +37,11 @@ def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return matrix[first], position
 
 
+def in_chunks(matrix: np.ndarray, partners: int) -> list[np.ndarray]:
+    """The rows of a matrix in chunks that are small enough to multiply with so many ``partners``."""
+    return np.array_split(matrix, len(matrix) * partners // _PRODUCTS_AT_ONCE + 1)
+
+
 def place_in_run(keys: np.ndarray) -> np.ndarray:
     """For sorted keys, each one's position, from 0, among the keys equal to it."""
     index = np.arange(len(keys))

@@ -1,6 +1,6 @@
 """The best items of one block of items for one block of queries."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -60,18 +60,26 @@ def best_items(block: ItemBlock, vectors: pa.Array, groups: pa.Array, k: int) ->
     return _ranked_lists(np.concatenate(counts), block.ids.take(np.concatenate(positions)), np.concatenate(scores))
 
 
-def best_of_lists(gathered: pa.ListArray, k: int) -> pa.StructArray:
-    """For each query, the ``k`` best items of its several results of ``best_items``."""
-    ids, scores = gathered.flatten().flatten()
-    row = np.repeat(np.repeat(np.arange(len(gathered)), gathered.value_lengths()), scores.value_lengths())
-    score, place = scores.flatten().to_numpy(), place_in_run(row)
-    padded = np.full((len(gathered), max(k, place.max(initial=0) + 1)), -np.inf)
-    padded[row, place] = score
-    padded.partition(-k, axis=1)
-    contenders = pa.table({"row": row, "score": score, "id": ids.flatten()}).filter(score >= padded[:, -k][row])
-    ranked = contenders.sort_by([("row", "ascending"), ("score", "descending"), ("id", "ascending")])
-    best = ranked.filter(place_in_run(ranked["row"].to_numpy()) < k)
-    return _ranked_lists(np.bincount(best["row"], minlength=len(gathered)), best["id"], best["score"])
+def running_best(found: Iterable[tuple[np.ndarray, pa.StructArray]], queries: int, k: int, id_type) -> pa.StructArray:
+    """Each query's ``k`` best items in a stream of results of ``best_items``, each with the queries that it is for."""
+    floors = np.full(queries, -np.inf)
+
+    def settled(parts: list[pa.Table]) -> pa.Table:
+        ranked = pa.concat_tables(parts).sort_by([("row", "ascending"), ("score", "descending"), ("id", "ascending")])
+        row = ranked["row"].to_numpy()
+        place = place_in_run(row)
+        floors[row[place == k - 1]] = ranked["score"].to_numpy()[place == k - 1]
+        return ranked.filter(place < k)
+
+    pending = [pa.schema({"row": pa.int64(), "score": pa.float64(), "id": id_type}).empty_table()]
+    for rows, lists in found:
+        ids, scores = lists.flatten()
+        row, score = np.repeat(rows, scores.value_lengths()), scores.flatten().to_numpy()
+        pending.append(pa.table([row, score, ids.flatten()], schema=pending[0].schema).filter(score >= floors[row]))
+        if sum(map(len, pending)) > 2 * k * queries:
+            pending = [settled(pending)]
+    best = settled(pending)
+    return _ranked_lists(np.bincount(best["row"], minlength=queries), best["id"], best["score"])
 
 
 def _ranked_lists(counts: np.ndarray, ids, scores) -> pa.StructArray:

@@ -1,9 +1,11 @@
-"""K-means over a ``vector`` column, with one distributed pass for each step of Lloyd's algorithm.
+"""K-means over a ``vector`` column, with distributed passes for seeding and for each step of Lloyd's algorithm.
 
 MLlib's k-means is not used because it fails on fewer vectors than clusters, and because its seeds depend on
 how the input is partitioned.
 """
 
+import logging
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,28 +14,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymatch.functions.sql import aggregate
-from staymatch.kernels.arrays import to_lists, to_matrix
+from staymatch.kernels.arrays import in_chunks, to_lists, to_matrix
 from staymatch.kernels.slabs import sum_by_row
 
-_SEED_CHOICES_PER_CLUSTER = 20
-_MOST_PASSES = 25
+logger = logging.getLogger(__name__)
+
+MOST_PASSES = 25
+
+_SEEDING_PASSES = 2
+_DRAWS_PER_SEED = 6
 # Clustering ends when a pass moves no more than this share of the vectors to another cluster.
 _SETTLED_SHARE = 0.03
 
 
-def fit_centres(rows: DataFrame, clusters: int, seed: int = 0) -> np.ndarray:
-    """Up to ``clusters`` centres for the finite vectors of ``rows``, which are read several times."""
+def fit_centres(rows: DataFrame, clusters: int, seed: int = 0, most_passes: int = MOST_PASSES) -> np.ndarray:
+    """Up to ``clusters`` centres for the finite vectors of ``rows``, which are read several times.
+
+    Centres with near numbers are near each other. If the clusters have not settled after ``most_passes`` of
+    Lloyd's algorithm, a warning says so.
+    """
     vectors = rows.select("vector")
-    shuffled = vectors.distinct().orderBy(F.expr(f"xxhash64({seed}L, vector)"))
-    choices = shuffled.limit(_SEED_CHOICES_PER_CLUSTER * clusters).toArrow()["vector"]
-    centres, earlier = _seeds(to_matrix(choices, np.float64), clusters, seed), None
-    for _ in range(_MOST_PASSES if len(centres) > 1 else 0):
+    centres, earlier = _seeds(vectors, clusters, seed), None
+    if len(centres) <= 1:
+        return centres
+    for _ in range(most_passes):
         totals = _lloyd_pass(vectors, centres, earlier)
         sums, members, moved = totals[:, :-2], totals[:, -2:-1], totals[:, -1]
         earlier, centres = centres, np.where(members > 0, sums / np.maximum(members, 1), centres)
         if moved.sum() <= _SETTLED_SHARE * members.sum():
             break
-    return centres
+    else:
+        logger.warning("The clusters had not settled after %d passes", most_passes)
+    return _neighbours_together(centres)
 
 
 def with_nearest_centre(rows: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
@@ -46,23 +58,60 @@ def with_nearest_centre(rows: DataFrame, centres: np.ndarray, name: str) -> Data
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (vectors @ centres.T - (centres * centres).sum(axis=1) / 2).argmax(axis=1)
-
-
-def _seeds(choices: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few draws, take the one that covers the rest best."""
-    if len(choices) <= clusters:
-        return choices
-    draws, squares = np.random.default_rng(seed), (choices * choices).sum(axis=1)
-    chosen, distance = [0], ((choices - choices[0]) ** 2).sum(axis=1)
-    while len(chosen) < clusters and distance.any():
-        drawn = draws.choice(len(choices), size=6, p=distance / distance.sum())
-        with_drawn = np.clip(squares[drawn, None] + squares - 2 * choices[drawn] @ choices.T, 0, distance)
-        best = with_drawn.sum(axis=1).argmin()
-        chosen.append(drawn[best])
-        distance = with_drawn[best]
-        distance[drawn[best]] = 0
-    return choices[chosen]
+    halves = (centres * centres).sum(axis=1) / 2
+    return np.concatenate([(some @ centres.T - halves).argmax(axis=1) for some in in_chunks(vectors, len(centres))])
+
+
+def _neighbours_together(centres: np.ndarray) -> np.ndarray:
+    """Order the centres by halving them, again and again, across their principal axis."""
+    if len(centres) <= 2:
+        return centres
+    axis = np.linalg.svd(centres - centres.mean(axis=0), full_matrices=False).Vh[0]
+    along = centres @ axis * np.sign(axis[np.abs(axis).argmax()])
+    return np.concatenate([*map(_neighbours_together, np.array_split(centres[np.argsort(along, kind="stable")], 2))])
+
+
+def _seeds(vectors: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    """Greedy k-means++ in a few passes over all vectors (Bahmani et al., "Scalable K-Means++", 2012)."""
+    seeds = []
+    for passes_left in range(_SEEDING_PASSES, 0, -1):
+        wanted = math.ceil((clusters - len(seeds)) / passes_left)
+        drawn = _draw(vectors, np.array(seeds), _DRAWS_PER_SEED * wanted, f"{seed}L, {passes_left}")
+        if not drawn.num_rows:
+            break
+        points, chances = to_matrix(drawn["vector"], np.float64), drawn["chance"].to_numpy()
+        squares, distances = (points * points).sum(axis=1), chances if seeds else np.inf
+        # A drawn vector stands for as many as it was unlikely to be drawn.
+        weights = -1 / np.expm1(-chances * drawn["time"][-1].as_py())
+        for rivals in np.array_split(np.arange(len(points)), min(wanted, len(points))):
+            with_rival = np.clip(squares[rivals, None] + squares - 2 * points[rivals] @ points.T, 0, distances)
+            best = (with_rival @ weights).argmin()
+            seeds.append(points[rivals[best]])
+            distances = with_rival[best]
+    return np.array(seeds)
+
+
+def _draw(vectors: DataFrame, seeds: np.ndarray, count: int, salt: str) -> pa.Table:
+    """``count`` distinct vectors, each with a ``chance`` of its squared distance from the nearest of the ``seeds``.
+
+    A vector's hash sets an exponential clock that runs at that rate, and the first to ring are drawn, however
+    the vectors are partitioned.
+    """
+
+    def first_to_ring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, chances = to_matrix(batch["vector"], np.float64), np.ones(len(batch))
+            if len(seeds):
+                chances = ((points - seeds[_nearest(points, seeds)]) ** 2).sum(axis=1)
+            running = np.flatnonzero(chances)
+            times, places = np.unique(-np.log(batch["uniform"].to_numpy()[running]) / chances[running], True)
+            first = running[places[:count]]
+            yield pa.record_batch({"time": times[:count], "chance": chances[first], "vector": to_lists(points[first])})
+
+    uniform = f"(shiftrightunsigned(xxhash64({salt}, vector), 11) + 1) / pow(2, 53) AS uniform"
+    schema = "time double, chance double, vector array<double>"
+    rung = vectors.selectExpr("*", uniform).mapInArrow(first_to_ring, schema)
+    return rung.distinct().orderBy("time").limit(count).toArrow()
 
 
 def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray | None) -> np.ndarray:

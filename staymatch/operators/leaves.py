@@ -1,7 +1,7 @@
 """Approximate retrieval with an inverted file: items are clustered into leaves, and a query searches a few."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from staymatch.functions.sql import aggregate, quoted, summarize
 from staymatch.functions.vectors import packed, squared_distance
-from staymatch.kernels.arrays import to_lists, to_matrix
-from staymatch.operators.clustering import fit_centres, with_nearest_centre
+from staymatch.kernels.arrays import in_chunks, to_lists, to_matrix
+from staymatch.operators.clustering import MOST_PASSES, fit_centres, with_nearest_centre
 from staymatch.operators.search import ItemIndex
 from staymatch.schema import VECTOR_WIDTH
 from staymatch.sources.tables import store_table
@@ -20,6 +20,22 @@ LEAVES = 100
 LEAVES_SEARCHED = 30
 
 
+@dataclass(frozen=True)
+class LeafSearch:
+    """Approximate search in which a query scores its most promising ``searched`` of so many ``leaves``.
+
+    A few times the square root of the catalogue's size is a good number of leaves for a large one.
+    """
+
+    leaves: int = LEAVES
+    searched: int = LEAVES_SEARCHED
+
+    @classmethod
+    def asked_for(cls, approximate: bool, leaves: int | None, searched: int | None) -> "LeafSearch | None":
+        """What a job's options ask for: None, for exact search, unless any of them is given."""
+        return cls(leaves or LEAVES, searched or LEAVES_SEARCHED) if approximate or leaves or searched else None
+
+
 @dataclass(frozen=True)
 class LeafIndex:
     """``members`` holds each item's id, ``vector`` and ``leaf``; ``centres`` one row for each leaf with members."""
@@ -27,14 +43,22 @@ class LeafIndex:
     members: DataFrame
     centres: DataFrame
     item_id: str
+    _opened: dict[int, ItemIndex] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def build(
-        cls, items: DataFrame, item_id: str, path: str, width: int = VECTOR_WIDTH, leaves: int = LEAVES, seed: int = 0
+        cls,
+        items: DataFrame,
+        item_id: str,
+        path: str,
+        width: int = VECTOR_WIDTH,
+        leaves: int = LEAVES,
+        seed: int = 0,
+        most_passes: int = MOST_PASSES,
     ) -> "LeafIndex":
-        """Cluster the finite vectors of ``items`` by k-means and store the index in place of an earlier one."""
+        """Cluster the finite vectors of ``items`` by ``fit_centres`` and store the index in place of an earlier one."""
         items = items.select(item_id, "vector")
-        assigned = with_nearest_centre(items, fit_centres(items, leaves, seed), "leaf")
+        assigned = with_nearest_centre(items, fit_centres(items, leaves, seed, most_passes), "leaf")
         members = store_table(assigned.orderBy("leaf", item_id), f"{path}/members")
         summary = {"leaf_size": "count(*)", "centre": packed(f"avg(vector[{axis}])" for axis in range(width))}
         return cls(members, store_table(aggregate(members, ["leaf"], summary), f"{path}/centres"), item_id)
@@ -59,7 +83,9 @@ class LeafIndex:
         numbers, centres = table["leaf"].to_numpy(), to_matrix(table["centre"])
 
         def promising_leaves(vectors: pa.Array) -> pa.Array:
-            return to_lists(numbers[np.argsort(to_matrix(vectors) @ -centres.T, axis=1, kind="stable")[:, :first]])
+            chunks = in_chunks(to_matrix(vectors), len(centres))
+            best = (numbers[np.argsort(some @ -centres.T, axis=1, kind="stable")[:, :first]] for some in chunks)
+            return to_lists(np.concatenate(list(best)))
 
         return queries.withColumn("leaves", F.arrow_udf(promising_leaves, "array<int>")(F.expr(quoted(vector))))
 
@@ -67,8 +93,15 @@ class LeafIndex:
         self, queries: DataFrame, k: int = 100, leaves_searched: int = LEAVES_SEARCHED, vector: str = "vector"
     ) -> DataFrame:
         """Add ``ids`` and ``scores``: the best items in each query's most promising leaves, scored exactly."""
-        by_leaf = ItemIndex(self.members, self.item_id, k, group="leaf")
-        return by_leaf.search(self.with_leaf_order(queries, vector, leaves_searched), vector, "leaves").drop("leaves")
+        if k not in self._opened:
+            self._opened[k] = ItemIndex(self.members, self.item_id, k, group="leaf")
+        routed = self.with_leaf_order(queries, vector, leaves_searched)
+        return self._opened[k].search(routed, vector, "leaves").drop("leaves")
+
+    def release(self) -> None:
+        """Free what searches have set up. Their results must have been computed before; the stored index stays."""
+        while self._opened:
+            self._opened.popitem()[1].release()
 
     def recall_by_depth(self, queries: DataFrame, depths: Sequence[int], k: int = 100) -> DataFrame:
         """For each number of leaves searched, the share of the exact result found and of the items scanned.

@@ -4,35 +4,40 @@ No query-item pair ever becomes a row: tasks multiply blocks and emit only each
 """
 
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from staymatch.cluster import broadcast_limit, cores, materialize, task_count
+from staymatch.cluster import ScratchFolder, broadcast_limit, cores
 from staymatch.functions.sql import aggregate, ddl, named, quoted
-from staymatch.kernels.top_k import ItemBlock, best_items, best_of_lists
+from staymatch.kernels.top_k import ItemBlock, best_items, running_best
 
 # A block holds each number in both single and double precision.
 _NUMBER_BYTES = 12
 _ROW_OVERHEAD_BYTES = 32
-# Bins are aimed below the size of a shard, so that few of them need a second one by chance.
-_BIN_FILL = 0.75
-_LISTS_MERGED_AT_ONCE = 64
-# Cells are hashed to tasks; several waves of tasks even out the chance differences.
-_WAVES = 8
+# Tasks are aimed below the size of a shard, so that few of them write a second one by chance.
+_SHARD_FILL = 0.8
 
 
 class ItemIndex:
     """Item vectors made ready for any number of top-k searches.
 
-    Items that fit the session's broadcast limit are sent to every task, and a search is a projection without
-    a shuffle. More items are stored, with their groups hashed into bins of about that size. A bin's items are
-    cut into shards and its queries into blocks, each block meets each shard, and the partial lists are merged.
-    The bin of a hot group simply has more shards and blocks.
+    Items that fit the session's broadcast limit are sent to every task. More items are stored once, in shards
+    of that size in the shared folder, and each task reads them one after the other past a block of its queries,
+    keeping a running top k. Neither side is ever copied in a shuffle.
 
-    Ids must not be null or repeat within a group, and all vectors must be finite and of one width.
+    Grouped items are stored in the order of their groups and queries are sorted likewise, so a task reads only
+    the shards that its queries ask for. A hot group simply spans several shards, and its queries several tasks.
+
+    Ids must not be null, groups are integers, and all vectors must be finite and of one width.
     """
 
     def __init__(
@@ -45,111 +50,66 @@ class ItemIndex:
         shape: tuple[int, int] | None = None,
     ):
         """``items`` is read twice, unless ``shape`` gives its number of rows and the width of its vectors."""
-        self._spark, self._k = items.sparkSession, k
-        self._lists = {"ids": f"array<{dict(items.dtypes)[item_id]}>", "scores": "array<double>"}
+        self._spark, self._k, self._grouped = items.sparkSession, k, group is not None
+        self._id_type = items.schema[item_id].dataType
         columns = {"id": quoted(item_id), "vector": quoted(vector), "group": quoted(group) if group else "0"}
         items = items.selectExpr(*named(columns)).where("group IS NOT NULL")
         count, width = shape or items.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").collect()[0]
-        self._shard_rows = max(1, broadcast_limit(self._spark) // (_NUMBER_BYTES * width + _ROW_OVERHEAD_BYTES))
-        self._broadcast = self._stored = None
-        if count > self._shard_rows:
-            self._bins = math.ceil(count / (_BIN_FILL * self._shard_rows))
-            self._stored = materialize(items.selectExpr("*", f"{self._bin_of('group')} AS bin"))
+        shard_rows = max(1, broadcast_limit(self._spark) // (_NUMBER_BYTES * width + _ROW_OVERHEAD_BYTES))
+        self._broadcast, self._folder, self._shards = None, None, []
+        if count > shard_rows:
+            self._store(items, math.ceil(count / (_SHARD_FILL * shard_rows)), shard_rows)
         elif count:
             self._broadcast = self._spark.sparkContext.broadcast(tuple(ItemBlock.of(items.toArrow(), k)))
 
     def search(self, queries: DataFrame, vector: str = "vector", groups: str = "array(0)") -> DataFrame:
         """Add ``ids`` and ``scores``: each query's best items, highest score first, ties by ascending id.
 
-        For grouped items, the SQL expression ``groups`` lists the groups that a query searches.
+        For grouped items, the SQL expression ``groups`` lists the groups that a query searches, the main one first.
         """
-        if self._broadcast is not None:
-            return self._search_broadcast(queries, vector, groups)
-        lists = {name: f"CAST(array() AS {kind})" for name, kind in self._lists.items()}
-        if self._stored is None:
-            return queries.selectExpr("*", *named(lists))
-        numbered = materialize(queries.selectExpr("*", "monotonically_increasing_id() AS _query"))
-        found = numbered.join(self._search_shards(numbered, vector, groups), "_query", "left")
-        lists = {name: f"coalesce({name}, {empty})" for name, empty in lists.items()}
-        return found.selectExpr(*map(quoted, queries.columns), *named(lists))
-
-    def release(self) -> None:
-        """Free the executors' copies of the items. Earlier results stay valid."""
-        if self._broadcast is not None:
-            self._broadcast.unpersist()
-
-    def _search_broadcast(self, queries: DataFrame, vector: str, groups: str) -> DataFrame:
-        block, k = self._broadcast, self._k
+        block, shards, k, id_type = self._broadcast, self._shards, self._k, to_arrow_type(self._id_type)
 
         def top_k(vectors: pa.Array, searched: pa.Array) -> pa.Array:
-            return best_items(ItemBlock(*block.value), vectors, searched, k)
-
-        best = F.arrow_udf(top_k, ddl(self._lists))(F.expr(quoted(vector)), F.expr(groups))
+            if block is not None:
+                return best_items(ItemBlock(*block.value), vectors, searched, k)
+            return running_best(_search_shards(shards, vectors, searched, k), len(vectors), k, id_type)
+
+        if shards and self._grouped:
+            tasks = max(cores(self._spark), int(self._spark.conf.get("spark.sql.shuffle.partitions")))
+            order = F.expr(f"get({groups}, 0)"), F.xxhash64(quoted(vector))
+            queries = queries.repartitionByRange(tasks, *order).sortWithinPartitions(order[0])
+        lists = {"ids": f"array<{self._id_type.simpleString()}>", "scores": "array<double>"}
+        best = F.arrow_udf(top_k, ddl(lists))(F.expr(quoted(vector)), F.expr(groups))
         return queries.withColumn("_best", best).selectExpr("* EXCEPT (_best)", "_best.*")
 
-    def _bin_of(self, group: str) -> str:
-        return f"pmod(xxhash64(string({group})), {self._bins})"
-
-    def _search_shards(self, numbered: DataFrame, vector: str, groups: str) -> DataFrame:
-        k, cell = self._k, ["bin", "shard", "block"]
-        bins = f"array_distinct(transform(searched, one -> {self._bin_of('one')}))"
-        asking = (
-            numbered.selectExpr("_query", f"{quoted(vector)} AS vector", f"array_compact({groups}) AS searched")
-            .selectExpr("*", f"{bins} AS bins")
-            .selectExpr("*", "explode(bins) AS bin")
-        )
-        grid, tasks, most_lists = self._grid(asking)
-        query_cells = asking.join(grid, "bin").selectExpr(
-            "_query",
-            "vector",
-            "searched",
-            "bin",
-            "explode(sequence(0L, shards - 1)) AS shard",
-            "pmod(xxhash64(_query), blocks) AS block",
-        )
-        item_cells = self._stored.join(grid, "bin").selectExpr(
-            "id",
-            "vector",
-            "group",
-            "bin",
-            "pmod(xxhash64(id), shards) AS shard",
-            "explode(sequence(0L, blocks - 1)) AS block",
-        )
-
-        def top_k(block: pa.Table, shard: pa.Table) -> pa.Table:
-            if not (block.num_rows and shard.num_rows):
-                return pa.table({})
-            best = best_items(ItemBlock.of(shard, k), block["vector"], block["searched"], k)
-            return pa.table({"_query": block["_query"], "best": best})
-
-        blocks = query_cells.repartition(tasks, *cell).groupBy(*cell)
-        shards = item_cells.repartition(tasks, *cell).groupBy(*cell)
-        partial = blocks.cogroup(shards).applyInArrow(top_k, f"_query bigint, best struct<{ddl(self._lists)}>")
-        return self._merged(partial, most_lists).select("_query", "best.*")
-
-    def _grid(self, asking: DataFrame) -> tuple[DataFrame, int, int]:
-        """Each bin's number of ``shards`` and ``blocks``; the tasks to use; the most lists that a query gets."""
-        shards = aggregate(self._stored, ["bin"], {"shards": f"ceil(count(*) / {self._shard_rows})"})
-        blocks = {"blocks": f"ceil(count(*) / {max(1, self._shard_rows // 4)})", "most_bins": "max(size(bins))"}
-        grid = materialize(shards.join(aggregate(asking, ["bin"], blocks), "bin"))
-        cells, most_lists = grid.selectExpr("sum(shards * blocks)", "max(shards * most_bins)").fillna(0).collect()[0]
-        slots = max(cores(self._spark), int(self._spark.conf.get("spark.sql.shuffle.partitions")))
-        return grid, task_count(self._spark, min(2 * cells, _WAVES * slots)), most_lists
-
-    def _merged(self, partial: DataFrame, lists: int) -> DataFrame:
-        """Reduce up to ``lists`` partial lists per query to one, in as many levels as keep every group small."""
-        k = self._k
-
-        def merge_lists(gathered: pa.Array) -> pa.Array:
-            return best_of_lists(gathered, k)
-
-        merge = F.arrow_udf(merge_lists, ddl(self._lists))
-        while lists > 1:
-            lists = math.ceil(lists / _LISTS_MERGED_AT_ONCE)
-            branch = [F.expr(f"pmod(xxhash64(get(best.ids, 0)), {lists})")] if lists > 1 else []
-            gathered = partial.groupBy("_query", *branch).agg(F.expr("collect_list(best) AS gathered"))
-            partial = gathered.select("_query", merge("gathered").alias("best"))
-        return partial
+    def release(self) -> None:
+        """Free the executors' copies of the items, or their shards. Results must have been computed before."""
+        if self._broadcast is not None:
+            self._broadcast.destroy()
+        if self._folder is not None:
+            self._folder.release()
+
+    def _store(self, items: DataFrame, tasks: int, shard_rows: int) -> None:
+        """Write the shards, and note each one's file and its first and last group."""
+        self._folder = ScratchFolder(self._spark)
+        dealt = items.repartitionByRange(tasks, "group", "id") if self._grouped else items.repartition(tasks)
+        dealt.sortWithinPartitions("group").write.option("maxRecordsPerFile", shard_rows).parquet(self._folder.path)
+        stored = self._spark.read.parquet(self._folder.path).selectExpr("_metadata.file_path", "group")
+        ranges = aggregate(stored, ["file_path"], {"first": "min(group)", "last": "max(group)"})
+        self._shards = [tuple(shard) for shard in ranges.collect()]
+
+
+def _search_shards(shards: Sequence[tuple], vectors: pa.Array, searched: pa.Array, k: int) -> Iterator[tuple]:
+    """For each shard that a query asks for: the positions of those queries, and their best items there."""
+    asked = pa.table({"row": pc.list_parent_indices(searched), "group": searched.flatten()}).drop_null()
+    askers, groups = (column.to_numpy() for column in asked.sort_by("group").columns)
+    for uri, first, last in shards:
+        rows = np.unique(askers[np.searchsorted(groups, first) : np.searchsorted(groups, last, "right")])
+        if len(rows):
+            system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+            with system.open_input_file(path) as file:
+                block = ItemBlock.of(pq.ParquetFile(file).read(use_threads=False), k)
+            yield rows, best_items(block, vectors.take(rows), searched.take(rows), k)
 
 
 def ranked_rows(found: DataFrame, keep: Sequence[str], item_id: str) -> DataFrame:

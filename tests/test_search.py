@@ -4,14 +4,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from staymatch.cluster import BROADCAST_BYTES
+from staymatch.cluster import BROADCAST_BYTES, materialize
 from staymatch.kernels import top_k
 from staymatch.kernels.arrays import to_lists
+from staymatch.operators.clustering import fit_centres
 from staymatch.operators.leaves import LeafIndex
 from staymatch.operators.search import ItemIndex, nearest_others, ranked_rows
 from staymatch.plans import evaluation, evaluation_sql, retrieval, retrieval_sql
 from staymatch.plans.inputs import read_properties, read_queries
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, shuffled_bytes
 
 
 def brute_force(query, searched, items, groups, k):
@@ -73,6 +74,26 @@ def test_broadcast_and_sharded_search_equal_brute_force(spark, configure, limit)
         assert row.scores == [queries[row.q] @ items[i] for i in row.ids]
 
 
+@pytest.mark.parametrize("approximate", [False, True])
+def test_doubling_both_sides_of_a_sharded_search_about_doubles_the_shuffle(spark, configure, tmp_path, approximate):
+    configure(BROADCAST_BYTES, 50_000)
+    shuffled = []
+    for count in (3000, 6000):
+        table = pa.table({"id": range(count), "vector": to_lists(np.random.default_rng(0).normal(size=(count, 16)))})
+        vectors = materialize(spark.createDataFrame(table))
+        before = shuffled_bytes(spark)
+        index = LeafIndex.build(vectors, "id", str(tmp_path), 16) if approximate else ItemIndex(vectors, "id")
+        assert index.search(vectors).where("size(ids) = 100").count() == count
+        shuffled.append(shuffled_bytes(spark) - before)
+    assert shuffled[0] < shuffled[1] < 2.2 * shuffled[0]
+
+
+def test_seeding_finds_a_lone_distant_vector_and_a_pass_limit_is_reported(spark, caplog):
+    vectors = spark.range(50_000).selectExpr("array(IF(id = 777, 1e6, id / 50000), 0D) AS vector")
+    assert fit_centres(vectors, 4, most_passes=1)[:, 0].max() == 1e6
+    assert "not settled after 1 passes" in caplog.text
+
+
 def test_empty_sides(spark, tmp_path):
     some = spark.createDataFrame([(1, [1.0, 0.0])], "id long, vector array<float>")
     assert ItemIndex(some.limit(0), "id").search(some).select("ids", "scores").collect() == [([], [])]
