@@ -76,8 +76,9 @@ def catalog_train_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sampling_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling probabilities as estimated from a mergeable sketch whose size does not grow with the catalogue."""
-    counts, sketching = materialize(read_log(spark, data_dir).train_counts), CountMin()
-    return sketching.estimate(sketching.summarize(counts), counts)
+    items, sketching = read_log(spark, data_dir).train.select(PROPERTY_ID), CountMin()
+    sketch = materialize(sketching.summarize(items.selectExpr("*", "1L AS train_rows")))
+    return sketching.estimate(sketch, items.distinct())
 
 
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
