@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from staymatch.plans import diagnostics, embedding, evaluation, maintenance, preparation, retrieval, training
+from staymatch.sources.datasets import DatasetPaths
 
 
 def folder_jobs() -> dict[str, Callable]:
@@ -43,8 +44,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(function=function)
         for path in paths:
             added.add_argument(path)
-        if "file_format" in inspect.signature(function).parameters:
+        takes = inspect.signature(function).parameters
+        if "file_format" in takes:
             added.add_argument("--file-format", choices=["tfrecord", "parquet"], help="of candidates, train and val")
+        if "datasets" in takes:
+            for name in DatasetPaths._fields:
+                added.add_argument(f"--{name}", metavar="PATH", help=f"if not DATASETS/{name}")
+            added.add_argument("--skip-damaged", action="store_true", help="leave out and count damaged shards")
+            added.add_argument("--search-ids", action=argparse.BooleanOptionalAction, help="whether records have them")
         return added
 
     command(preparation.ingest, "delivery_path", "out_dir")
@@ -52,16 +59,23 @@ def _parser() -> argparse.ArgumentParser:
     prepare = command(preparation.prepare, "searches_path", "amenities_path", "out_dir")
     prepare.add_argument("--cutoff", type=date.fromisoformat, help="the first day of the validation period")
 
-    train = command(training.train, "datasets_dir", "out_dir")
-    for name in ("--epochs", "--batch-size", "--seed", "--replicas", "--local-steps"):
-        train.add_argument(name, type=int)
-    train.add_argument("--learning-rate", type=float)
-    for name in ("--prob-correction", "--normalize-numerics", "--output-l2", "--approximate", "--resumable"):
-        train.add_argument(name, action=argparse.BooleanOptionalAction)
-
-    retrieve = command(retrieval.retrieve, "model_dir", "datasets_dir", "out_dir")
+    train = command(training.train, "datasets", "out_dir")
+    on_shards = command(training.train_on_shards, "train_path", "val_path", "candidates_path", "out_dir")
+    for trainer in (train, on_shards):
+        for name in ("--epochs", "--batch-size", "--batches-per-step", "--seed"):
+            trainer.add_argument(name, type=int)
+        trainer.add_argument("--learning-rate", type=float)
+        for name in ("--prob-correction", "--normalize-numerics", "--output-l2", "--resumable"):
+            trainer.add_argument(name, action=argparse.BooleanOptionalAction)
+        trainer.add_argument("--recall-ks", type=int, nargs="+", metavar="K")
+        trainer.add_argument("--truth", metavar="COLUMN", help="with the item that a validation search should find")
+
+    retrieve = command(retrieval.retrieve, "model", "datasets", "out_dir")
     retrieve.add_argument("-k", type=int, help="the length of each list")
-    retrieve.add_argument("--approximate", action="store_true", help="search 30 of 100 leaves, not every property")
+    for searcher in (train, on_shards, retrieve):
+        searcher.add_argument("--approximate", action="store_true", help="search some leaves, not every property")
+        searcher.add_argument("--leaves", type=int, help="of the approximate search (default: 100)")
+        searcher.add_argument("--leaves-searched", type=int, help="by each query (default: 30)")
 
     listing = "\n".join(f"{name}\n    {_summary(function)}" for name, function in folder_jobs().items())
     job = command(run, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -74,6 +88,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
+    if "datasets" in options:
+        elsewhere = {name: options.pop(name) for name in DatasetPaths._fields if name in options}
+        options["datasets"] = DatasetPaths.of(options["datasets"])._replace(**elsewhere)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("staymatch").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("staymatch").config("spark.ui.enabled", "false").getOrCreate()

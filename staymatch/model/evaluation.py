@@ -1,23 +1,29 @@
 """Recommending with a model, and measuring it on held-out searches."""
 
+import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from staymatch.cluster import concurrently, materialize, scratch_path
-from staymatch.functions.sql import aggregate, quoted
+from staymatch.cluster import ScratchFolder, concurrently
+from staymatch.functions.sql import aggregate, ddl, quoted
 from staymatch.kernels.softmax import Objective
 from staymatch.model.architecture import Architecture
 from staymatch.model.weights import Model
-from staymatch.operators.batching import batch_count, in_batches
+from staymatch.operators.batching import in_batches, map_batches
 from staymatch.operators.examples import complete
-from staymatch.operators.leaves import LeafIndex
-from staymatch.operators.losses import batch_losses
-from staymatch.operators.metrics import ACCURACY_KS, RECALL_KS, batch_measures
+from staymatch.operators.leaves import LeafIndex, LeafSearch
+from staymatch.operators.losses import batch_losses, summed_loss
+from staymatch.operators.metrics import ACCURACY_KS, RECALL_KS, batch_hits
 from staymatch.operators.search import ItemIndex
 from staymatch.schema import BATCH_SIZE
 from staymatch.sources.tables import COSTLY_TASK_BYTES, spread
 
+# No weight is regularised.
+_LOSSES = {"loss": "sum(loss) / sum(examples)", "regularization_loss": "0D", "total_loss": "sum(loss) / sum(examples)"}
+
 
 def index_catalog(model: Model, candidates: DataFrame, k: int = 100, count: int | None = None) -> ItemIndex:
     """Embed a stored catalogue of ``count`` rows with the item tower, and make it ready for exact search."""
@@ -25,21 +31,38 @@ def index_catalog(model: Model, candidates: DataFrame, k: int = 100, count: int
     return ItemIndex(model.embed_items(candidates), model.architecture.item_id, k, shape=shape)
 
 
-def cluster_catalog(model: Model, candidates: DataFrame) -> LeafIndex:
-    """Embed a catalogue with the item tower, and make it ready for approximate search."""
+def _search(
+    model: Model,
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    leaf_search: LeafSearch | None,
+    cleanup: ExitStack,
+    count: int | None = None,
+) -> DataFrame:
+    """Index the catalogue and search it for each ``query_vector``. Closing ``cleanup`` frees the index."""
+    if leaf_search is None:
+        index = index_catalog(model, candidates, k, count)
+        cleanup.callback(index.release)
+        return index.search(queries, "query_vector")
     item_id, width = model.architecture.item_id, model.architecture.item.widths[-1]
-    items = materialize(model.embed_items(candidates).select(item_id, "vector"))
-    return LeafIndex.build(items, item_id, scratch_path(candidates.sparkSession, "index"), width)
+    scratch = cleanup.enter_context(ScratchFolder(candidates.sparkSession))
+    items = scratch.store(model.embed_items(candidates).select(item_id, "vector"))
+    leaves = LeafIndex.build(items, item_id, f"{scratch.path}/index", width, leaf_search.leaves)
+    cleanup.callback(leaves.release)
+    return leaves.search(queries, k, leaf_search.searched, "query_vector")
 
 
 def recommend(
-    model: Model, searches: DataFrame, candidates: DataFrame, k: int = 100, approximate: bool = False
+    model: Model, searches: DataFrame, candidates: DataFrame, k: int = 100, leaf_search: LeafSearch | None = None
 ) -> DataFrame:
-    """Add ``ids`` and ``scores``, the ``k`` best of a stored catalogue, to each search without a null numeric."""
-    queries = model.embed_queries(complete(spread(searches, COSTLY_TASK_BYTES), model.architecture.query.numerics))
-    if approximate:
-        return cluster_catalog(model, candidates).search(queries, k).drop("vector")
-    return index_catalog(model, candidates, k).search(queries).drop("vector")
+    """Add ``ids`` and ``scores``, the ``k`` best of a stored catalogue, to each search whose numerics are finite.
+
+    The search is exact unless ``leaf_search`` is given.
+    """
+    usable = complete(spread(searches, COSTLY_TASK_BYTES), model.architecture.query.numerics)
+    queries = model.embed_queries(usable, "query_vector")
+    return _search(model, queries, candidates, k, leaf_search, ExitStack()).drop("query_vector")
 
 
 class Holdout:
@@ -53,47 +76,58 @@ class Holdout:
         batch_size: int = BATCH_SIZE,
         recall_ks: Sequence[int] = RECALL_KS,
         remove_accidental_hits: bool = True,
-        approximate: bool = False,
-        key: str = "search_id",
+        leaf_search: LeafSearch | None = None,
+        order: Sequence[str] = ("search_id",),
+        truth: str | None = None,
     ):
-        """Both tables should be stored. Batches follow ``key``; ``approximate`` searches leaves, not every item."""
-        usable = complete(examples, architecture.numerics).selectExpr(quoted(key), *map(quoted, architecture.columns))
-        self._examples, self._candidate_count = concurrently(
-            examples.sparkSession, lambda: in_batches(usable, [key], batch_size), candidates.count
+        """Both tables should be stored. Batches follow the columns ``order``.
+
+        ``truth`` is the column with the item that a query should retrieve; by default the example's own. The search
+        is exact unless ``leaf_search`` is given.
+        """
+        columns = map(quoted, dict.fromkeys([*order, *architecture.columns]))
+        true_item = f"string({quoted(truth or architecture.item_id)}) AS _truth"
+        usable = complete(examples, architecture.numerics).selectExpr(*columns, true_item)
+        batched, self.candidate_count = concurrently(
+            examples.sparkSession, lambda: in_batches(usable, order, batch_size), candidates.count
         )
-        self._batches = batch_count(self._examples)
-        self._candidates, self._recall_ks, self._approximate = candidates, recall_ks, approximate
+        self._examples, self.query_count = spread(batched), batched.count()
+        self._batches = math.ceil(self.query_count / batch_size)
+        self._candidates, self._recall_ks, self._leaf_search = candidates, recall_ks, leaf_search
         self._objective = Objective(remove_accidental_hits, prob_correction=False)
 
     def measure(self, model: Model) -> dict:
-        """The number of ``queries``, pooled batch recalls, per-query top-k accuracies and the mean loss."""
-        retrieval, loss = concurrently(
-            self._examples.sparkSession, lambda: self.retrieval(model), lambda: self.loss(model)
-        )
-        return retrieval | loss
+        """Both ``retrieval`` and ``loss``, from one pass over the queries."""
+        return self._search_and_score(model, model.embed_pairs(self._examples), self._objective)
 
     def retrieval(self, model: Model) -> dict:
-        """Embed and index the catalogue with ``model``, search it for every query, and score the lists."""
-        item_id, k = model.architecture.item_id, max(*self._recall_ks, *ACCURACY_KS)
-        queries = model.embed_queries(spread(self._examples)).select("batch_id", item_id, "vector")
-        if self._approximate:
-            return self._score_lists(cluster_catalog(model, self._candidates).search(queries, k), item_id)
-        index = index_catalog(model, self._candidates, k, self._candidate_count)
-        measures = self._score_lists(index.search(queries), item_id)
-        index.release()
-        return measures
+        """Embed and index the catalogue, and search it: the number of ``queries``, pooled recalls and accuracies."""
+        return self._search_and_score(model, model.embed_queries(self._examples, "query_vector"), None)
 
     def loss(self, model: Model) -> dict:
-        """The mean in-batch loss without the sampling correction. No weight is regularised."""
+        """The mean in-batch loss without the sampling correction."""
         pairs = model.embed_pairs(self._examples)
         losses = batch_losses(pairs, model.architecture.item_id, {"loss": self._objective}, self._batches)
-        loss = losses.selectExpr("try_divide(sum(loss), sum(examples))").collect()[0][0]
-        return {"loss": loss, "regularization_loss": 0.0, "total_loss": loss}
+        return aggregate(losses, [], _LOSSES).first().asDict()
 
-    def _score_lists(self, found: DataFrame, truth: str) -> dict:
+    def _search_and_score(self, model: Model, embedded: DataFrame, objective: Objective | None) -> dict:
+        item_id, recall_ks = model.architecture.item_id, self._recall_ks
+        recalls, hits = [f"recall_at_{k}" for k in recall_ks], [f"hits_at_{k}" for k in ACCURACY_KS]
+        schema = ddl(dict.fromkeys(["examples", *hits], "bigint") | dict.fromkeys(["loss", *recalls], "double"))
         means = {
-            "queries": "coalesce(sum(queries), 0)",
-            **{f"recall_at_{k}": f"avg(recall_at_{k})" for k in self._recall_ks},
-            **{f"top_{k}_accuracy": f"try_divide(sum(hits_at_{k}), sum(queries))" for k in ACCURACY_KS},
+            "queries": "coalesce(sum(examples), 0)",
+            **{name: f"avg({name})" for name in recalls},
+            **{f"top_{k}_accuracy": f"sum({name}) / sum(examples)" for k, name in zip(ACCURACY_KS, hits)},
+            **(_LOSSES if objective else {}),
         }
-        return aggregate(batch_measures(found, truth, self._recall_ks, ACCURACY_KS), [], means).collect()[0].asDict()
+
+        def score_batch(batch: pa.Table) -> pa.Table:
+            sums = {"examples": batch.num_rows, "loss": summed_loss(batch, item_id, objective) if objective else 0.0}
+            return pa.Table.from_pylist([sums | batch_hits(batch, "_truth", recall_ks, ACCURACY_KS)])
+
+        with ExitStack() as cleanup:
+            k = max(*recall_ks, *ACCURACY_KS)
+            found = _search(model, embedded, self._candidates, k, self._leaf_search, cleanup, self.candidate_count)
+            for_loss = [quoted(item_id), "query_vector", "item_vector"] if objective else []
+            needed = found.selectExpr("batch_id", "_truth", "CAST(ids AS array<string>) AS ids", *for_loss)
+            return aggregate(map_batches(needed, score_batch, schema, self._batches), [], means).collect()[0].asDict()

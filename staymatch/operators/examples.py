@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from staymatch.functions.sql import aggregate, quoted, with_columns
 from staymatch.functions.tokens import token
+from staymatch.functions.vectors import is_finite
 from staymatch.operators.ordering import first_rows
 from staymatch.schema import CATEGORICALS, CLICK_LIST, CUTOFF, EXAMPLE, MISSING, NUMERICS, PROPERTY_ID
 
@@ -49,8 +50,8 @@ def to_examples(clicks: DataFrame) -> DataFrame:
 
 
 def complete(rows: DataFrame, numerics: Sequence[str] = NUMERICS) -> DataFrame:
-    """The rows that a tower can embed: those without a null numeric."""
-    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in numerics) or "true")
+    """The rows that a tower can embed: those whose numerics are all there and finite."""
+    return rows.where(" AND ".join(is_finite(quoted(name)) for name in numerics) or "true")
 
 
 def one_per_search(examples: DataFrame) -> DataFrame:

@@ -5,9 +5,13 @@ One search at the largest k serves every smaller k.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from staymatch.functions.sql import aggregate, quoted, summarize
+from staymatch.functions.sql import aggregate, ddl, quoted, summarize
+from staymatch.kernels.arrays import contiguous, place_in_run
 
 RECALL_KS = (10, 50, 100)
 ACCURACY_KS = (1, 5, 10, 50, 100)
@@ -52,28 +56,31 @@ def list_recall_by_k(found: DataFrame, truths: str, ks: Sequence[int] = RECALL_K
     return summarize(found, [], ({"k": str(k), "queries": "count(*)", "recall": f"avg({recalls[k]})"} for k in ks))
 
 
-def batch_measures(
-    found: DataFrame, truth: str, recall_ks: Sequence[int] = RECALL_KS, accuracy_ks: Sequence[int] = ()
-) -> DataFrame:
-    """Per ``batch_id``: its ``queries``, their own ``hits_at_<k>``, and the batch's pooled ``recall_at_<k>``.
+def batch_hits(batch: pa.Table, truth: str, recall_ks: Sequence[int], accuracy_ks: Sequence[int] = ()) -> dict:
+    """For one whole batch: its queries' own ``hits_at_<k>``, and its pooled ``recall_at_<k>``.
 
     Pooled recall counts a true item as found if any query of the batch retrieves it, and counts it once
     however many queries it is true for. It depends on the batch size and is far above per-query recall.
     """
-    mentions = with_truth_rank(found, truth).selectExpr(
-        "batch_id", "truth_rank", f"posexplode(concat(array({quoted(truth)}), ids)) AS (rank, item)"
-    )
-    hits = {f"hits_at_{k}": f"count_if(rank = 0 AND truth_rank <= {k})" for k in accuracy_ks}
-    counts = {"queries": "count_if(rank = 0)", **hits}
-    items = aggregate(mentions, ["batch_id", "item"], {**counts, "best_rank": "min(IF(rank > 0, rank, NULL))"})
-    recalls = {f"recall_at_{k}": f"count_if(queries > 0 AND best_rank <= {k}) / sum(queries)" for k in recall_ks}
-    return aggregate(items, ["batch_id"], {**recalls, **{name: f"sum({name})" for name in counts}})
+    lists, truths = contiguous(batch["ids"]), batch[truth].drop_null().unique()
+    query = pc.list_parent_indices(lists).to_numpy()
+    listed = pc.index_in(lists.flatten(), truths).fill_null(-1).to_numpy()
+    query, listed, place = (values[listed >= 0] for values in (query, listed, place_in_run(query)))
+    is_own = listed == pc.index_in(batch[truth], truths).fill_null(-1).to_numpy()[query]
+    recalls = {f"recall_at_{k}": len(np.unique(listed[place < k])) / batch.num_rows for k in recall_ks}
+    return recalls | {f"hits_at_{k}": len(np.unique(query[is_own & (place < k)])) for k in accuracy_ks}
 
 
 def batch_recall_by_k(found: DataFrame, truth: str, ks: Sequence[int] = RECALL_KS) -> DataFrame:
-    """One row for each k: the unweighted mean of the batches' pooled recalls."""
+    """One row for each k: the unweighted mean of the batches' pooled recalls. A query is shuffled as one row."""
+
+    def pooled_recalls(batch: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([batch_hits(batch, truth, ks)])
+
+    batches = found.select("batch_id", truth, "ids").groupBy("batch_id")
+    recalls = batches.applyInArrow(pooled_recalls, ddl({f"recall_at_{k}": "double" for k in ks}))
     rows = ({"k": str(k), "batches": "count(*)", "batch_recall": f"avg(recall_at_{k})"} for k in ks)
-    return summarize(batch_measures(found, truth, ks), [], rows)
+    return summarize(recalls, [], rows)
 
 
 def exposure(found: DataFrame, items: DataFrame, item_id: str, truth: str, ks: Sequence[int] = (10, 100)) -> DataFrame:

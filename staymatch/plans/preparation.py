@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymatch.cluster import concurrently, materialize, output_path, scratch_path
+from staymatch.cluster import ScratchFolder, concurrently, materialize, output_path, scratch_path
 from staymatch.functions.sql import aggregate, labelled, literal
 from staymatch.operators.batching import in_batches, in_shuffled_batches
 from staymatch.operators.examples import click_tallies, with_running_click_list
@@ -14,7 +14,7 @@ from staymatch.operators.search_log import SearchLog
 from staymatch.operators.vocabulary import build_vocabulary, indexed
 from staymatch.plans.inputs import read_log
 from staymatch.schema import CATEGORICALS, CUTOFF, PROPERTY_ID, PROPERTY_TOKENS, SEARCH_LOG, TABLES
-from staymatch.sources.datasets import CANDIDATE_LAYOUT, EXPORT_LAYOUT, read_rows, write_rows
+from staymatch.sources.datasets import CANDIDATE_LAYOUT, EXPORT_LAYOUT, DatasetPaths, read_rows, write_rows
 from staymatch.sources.tables import store_table
 from staymatch.sources.tfrecord import Layout
 from staymatch.sources.tsv import ingest_lines, read_lines, read_tsv
@@ -31,13 +31,17 @@ def prepare(
     file_format: str = "tfrecord",
     **csv_options,
 ) -> None:
-    """The preparation job: from a tab-separated search log and amenities table to the five datasets."""
-    searches, amenities = concurrently(
-        spark,
-        lambda: read_tsv(spark, searches_path, SEARCH_LOG, **csv_options),
-        lambda: read_tsv(spark, amenities_path, TABLES["amenities"], **csv_options),
-    )
-    write_datasets(SearchLog(searches, amenities, cutoff), out_dir, file_format)
+    """The preparation job: from a tab-separated search log and amenities table to the five datasets.
+
+    The text is parsed once, into Parquet, of which each output reads only the columns and days that it needs.
+    """
+    with ScratchFolder(spark) as scratch:
+        searches, amenities = concurrently(
+            spark,
+            lambda: scratch.store(read_tsv(spark, searches_path, SEARCH_LOG, **csv_options)),
+            lambda: scratch.store(read_tsv(spark, amenities_path, TABLES["amenities"], **csv_options)),
+        )
+        write_datasets(SearchLog(searches, amenities, cutoff), out_dir, file_format)
 
 
 def ingest(spark: SparkSession, delivery_path: str, out_dir: str, **line_options) -> DataFrame:
@@ -50,22 +54,28 @@ def write_datasets(log: SearchLog, out_dir: str, file_format: str = "tfrecord")
 
     The last two come from the train examples alone, so nothing of the validation period leaks into them.
     """
-    spark = log.searches.sparkSession
+    spark, paths = log.searches.sparkSession, DatasetPaths.of(out_dir)
 
     def write_train_side() -> None:
-        train = materialize(log.train)
-        concurrently(
-            spark,
-            lambda: write_rows(train, f"{out_dir}/train", file_format),
-            lambda: store_table(indexed(build_vocabulary(train)), f"{out_dir}/vocab"),
-            lambda: store_table(sampling_probabilities(train), f"{out_dir}/prob"),
-        )
+        with ScratchFolder(spark) as scratch:
+            train = scratch.store(log.train)
+            writes = lambda: write_rows(train, paths.train, file_format), lambda: write_lookups(train, paths)
+            concurrently(spark, *writes)
 
     concurrently(
         spark,
         write_train_side,
-        lambda: write_rows(log.validation_with_lists, f"{out_dir}/val", file_format),
-        lambda: write_rows(log.catalog, f"{out_dir}/candidates", file_format),
+        lambda: write_rows(log.validation_with_lists, paths.val, file_format),
+        lambda: write_rows(log.catalog, paths.candidates, file_format),
+    )
+
+
+def write_lookups(train: DataFrame, paths: DatasetPaths) -> None:
+    """Write ``vocab`` and ``prob`` of a stored table of train examples."""
+    concurrently(
+        train.sparkSession,
+        lambda: store_table(indexed(build_vocabulary(train)), paths.vocab),
+        lambda: store_table(sampling_probabilities(train), paths.prob),
     )
 
 

@@ -21,11 +21,12 @@ _INFERRED = {
 
 
 def read_tsv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None, **options) -> DataFrame:
-    """Read files with a header. ``options`` go to Spark's CSV reader.
+    """Read files with a header. ``options`` go to Spark's CSV reader; unless they name a ``quote``, there is none.
 
     The declared ``columns`` are picked by name, in any order and case, and a value that does not fit its
     type is null. Without ``columns``, Spark infers the types in an extra pass.
     """
+    options.setdefault("quote", "")
     rows = spark.read.csv(path, sep="\t", header=True, enforceSchema=False, inferSchema=columns is None, **options)
     if columns is None:
         return rows
