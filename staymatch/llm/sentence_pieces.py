@@ -1,18 +1,25 @@
 """Encoding texts as the ids of a SentencePiece model by batched Viterbi search, and decoding them again."""
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
+from staymatch.llm.corpus import id_and_text
 from staymatch.llm.kernels.pieces import Pieces
 from staymatch.llm.kernels.segmentation import pooled_words, viterbi
 from staymatch.llm.kernels.text import Ragged, offsets_of, sizes_of, slices
 from staymatch.sources import files
 
+_WORDS_AT_ONCE = 1 << 17
+
 
 class Vocabulary(NamedTuple):
     """A model as tasks need it. ``ids`` has the id of each of the ``pieces``, and ``surfaces`` the bytes of each id."""
@@ -26,15 +33,24 @@ class Vocabulary(NamedTuple):
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
-        encoded = []
-        for distinct, occurrences in pooled_words(texts, self.pieces, self.dummy_prefix):
-            words = Ragged.of_texts(distinct)
-            ending = viterbi(words, self.pieces)
-            spelled_out = ending == self.pieces.unknown
-            ids = np.where(spelled_out, self.byte_ids[words.values], self.ids.take(ending, mode="clip"))
-            of_words = Ragged(ids, words.offsets).where(ending >= 0).to_lists().take(occurrences.values)
-            encoded.append(pa.ListArray.from_arrays(of_words.offsets.take(occurrences.offsets), of_words.values))
-        return pa.concat_arrays(encoded)
+        return pa.concat_arrays(list(self.encoded_blocks(texts)))
+
+    def encoded_blocks(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The lists of ``encode`` for a few texts at a time."""
+        for distinct, (occurrences, offsets) in pooled_words(texts, self.pieces, self.dummy_prefix):
+            by_size = np.argsort(sizes_of(distinct), kind="stable")
+            blocks = [distinct.take(by_size[alike]) for alike in slices(sizes_of(distinct)[by_size])] or [distinct]
+            of_words = pa.concat_arrays([*map(self._encode_words, blocks)]).take(np.argsort(by_size))
+            for rows in slices(np.diff(offsets), _WORDS_AT_ONCE):
+                edges = offsets[rows.start : rows.stop + 1]
+                found = of_words.take(occurrences[edges[0] : edges[-1]])
+                yield pa.ListArray.from_arrays(found.offsets.take(edges - edges[0]), found.values)
+
+    def _encode_words(self, column: pa.Array) -> pa.Array:
+        words = Ragged.of_texts(column)
+        ending = viterbi(words, self.pieces)
+        ids = np.where(ending == self.pieces.unknown, self.byte_ids[words.values], self.ids.take(ending, mode="clip"))
+        return Ragged(ids, words.offsets).where(ending >= 0).to_lists()
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
@@ -125,8 +141,17 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     The ids are decoded again and compared with the text, where null counts as empty.
     """
-    encoded = docs.select("doc_id", "text", tokenizer.encode(F.col("text")).alias("token_ids"))
-    intact = tokenizer.decode(F.col("token_ids")) == F.coalesce("text", F.lit(""))
-    return encoded.select(
-        "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), intact.alias("round_trip")
-    )
+    schema = "doc_id bigint, token_ids array<int>, n_tokens bigint, round_trip boolean"
+    return id_and_text(docs).mapInArrow(partial(_encode_and_decode, shared=tokenizer.shared), schema)
+
+
+def _encode_and_decode(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Both directions in one Python worker, a few texts at a time, so that a task holds only its batch of texts."""
+    vocabulary = shared.value
+    for batch in batches:
+        for ids in vocabulary.encoded_blocks(batch["text"]):
+            rows, batch = batch[: len(ids)], batch[len(ids) :]
+            intact = pc.equal(vocabulary.decode(ids), rows["text"].cast(pa.binary()))
+            columns = [rows["doc_id"], ids, sizes_of(ids).astype(np.int64), intact]
+            yield pa.record_batch(columns, ["doc_id", "token_ids", "n_tokens", "round_trip"])
+    pa.default_memory_pool().release_unused()

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -57,6 +57,7 @@ def assert_like_the_library(kind, texts):
 @pytest.mark.parametrize("kind", ["bpe", "unigram"])
 @settings(max_examples=60, deadline=None, database=None)
 @given(texts=st.lists(TEXTS.map("".join), min_size=1, max_size=30))
+@example(texts=[""])
 def test_ids_counts_and_decoding_agree_with_the_library(kind, texts):
     assert_like_the_library(kind, texts)
 
@@ -83,6 +84,8 @@ def test_odd_rows_round_trip_and_count_alike(spark, tokenizer):
     assert len(encoded) == len(rows) and all(row.round_trip and row.n_tokens == len(row.token_ids) for row in encoded)
     plain = [(doc_id, library.encode(text or "")) for doc_id, text in rows if doc_id != 3]
     assert in_order([row[:2] for row in encoded if row.doc_id != 3]) == in_order(plain)
+    by_column = docs.select("doc_id", tokenizer.encode(F.col("text")))
+    assert in_order(by_column) == in_order([row[:2] for row in encoded])
     counted = document_tokens(docs, tokenizer).select("doc_id", "n_tokens")
     assert in_order(counted) == in_order([(row.doc_id, row.n_tokens) for row in encoded])
 
