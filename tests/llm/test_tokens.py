@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from staymatch.llm import jobs
+from staymatch.llm.__main__ import main
 from staymatch.llm.kernels.pieces import Frontier
 from staymatch.llm.kernels.segmentation import pooled_words, trie_counts
 from staymatch.llm.kernels.text import Ragged
@@ -112,10 +113,11 @@ def test_a_model_that_would_not_round_trip_is_refused():
         parse_model(model.SerializeToString())
 
 
-def test_the_jobs_agree_with_the_library(spark, data_dir):
+def test_the_jobs_agree_with_the_library(spark, data_dir, tmp_path):
     texts = texts_of(data_dir)
     expected = dict(zip(texts, both_implementations("bpe")[1].encode(list(texts.values()))))
     encoded = by_id(jobs.encoded_documents(spark, data_dir))
     assert encoded == {key: (ids, len(ids), True) for key, ids in expected.items()}
-    counted = jobs.document_token_counts(spark, data_dir).select("doc_id", "n_tokens")
+    main(["document_token_counts", data_dir, f"{tmp_path}/counts"])
+    counted = spark.read.parquet(f"{tmp_path}/counts").select("doc_id", "n_tokens")
     assert by_id(counted) == {key: (len(ids),) for key, ids in expected.items()}
