@@ -88,6 +88,18 @@ def test_doubling_both_sides_of_a_sharded_search_about_doubles_the_shuffle(spark
     assert shuffled[0] < shuffled[1] < 2.2 * shuffled[0]
 
 
+def test_leaves_in_shards_give_the_lists_and_the_sweep_of_broadcast_ones(spark, data_dir, configure, tmp_path):
+    LeafIndex.build(read_properties(spark, data_dir), "prop_id", str(tmp_path), leaves=12)
+    queries, results = read_queries(spark, data_dir), []
+    for limit in (1 << 20, 40_000):
+        configure(BROADCAST_BYTES, limit)
+        index = LeafIndex.load(spark, str(tmp_path))
+        lists = ranked_rows(index.search(queries, k=5, leaves_searched=3), ["query_id"], "prop_id")
+        results.append((lists.toArrow(), index.recall_by_depth(queries, [1, 3], k=5).toArrow()))
+    for broadcast, sharded in zip(*results):
+        assert_same_rows(sharded, broadcast)
+
+
 def test_seeding_finds_a_lone_distant_vector_and_a_pass_limit_is_reported(spark, caplog):
     vectors = spark.range(50_000).selectExpr("array(IF(id = 777, 1e6, id / 50000), 0D) AS vector")
     assert fit_centres(vectors, 4, most_passes=1)[:, 0].max() == 1e6
