@@ -5,22 +5,25 @@ from pyspark.sql import functions as F
 
 from staymatch.cluster import materialize
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Shuffles as large as the corpus would otherwise fill the executors' disks until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``materialize`` the rows, and let Spark free the shuffles behind them at once.
-
-    Those are often as large as the corpus, and would otherwise fill the executors' disks until the next garbage
-    collection.
-    """
+    """``materialize`` the rows, passing texts to Python in small batches and freeing the shuffles at once."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
