@@ -17,6 +17,7 @@ from staymatch.sources import files
 
 BROADCAST_BYTES = "spark.staymatch.broadcastBytes"
 GROUP_ROWS = "spark.staymatch.groupRows"
+WHOLE_FILE_BYTES = "spark.staymatch.wholeFileBytes"
 
 _MOST_TASKS = 50_000
 
@@ -34,6 +35,11 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "500000"))
 
 
+def whole_file_limit(spark: SparkSession) -> int:
+    """The most bytes of one file that a task reads as a single value; larger files are streamed."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(256 << 20)))
+
+
 def cores(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -101,10 +107,10 @@ def _process_folder(spark: SparkSession) -> str:
 
 
 class ScratchFolder:
-    """A new folder for intermediate tables. It lasts until it is released or the process ends."""
+    """A new folder for intermediate tables. It lasts until it or its ``parent`` is released, or the process ends."""
 
-    def __init__(self, spark: SparkSession):
-        self.path = f"{_process_folder(spark)}/{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: "ScratchFolder | None" = None):
+        self.path = f"{parent.path if parent else _process_folder(spark)}/{uuid.uuid4().hex}"
         self._spark = spark
 
     def store(self, rows: DataFrame) -> DataFrame:

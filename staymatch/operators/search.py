@@ -4,14 +4,12 @@ No query-item pair ever becomes a row: tasks multiply blocks and emit only each
 """
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -19,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from staymatch.cluster import ScratchFolder, broadcast_limit, cores
 from staymatch.functions.sql import aggregate, ddl, named, quoted
 from staymatch.kernels.top_k import ItemBlock, best_items, running_best
+from staymatch.sources.files import locate_in_task
 
 # A block holds each number in both single and double precision.
 _NUMBER_BYTES = 12
@@ -106,7 +105,7 @@ def _search_shards(shards: Sequence[tuple], vectors: pa.Array, searched: pa.Arra
     for uri, first, last in shards:
         rows = np.unique(askers[np.searchsorted(groups, first) : np.searchsorted(groups, last, "right")])
         if len(rows):
-            system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+            system, path = locate_in_task(uri)
             with system.open_input_file(path) as file:
                 block = ItemBlock.of(pq.ParquetFile(file).read(use_threads=False), k)
             yield rows, best_items(block, vectors.take(rows), searched.take(rows), k)

@@ -4,6 +4,7 @@ import json
 import re
 from urllib.parse import urlsplit
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,6 +14,11 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def locate_in_task(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for one of Hadoop's URIs, since a Python task cannot reach Hadoop's."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str):
     plain_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
     system, location = locate(spark, f"{plain_folder}/{pattern}")

@@ -21,12 +21,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
 
 
+def scan_bytes(scan: DataFrame) -> int:
+    """The size of a scan's files, which Spark knows from listing them."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def spread(scan: DataFrame, task_bytes: int = 256 << 10) -> DataFrame:
     """Share a small scan with costly rows among the cores, at no fewer than ``task_bytes`` of file for each.
 
     A scan that has enough splits of its own is not shuffled.
     """
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    size = scan_bytes(scan)
     tasks = min(cores(scan.sparkSession), size // task_bytes)
     return scan.repartition(tasks) if tasks > max(1, size // _SMALLEST_SPLIT_BYTES) else scan
 

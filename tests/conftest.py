@@ -3,7 +3,7 @@ from contextlib import ExitStack
 
 import pytest
 
-from staymatch.cluster import BROADCAST_BYTES, GROUP_ROWS
+from staymatch.cluster import BROADCAST_BYTES, GROUP_ROWS, WHOLE_FILE_BYTES
 from staymatch.session import local_session
 from tests.samples import write_odd_tables
 from tests.support import setting
@@ -45,4 +45,5 @@ def nothing_fits(configure):
     """Limits so low that small tables take the paths meant for very large ones."""
     configure(BROADCAST_BYTES, 8000)
     configure(GROUP_ROWS, 5)
+    configure(WHOLE_FILE_BYTES, 1000)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
