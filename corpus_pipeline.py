@@ -4,10 +4,12 @@ Each stage is a function of a session, the documents that are left and the data
 and ``benchmark``. All but the last return the rows that they keep, with the columns of ``documents``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staymatch.llm import decontamination, jobs, quality
-from staymatch.llm.corpus import stored
+from staymatch.llm.corpus import Succession
 from staymatch.llm.exact_dedup import ExactCopies
 from staymatch.llm.jaccard_join import JaccardJoin
 from staymatch.llm.sentence_pieces import encode_documents
@@ -50,8 +52,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder and read back."""
-    docs = jobs.read(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder and read back.
+
+    A finished stage frees its working tables and its predecessor's result, so at most two results exist at a time.
+    """
+    docs = Succession(jobs.read(spark, sf_dir, "documents"))
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+        docs.then(partial(stage, spark, sf_dir=sf_dir))
+    return docs.rows

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from staymatch.functions.sql import aggregate, stacked
-from staymatch.llm.corpus import stored
+from staymatch.llm.corpus import Succession
 from staymatch.llm.groups import with_group_totals
 
 
@@ -11,12 +11,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For a stored table of edges ``(node, other)``, rows of ``(node, component)``: the least node that it reaches.
 
     That least node itself has no row. Edges are rewired, never multiplied, until they form stars, which takes
-    about as many passes as the logarithm of the longest chain. Each pass is stored, and hubs are salted.
+    about as many passes as the logarithm of the longest chain. Only the last pass stays stored. Hubs are salted.
     """
     edges = edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    while not _are_stars(edges):
-        edges = stored(_small_star(stored(_large_star(edges))))
-    return edges.selectExpr("node", "other AS component").distinct()
+    rewired = Succession(edges)
+    while not _are_stars(rewired.rows):
+        rewired.then(_large_star).then(_small_star)
+    return rewired.rows.selectExpr("node", "other AS component").distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Telling documents apart, and storing what is derived from them."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymatch.cluster import materialize
+from staymatch.cluster import ScratchFolder
 
 _WHILE_STORING = {
     # Shuffles as large as the corpus would otherwise fill the executors' disks until the next garbage collection.
@@ -12,20 +16,58 @@ _WHILE_STORING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+_destination: ContextVar[ScratchFolder | None] = ContextVar("destination", default=None)
+
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``materialize`` the rows, passing texts to Python in small batches and freeing the shuffles at once."""
+    """Compute the rows into a table in the shared folder, which survives lost executors, and return a scan of it.
+
+    Texts pass to Python in small batches, and shuffles are freed at once. The table lasts until the step of a
+    ``Succession`` that stored it is over, or else until the process ends.
+    """
     settings = rows.sparkSession.conf
     before = {name: settings.get(name) for name in _WHILE_STORING}
     try:
         for name, value in _WHILE_STORING.items():
             settings.set(name, value)
-        return materialize(rows)
+        return (_destination.get() or ScratchFolder(rows.sparkSession)).store(rows)
     finally:
         for name, value in before.items():
             settings.set(name, value)
 
 
+@contextmanager
+def _storing_in(folder: ScratchFolder) -> Iterator[None]:
+    token = _destination.set(folder)
+    try:
+        yield
+    finally:
+        _destination.reset(token)
+
+
+class Succession:
+    """Tables that are each derived from the one before, of which only the latest, ``rows``, stays stored.
+
+    The space that it takes thus does not grow with the number of steps. The table that it starts from is left alone.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.rows, self._folder = rows, None
+
+    def then(self, step: Callable[[DataFrame], DataFrame]) -> "Succession":
+        """Store ``step(rows)`` in place of ``rows``, and free all that the step has ``stored`` on the way."""
+        spark = self.rows.sparkSession
+        folder = ScratchFolder(spark, _destination.get())
+        with ScratchFolder(spark) as passing, _storing_in(passing):
+            derived = step(self.rows)
+            with _storing_in(folder):
+                self.rows = stored(derived)
+        if self._folder is not None:
+            self._folder.release()
+        self._folder = folder
+        return self
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` as a long and ``text`` without nulls."""
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymatch.llm.corpus import Corpus, stored
+from staymatch.llm.corpus import Corpus, Succession, stored
 from staymatch.llm.groups import in_shared_groups, with_group_totals
 
 _KEEPERS = {"smallest": "min(doc_id)", "largest": "max(doc_id)"}
@@ -48,7 +48,7 @@ class ExactCopies:
 
         comparable = hashed(self._corpus.comparable, content_hash(F.col("text")))
         self._hashes = stored(comparable.unionByName(hashed(self._corpus.strays, F.lit(None))))
-        self._copies = stored(self._confirmed(stored(self._suspects())))
+        self._copies = Succession(self._hashes).then(self._suspects).then(self._confirmed).rows
 
     def groups(self) -> DataFrame:
         """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` as compared."""
@@ -65,9 +65,9 @@ class ExactCopies:
         """The whole rows of the documents that stay."""
         return self._corpus.without(self._copies.where("doc_id != keep_id"))
 
-    def _suspects(self) -> DataFrame:
+    def _suspects(self, hashes: DataFrame) -> DataFrame:
         """The documents that share their hash, with their text and their hash's keeper."""
-        digests = self._hashes.where("digest IS NOT NULL").select("doc_id", "digest")
+        digests = hashes.where("digest IS NOT NULL").select("doc_id", "digest")
         shared = in_shared_groups(digests, ["digest"], "doc_id", keep_id=self._keeper)
         members = shared.selectExpr("doc_id", "keep_id", f"ceil(group_size / {_COPIES_PER_TASK}) AS parts")
         return self._corpus.comparable.join(members, "doc_id").select("doc_id", "keep_id", "parts", self._normalized)
