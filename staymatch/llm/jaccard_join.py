@@ -17,6 +17,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from staymatch.functions.sql import aggregate, with_columns
@@ -28,7 +29,9 @@ from staymatch.llm.kernels.text import Ragged, mix, row_blocks, shingle_sets, wo
 
 _PROFILES = "doc_id bigint, comparable boolean, n_shingles bigint, digest_1 bigint, digest_2 bigint"
 _SET_KEY = ("n_shingles", "digest_1", "digest_2")
+_SET_TOTALS = {"representative_id": "min(doc_id)", "copies": "count(*)"}
 _LINKS = "doc_id bigint, other_id bigint, intersection_size bigint, union_size bigint"
+_PARTNERS = "representative_id bigint, partners bigint"
 _EDGES = "node bigint, other bigint, block bigint"
 
 # A tile holds about this many shingles at most, however few documents that makes.
@@ -60,9 +63,25 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """Every link between representatives, once: ``doc_id`` < ``other_id``, and their sets' exact sizes.
 
-        A group of near copies has as many links as pairs. ``components`` does without them.
+        A group of near copies has as many links as pairs. ``link_counts`` and ``components`` do without those rows.
         """
-        return self._search(_all_cells(self._blocks.selectExpr("*", "false AS settled")), _links, _LINKS)
+        return self._search(self._every_cell(), _links, _LINKS)
+
+    def link_counts(self) -> DataFrame:
+        """One row per document: ``doc_id``, ``n_shingles`` and ``n_links`` to other documents, its copies included.
+
+        Each cell adds up its own links, so no pair becomes a row. Unlike ``components``, this verifies every link.
+        """
+        copies = stored(aggregate(self._profiles.where("comparable"), _SET_KEY, _SET_TOTALS))
+        cells = self._every_cell().join(copies.selectExpr("representative_id AS doc_id", "copies"), "doc_id")
+        per_cell = self._search(cells, _partner_counts, _PARTNERS)
+        counts = stored(aggregate(per_cell, ["representative_id"], {"partners": "sum(partners)"}))
+
+        def with_count(sets: DataFrame) -> DataFrame:
+            joined = sets.join(counts, "representative_id", "left")
+            return joined.selectExpr("*", "copies - 1 + coalesce(partners, 0) AS n_links")
+
+        return self._per_document("n_links", with_count, otherwise="0L")
 
     def components(self) -> DataFrame:
         """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to."""
@@ -89,11 +108,10 @@ class JaccardJoin:
         profiles = stored(texts.mapInArrow(partial(_profile, width=self._width), _PROFILES))
         return with_columns(profiles, {"comparable": "comparable AND n_shingles > 0"})
 
-    def _per_document(self, name: str, refine) -> DataFrame:
-        """Each document with the column ``name`` of its set's row, as ``refine`` makes it, or else its own id."""
-        least = {"representative_id": "min(doc_id)"}
-        with_set = with_group_totals(self._profiles.where("comparable"), _SET_KEY, least, "doc_id", refine)
-        alone = self._profiles.where("NOT comparable").selectExpr("doc_id", "n_shingles", f"doc_id AS {name}")
+    def _per_document(self, name: str, refine, otherwise: str = "doc_id") -> DataFrame:
+        """Each document with the column ``name`` of its set's row, as ``refine`` makes it, or the SQL ``otherwise``."""
+        with_set = with_group_totals(self._profiles.where("comparable"), _SET_KEY, _SET_TOTALS, "doc_id", refine)
+        alone = self._profiles.where("NOT comparable").selectExpr("doc_id", "n_shingles", f"{otherwise} AS {name}")
         return with_set.select(*alone.columns).unionByName(alone)
 
     @cached_property
@@ -139,6 +157,10 @@ class JaccardJoin:
         present = homed.join(hosts, "shingle").where("block <= home")
         return stored(present.selectExpr("block", "doc_id", "block = home AS resident", "weight").distinct())
 
+    def _every_cell(self) -> DataFrame:
+        """Cells in which every two members of a block meet."""
+        return _all_cells(self._blocks.selectExpr("*", "false AS settled"))
+
     def _search(self, cells: DataFrame, kernel, schema: str) -> DataFrame:
         """Run ``kernel`` on the sets of each cell."""
         threshold = self._threshold
@@ -241,6 +263,15 @@ def _links(cell: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table(columns, ["doc_id", "other_id", "intersection_size", "union_size"])
 
 
+def _partner_counts(cell: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each linked representative of a cell, the ``copies`` of the sets that it links with there."""
+    links = _links(cell, threshold)
+    ends = np.stack([links[name].to_numpy() for name in ("doc_id", "other_id")])
+    copies = cell["copies"].take(pc.index_in(ends[::-1].ravel(), cell["doc_id"])).to_numpy()
+    ids, numbers = np.unique_inverse(ends.ravel())
+    return pa.table({"representative_id": ids, "partners": np.bincount(numbers, copies).astype(np.int64)})
+
+
 def _spanning_edges(cell: pa.Table, threshold: Fraction) -> pa.Table:
     """An edge from each linked document to the least that it reaches in the cell, or the least ``hub`` if any.
 

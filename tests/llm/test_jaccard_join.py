@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -82,6 +83,17 @@ def test_links_and_components_equal_brute_force(spark, width, threshold, tile_ro
     assert sorted(join.links().collect()) == all_links({key: sets[key] for key in representatives.values()}, threshold)
 
 
+def test_link_counts_equal_brute_force_with_copies_and_odd_ids(spark):
+    draws = random.Random(2)
+    texts = mixed_corpus(draws)
+    texts += draws.choices(texts[:40], k=60)
+    sets = {number: shingles(text, 5) for number, text in enumerate(texts)}
+    degrees = Counter(end for link in all_links(sets, 0.8) for end in link[:2])
+    docs = documents(spark, [*texts, (0, texts[0]), (None, "one"), (-1, "one"), (-1, "one two")])
+    expected = [*((key, len(sets[key]), degrees[key]) for key in sets), (None, 1, 0), (-1, 1, 0), (-1, 1, 0)]
+    assert in_order(JaccardJoin(docs, tile_rows=12).link_counts()) == in_order(expected)
+
+
 def test_a_large_group_of_near_copies_is_not_compared_tile_by_tile(spark, monkeypatch):
     draws, cells, make_cells = random.Random(1), [], jaccard_join._all_cells
     base = prose(draws, 200)
@@ -107,7 +119,7 @@ def test_repeated_rows_count_once_and_rows_without_an_id_of_their_own_stay(spark
 
 def test_an_empty_table(spark):
     join = JaccardJoin(documents(spark, []))
-    assert join.components().isEmpty() and join.links().isEmpty()
+    assert join.components().isEmpty() and join.links().isEmpty() and join.link_counts().isEmpty()
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
