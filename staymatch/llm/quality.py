@@ -40,6 +40,10 @@ class QualityOptions:
     threshold: float = 0.3
     seed: int = 0
 
+    def __post_init__(self):
+        if self.features < 1 or self.folds < 2 or min(self.bandwidth, self.ridge) <= 0 or not 0 <= self.threshold <= 1:
+            raise ValueError(f"Not usable options: {self}")
+
 
 @dataclass(frozen=True)
 class FourierFeatures:
@@ -107,10 +111,11 @@ def measure(docs: DataFrame) -> DataFrame:
 def fit_quality(measured: DataFrame, labels: DataFrame, options: QualityOptions = QualityOptions()) -> QualityModel:
     """Fit to the rows of ``measure`` that have ``labels`` of ``(doc_id, quality)``, where quality is 0 or 1.
 
-    Labels that are null, or whose id is null or unknown, are skipped. Several labels of one id count as their mean,
-    and a repeated document counts each time. With no labels every score is 0.5, and with one class it is that class.
+    Labels of any other value, null included, or whose id is null or unknown, are skipped. Several labels of one id
+    count as their mean, and a repeated document counts each time. With no labels every score is 0.5, and with one
+    class it is that class.
     """
-    targets = aggregate(labels.where("quality IS NOT NULL"), ["doc_id"], {"target": "avg(double(quality))"})
+    targets = aggregate(labels.where("double(quality) IN (0, 1)"), ["doc_id"], {"target": "avg(double(quality))"})
     fold = f"pmod(hash(doc_id), {options.folds}) AS fold"
     examples = stored(measured.join(targets, "doc_id").selectExpr("statistics", "target", fold))
 

@@ -71,13 +71,21 @@ def test_odd_rows_and_labels_get_scores(spark):
     assert len({round(row.score, 9) for row in scored if row.doc_id in (4, 5)}) == 1
 
 
-@pytest.mark.parametrize("labels, score", [([], 0.5), ([(0, 1)], 1.0), ([(0, 0), (1, 0)], 0.0)])
-def test_no_labels_or_one_class(spark, labels, score):
+@pytest.mark.parametrize(
+    "labels, score", [([], 0.5), ([(0, 1)], 1.0), ([(0, 0), (1, 0)], 0.0), ([(0, 1), (1, 7), (2, -1)], 1.0)]
+)
+def test_no_labels_or_one_valid_class(spark, labels, score):
     measured = measure(documents(spark, ["a", "b c", None]))
     scored = fit_quality(measured, labels_of(spark, labels)).predictions(measured)
     assert in_order(scored.select("score")) == [(score,)] * 3
 
 
+@pytest.mark.parametrize("option", [{"folds": 1}, {"features": 0}, {"bandwidth": 0}, {"ridge": 0}, {"threshold": 30}])
+def test_options_that_cannot_give_a_model_are_refused(option):
+    with pytest.raises(ValueError, match="Not usable"):
+        QualityOptions(**option)
+
+
 def test_an_empty_table(spark):
     measured = measure(documents(spark, []))
     assert fit_quality(measured, labels_of(spark, [(0, 1)])).predictions(measured).isEmpty()
