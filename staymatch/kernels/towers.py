@@ -1,6 +1,6 @@
 """A tower's forward and backward pass over one block of rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +37,28 @@ def table_rows(tokens: pa.Array, feature: Categorical, row_of: Mapping[str, int]
     return found[codes].reshape(-1, feature.slots or 1)
 
 
+def row_by_row(inputs: np.ndarray, kernel: np.ndarray) -> np.ndarray:
+    """The matrix product, with results that are equal to the last bit for equal rows.
+
+    A whole block is multiplied twice as fast, but then a row's rounding depends on its place in the block. Items
+    with equal features would no longer tie, and their order would change with the partitioning.
+    """
+    return (np.ascontiguousarray(inputs)[:, None] @ kernel)[:, 0]
+
+
 class TowerPass:
     """One pass through a tower: ``vectors`` is its output, and ``backward`` gives the gradients."""
 
-    def __init__(self, tower: Tower, dense: Mapping[str, np.ndarray], numerics: np.ndarray, embedded: list[np.ndarray]):
+    def __init__(
+        self,
+        tower: Tower,
+        dense: Mapping[str, np.ndarray],
+        numerics: np.ndarray,
+        embedded: list[np.ndarray],
+        multiply: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.matmul,
+    ):
         """``embedded`` holds each categorical's vectors, with the slots of a list side by side."""
-        self._tower, self._dense, self._layers = tower, dense, {}
+        self._tower, self._dense, self._multiply, self._layers = tower, dense, multiply, {}
         self._normalized = bool(tower.numerics and tower.normalize_numerics)
         if self._normalized:
             deviation = np.sqrt(self._tensor("norm/variance") + VARIANCE_OFFSET)
@@ -81,7 +97,7 @@ class TowerPass:
         return self._dense[f"{self._tower.name}/{name}"]
 
     def _layer(self, name: str, inputs: np.ndarray, relu: bool) -> np.ndarray:
-        outputs = inputs @ self._tensor(f"{name}/kernel")
+        outputs = self._multiply(inputs, self._tensor(f"{name}/kernel"))
         outputs += self._tensor(f"{name}/bias")
         if relu:
             np.maximum(outputs, 0, out=outputs)

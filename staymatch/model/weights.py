@@ -13,7 +13,7 @@ from staymatch.functions.sql import aggregate, literal, named, one_of, quoted
 from staymatch.functions.vectors import all_finite, packed
 from staymatch.kernels.arrays import to_lists, to_matrix
 from staymatch.kernels.slabs import Slabs, from_slabs, row_numbers, to_slabs
-from staymatch.kernels.towers import VARIANCE_OFFSET, TowerPass, numeric_matrix, slot_values, table_rows
+from staymatch.kernels.towers import VARIANCE_OFFSET, TowerPass, numeric_matrix, row_by_row, slot_values, table_rows
 from staymatch.model.architecture import Architecture, Categorical, Tower
 from staymatch.operators.lookup import Dictionary, entry_bytes, slot_tokens
 from staymatch.schema import UNKNOWN
@@ -169,7 +169,7 @@ def _vectors(tower: Tower, dense: Mapping, tables: Mapping, inputs: pa.Array) ->
     for start in range(0, rows.num_rows, _ROWS_PER_PASS):
         part = slice(start, start + _ROWS_PER_PASS)
         embedded = [values.take(index[part], axis=0).reshape(len(index[part]), -1) for values, index in lookups]
-        vectors[part] = TowerPass(tower, dense, numerics[part], embedded).vectors
+        vectors[part] = TowerPass(tower, dense, numerics[part], embedded, row_by_row).vectors
     return vectors
 
 

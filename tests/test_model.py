@@ -9,6 +9,7 @@ from staymatch.model.starting import random_dense, random_embeddings
 from staymatch.model.weights import Embeddings, Model
 from staymatch.plans import diagnostics_sql, preparation_sql
 from staymatch.plans.embedding import tower_gradients
+from staymatch.plans.inputs import read_log, saved_model_with
 from staymatch.schema import SAMPLING_PROBABILITY
 from staymatch.sources.model_store import import_model, load_model, save_model
 from tests.plain_model import SMALL, plain_loss, small_examples, small_model, weights_of
@@ -53,6 +54,14 @@ def test_gradients_of_the_saved_model(spark, odd_dir, request):
     assert_matches_finite_differences(one_of_each, LODGING, weights_of(import_model(spark, odd_dir)), [examples])
 
 
+def test_equal_rows_get_equal_vectors_wherever_they_lie(spark, tiny_dir, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 23)
+    model, catalog = saved_model_with(spark, tiny_dir, read_log(spark, tiny_dir).catalog)
+    copies = catalog.limit(1).selectExpr("*", "explode(sequence(1, 143)) AS copy").repartition(6)
+    vectors = [tuple(row.vector) for row in model.embed_items(copies).collect()]
+    assert len(vectors) == 143 and len(set(vectors)) == 1
+
+
 def test_architectures_that_cannot_work_are_refused():
     with pytest.raises(ValueError, match="no features"):
         Tower("query")
