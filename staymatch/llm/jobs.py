@@ -73,8 +73,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the runs of three or more lines that came earlier in the corpus."""
-    cleaned = line_dedup.delete_repeated_runs(_documents(spark, data_dir))
+    """Every document's text without the lines that came earlier in the corpus, whether alone or in runs."""
+    cleaned = line_dedup.delete_repeated_runs(_documents(spark, data_dir), run_lines=1, gram_lines=1)
     return cleaned.selectExpr("doc_id", "text", "n_removed", "bigint(size(spans)) AS n_runs")
 
 

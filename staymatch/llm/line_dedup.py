@@ -38,12 +38,16 @@ def delete_repeated_runs(docs: DataFrame, run_lines: int = 3, gram_lines: int =
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], run_lines: int, gram_lines: int) -> Iterator[pa.RecordBatch]:
-    """Each selected fingerprint with the lines ``around`` it: those of all the windows whose minimum it is."""
+    """Each selected fingerprint with the lines ``around`` it: those of all the windows whose minimum it is.
+
+    A window of a single line also brings the next line of its text, if there is one.
+    """
     for batch, texts in row_blocks(batches):
         hashes, starts, ends = lines(texts)
         grams = gram_hashes(hashes.values, gram_lines)
         chosen = winnow(grams, hashes.offsets, run_lines, gram_lines)
-        sizes = chosen.ends - chosen.starts
+        lines_left = hashes.offsets[chosen.rows + 1] - chosen.starts
+        sizes = np.maximum(chosen.ends - chosen.starts, np.minimum(lines_left, 2))
         at, origins = ranges(chosen.starts, sizes), np.repeat(texts.offsets[chosen.rows], sizes)
         fields = [hashes.values[at].view(np.int64), *((edge[at] - origins).astype(np.int32) for edge in (starts, ends))]
         around = Ragged(pa.StructArray.from_arrays(fields, ["hash", "start", "end"]), offsets_of(sizes))
@@ -59,14 +63,17 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], run_lines: int, gram_lines:
 def _extensions(matches: DataFrame, run_lines: int) -> DataFrame:
     """Extend each matched fingerprint to a full run, in every way of adding lines above and below it.
 
-    A longer run is a chain of these, which overlap and merge when they are cut out.
+    A longer run is a chain of these, which overlap and merge when they are cut out. Single lines cannot overlap, so
+    they are also extended to pairs, which cover the empty lines inside a longer run.
     """
-    placed = matches.selectExpr("doc_id", "around", f"explode(sequence(0, size(around) - {run_lines})) AS top")
+    lengths = f"sequence({run_lines}, least({max(run_lines, 2)}, size(around)))"
+    sized = matches.selectExpr("doc_id", "around", f"explode({lengths}) AS n_lines")
+    placed = sized.selectExpr("*", "explode(sequence(0, size(around) - n_lines)) AS top")
     return placed.selectExpr(
         "doc_id",
-        f"slice(around.hash, top + 1, {run_lines}) AS run",
+        "slice(around.hash, top + 1, n_lines) AS run",
         "around[top].start AS start",
-        f"around[top + {run_lines - 1}].end AS end",
+        "around[top + n_lines - 1].end AS end",
     )
 
 

@@ -14,7 +14,9 @@ def brute_force(texts, run_lines):
         data = (texts[doc_id] or "").encode()
         lines = [line for line in re.finditer(rb"([^\n]*?)\r?(\n|\Z)", data) if line[1]]
         covered = bytearray(len(data))
-        for run in zip(*(lines[skipped:] for skipped in range(run_lines))):
+        # Runs of one more line overlap even where run_lines is 1, so together they cover every longer run.
+        runs = (lines[top : top + size] for size in (run_lines, run_lines + 1) for top in range(len(lines) - size + 1))
+        for run in runs:
             if (content := tuple(line[1] for line in run)) in seen:
                 covered[run[0].start() : run[-1].end()] = b"\1" * (run[-1].end() - run[0].start())
             seen.add(content)
@@ -47,6 +49,20 @@ def test_an_empty_table(spark):
     assert delete_repeated_runs(documents(spark, [])).isEmpty()
 
 
+def test_the_job_deletes_repeats_of_one_or_two_lines(spark, tmp_path):
+    texts = ["a\nb\nc", "b", "x\na\nb\ny", "only", "only\r\nz", "r\ns\nr"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(texts[0], 0, 0), ("", 1, 1), ("x\ny", 4, 1), ("only", 0, 0), ("z", 6, 1), ("r\ns\n", 1, 1)]
+    assert by_id(jobs.deduplicated_lines(spark, str(tmp_path))) == dict(enumerate(expected))
+
+
+def test_the_job_deletes_empty_lines_only_inside_a_repeated_run(spark, tmp_path):
+    texts = ["a\nb\nc", "a\n\nb\r\n\r\nc", "x\n\na\n\nb\n\ny", "c\n\na"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(texts[0], 0, 0), ("", 9, 1), ("x\n\n\ny", 5, 1), ("\n", 3, 2)]
+    assert by_id(jobs.deduplicated_lines(spark, str(tmp_path))) == dict(enumerate(expected))
+
+
 def test_the_job_equals_brute_force(spark, data_dir):
-    expected = {key: (text, size, len(runs)) for key, (text, size, runs) in brute_force(texts_of(data_dir), 3).items()}
+    expected = {key: (text, size, len(runs)) for key, (text, size, runs) in brute_force(texts_of(data_dir), 1).items()}
     assert by_id(jobs.deduplicated_lines(spark, data_dir)) == expected
