@@ -88,3 +88,8 @@ def shuffled_bytes(spark):
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def job_count(spark):
+    """The number of jobs that the session has started so far."""
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
