@@ -88,6 +88,42 @@ def test_doubling_both_sides_of_a_sharded_search_about_doubles_the_shuffle(spark
     assert shuffled[0] < shuffled[1] < 2.2 * shuffled[0]
 
 
+def test_queries_from_one_file_are_spread_over_tasks_of_a_sharded_search(spark, configure, monkeypatch):
+    configure(BROADCAST_BYTES, 500)
+    monkeypatch.setattr("staymatch.operators.search._QUERIES_PER_TASK", 10)
+    vectors = spark.range(0, 200, numPartitions=1).selectExpr("id", "array(float(id), 1F) AS vector")
+    found = ItemIndex(vectors.where("id < 20"), "id", 1).search(vectors)
+    rows = found.selectExpr("spark_partition_id() AS task", "ids[0] AS best").toPandas()
+    assert sorted(rows.best) == [0] + [19] * 199
+    assert rows.task.value_counts().max() == 10
+
+
+def blocks_of(items, count, k):
+    table = pa.table({"id": range(len(items)), "vector": to_lists(items), "group": [0] * len(items)})
+    return [top_k.ItemBlock.of(table.take(np.arange(first, len(items), count)), k) for first in reversed(range(count))]
+
+
+@pytest.mark.parametrize("kind", ["ties", "close", "scales"])
+def test_a_stream_of_blocks_equals_brute_force(monkeypatch, kind):
+    monkeypatch.setattr(top_k, "_QUERY_ROWS", 8)
+    draws = np.random.default_rng(2)
+    queries, items = awkward_vectors(draws, 30, 6), awkward_vectors(draws, 600, 6)
+    if kind == "close":
+        items = draws.normal(size=6) + draws.normal(size=(600, 6)) * 1e-9
+    if kind == "scales":
+        items = draws.normal(size=(600, 6)) * np.tile([1e-30, 1, 0, 1e30, 1, 1e-30], 100)[:, None]
+    found = top_k.running_best(blocks_of(items, 6, 7), to_lists(queries), pa.array([[0]] * 30), 7, pa.int64())
+    assert found.field("ids").to_pylist() == [brute_force(query, [0], items, [0] * 600, 7) for query in queries]
+
+
+def test_later_blocks_rescore_only_what_can_still_enter_a_list(monkeypatch):
+    rescored, rank = [], top_k._rank
+    monkeypatch.setattr(top_k, "_rank", lambda *given: rescored.append(len(given[2])) or rank(*given))
+    items, queries = np.split(np.random.default_rng(3).normal(size=(8050, 8)), [8000])
+    top_k.running_best(blocks_of(items, 40, 10), to_lists(queries), pa.array([[0]] * 50), 10, pa.int64())
+    assert sum(rescored) < 6 * 10 * len(queries)
+
+
 def test_leaves_in_shards_give_the_lists_and_the_sweep_of_broadcast_ones(spark, data_dir, configure, tmp_path):
     LeafIndex.build(read_properties(spark, data_dir), "prop_id", str(tmp_path), leaves=12)
     queries, results = read_queries(spark, data_dir), []
