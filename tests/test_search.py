@@ -98,6 +98,15 @@ def test_queries_from_one_file_are_spread_over_tasks_of_a_sharded_search(spark,
     assert rows.task.value_counts().max() == 10
 
 
+@pytest.mark.parametrize("count", [1, 63, 64, 65, 200])
+def test_screening_strip_by_strip_leaves_out_no_item(count):
+    draws = np.random.default_rng(count)
+    items, queries = (awkward_vectors(draws, rows, 5).astype(np.float32) for rows in (count, 7))
+    scores = top_k._products(items, queries, np.full(2000, np.nan, np.float32))
+    np.testing.assert_array_equal(scores, items @ queries.T)
+    np.testing.assert_array_equal(top_k._reaching(scores, scores[-1]), scores >= scores[-1])
+
+
 def blocks_of(items, count, k):
     table = pa.table({"id": range(len(items)), "vector": to_lists(items), "group": [0] * len(items)})
     return [top_k.ItemBlock.of(table.take(np.arange(first, len(items), count)), k) for first in reversed(range(count))]
