@@ -6,7 +6,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from staymatch.cluster import BROADCAST_BYTES
 from staymatch.model.evaluation import index_catalog
 from staymatch.operators.examples import model_inputs
 from staymatch.operators.search import ItemIndex
@@ -194,3 +196,16 @@ def test_a_merge_repeated_after_a_stop_counts_the_delivery_once(spark, tmp_path,
         ("106", 0, "unchanged"),
         ("MISSING", 1, "inserted"),
     ]
+
+
+def test_a_delivery_is_embedded_once_for_a_sharded_search(spark, tiny_dir, tmp_path, configure, monkeypatch):
+    model, catalog = saved_model_with(spark, tiny_dir, read_log(spark, tiny_dir).catalog)
+    items, embedded, embed = model.embed_items(catalog), spark.sparkContext.accumulator(0), model.embed_queries
+    counted = F.arrow_udf(lambda vectors: embedded.add(len(vectors)) or vectors, "array<double>")
+    monkeypatch.setattr(model, "embed_queries", lambda rows: embed(rows).withColumn("vector", counted("vector")))
+    configure(BROADCAST_BYTES, 20_000)
+    (tmp_path / "arrivals").mkdir()
+    pq.write_table(pq.read_table(Path(tiny_dir, "search_log.parquet")), tmp_path / "arrivals/a.parquet")
+    searches = read_deliveries(spark, str(tmp_path / "arrivals"), TABLES["search_log"])
+    lists = CandidateStream(searches, model, ItemIndex(items, PROPERTY_ID, 1), str(tmp_path)).catch_up()
+    assert embedded.value == lists.count() > 0

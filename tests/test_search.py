@@ -133,6 +133,37 @@ def test_later_blocks_rescore_only_what_can_still_enter_a_list(monkeypatch):
     assert sum(rescored) < 6 * 10 * len(queries)
 
 
+def flat_vectors(draws, count, noise):
+    """Vectors of 32 numbers that lie near a space of six dimensions."""
+    return draws.normal(size=(count, 6)) @ draws.normal(size=(6, 32)) + noise * draws.normal(size=(count, 32))
+
+
+def search_blocks(items, count, queries, k):
+    searched = pa.array([[0]] * len(queries))
+    found = top_k.running_best(blocks_of(items, count, k), to_lists(queries), searched, k, pa.int64())
+    return found.field("ids").to_pylist()
+
+
+@pytest.mark.parametrize("share", [0.01, 1.0])
+@pytest.mark.parametrize("noise", [0, 1e-9, 0.2])
+def test_outlines_lose_no_item_that_wins_off_the_leading_axes(monkeypatch, noise, share):
+    monkeypatch.setattr(top_k, "_HOPEFUL_SHARE", share)
+    draws = np.random.default_rng(4)
+    items, queries = np.split(flat_vectors(draws, 3020, noise), [3000])
+    items[:8] = queries[:8] = 2 * draws.normal(size=(8, 32))
+    items[100:200], queries[9] = 2 * queries[8] + draws.normal(size=(100, 32)) * 1e-9, 0
+    assert all(block.axes.size for block in blocks_of(items, 4, 5))
+    assert search_blocks(items, 4, queries, 5) == [brute_force(query, [0], items, [0] * 3000, 5) for query in queries]
+
+
+def test_items_that_lie_along_few_axes_are_screened_with_few_multiplications(monkeypatch):
+    numbers, products = [], top_k._products
+    monkeypatch.setattr(top_k, "_products", lambda *given: numbers.append(given[0].size) or products(*given))
+    items, queries = np.split(flat_vectors(np.random.default_rng(5), 20_020, 0.1), [20_000])
+    assert search_blocks(items, 10, queries, 5) == np.argsort(-queries @ items.T)[:, :5].tolist()
+    assert sum(numbers) < items.size / 3
+
+
 def test_leaves_in_shards_give_the_lists_and_the_sweep_of_broadcast_ones(spark, data_dir, configure, tmp_path):
     LeafIndex.build(read_properties(spark, data_dir), "prop_id", str(tmp_path), leaves=12)
     queries, results = read_queries(spark, data_dir), []
