@@ -9,7 +9,7 @@ from staymatch.kernels import top_k
 from staymatch.kernels.arrays import to_lists
 from staymatch.operators.clustering import fit_centres
 from staymatch.operators.leaves import LeafIndex
-from staymatch.operators.search import ItemIndex, nearest_others, ranked_rows
+from staymatch.operators.search import ItemIndex, _read_pieces, nearest_others, ranked_rows
 from staymatch.plans import evaluation, evaluation_sql, retrieval, retrieval_sql
 from staymatch.plans.inputs import read_properties, read_queries
 from tests.support import assert_same_rows, run_sql, shuffled_bytes
@@ -164,6 +164,33 @@ def test_items_that_lie_along_few_axes_are_screened_with_few_multiplications(mon
     assert sum(numbers) < items.size / 3
 
 
+@pytest.mark.parametrize("count", [2048, 2049, 2079])
+def test_rare_survivors_are_found_without_comparing_every_score(monkeypatch, count):
+    monkeypatch.setattr(top_k, "_reaching", lambda *_: pytest.fail("Every score was compared"))
+    scores = np.random.default_rng(count).random((count, 50), np.float32)
+    floors = np.arange(1, 51, dtype=np.float32)
+    assert not len(top_k._survivors(scores, floors)[0])
+    reaching = [(0, 0), (64, 0), (65, 0), (700, 7), (count - 1, 7), (count - 1, 49)]
+    for item, column in reaching:
+        scores[item, column] = floors[column]
+    scores[764, 7] = floors[6]
+    assert sorted(zip(*top_k._survivors(scores, floors))) == reaching
+
+
+def test_shards_are_searched_in_small_pieces_without_being_laid_out_again(spark, configure, monkeypatch):
+    configure(BROADCAST_BYTES, 100_000)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 30)
+    items, queries = np.split(flat_vectors(np.random.default_rng(6), 1010, 0.1), [1000])
+    index = ItemIndex(spark.createDataFrame(pa.table({"id": range(1000), "vector": to_lists(items)})), "id", 5)
+    monkeypatch.delattr(top_k.ItemBlock, "of")
+    searched = pa.array([[0]] * len(queries))
+    pieces = list(_read_pieces(index._shards, searched))
+    assert sorted(item for piece in pieces for item in piece.ids.to_pylist()) == list(range(1000))
+    assert max(piece.vectors.nbytes + piece.rough.nbytes + piece.outlines.nbytes for piece in pieces) < 20_000
+    found = top_k.running_best(pieces, to_lists(queries), searched, 5, pa.int64())
+    assert found.field("ids").to_pylist() == np.argsort(-queries @ items.T)[:, :5].tolist()
+
+
 def test_leaves_in_shards_give_the_lists_and_the_sweep_of_broadcast_ones(spark, data_dir, configure, tmp_path):
     LeafIndex.build(read_properties(spark, data_dir), "prop_id", str(tmp_path), leaves=12)
     queries, results = read_queries(spark, data_dir), []
