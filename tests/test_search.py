@@ -191,6 +191,14 @@ def test_shards_are_searched_in_small_pieces_without_being_laid_out_again(spark,
     assert found.field("ids").to_pylist() == np.argsort(-queries @ items.T)[:, :5].tolist()
 
 
+def test_running_lists_are_not_copied_for_every_block(monkeypatch):
+    copies, concat = [], pa.concat_batches
+    monkeypatch.setattr(pa, "concat_batches", lambda batches: copies.append(len(batches)) or concat(batches))
+    items, queries = np.split(np.random.default_rng(7).normal(size=(8050, 8)), [8000])
+    assert search_blocks(items, 100, queries, 10) == np.argsort(-queries @ items.T)[:, :10].tolist()
+    assert 0 < len(copies) < 15
+
+
 def test_leaves_in_shards_give_the_lists_and_the_sweep_of_broadcast_ones(spark, data_dir, configure, tmp_path):
     LeafIndex.build(read_properties(spark, data_dir), "prop_id", str(tmp_path), leaves=12)
     queries, results = read_queries(spark, data_dir), []
