@@ -199,6 +199,14 @@ def test_running_lists_are_not_copied_for_every_block(monkeypatch):
     assert 0 < len(copies) < 15
 
 
+def test_only_lists_that_single_precision_misorders_are_sorted_again(monkeypatch):
+    resorted, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: resorted.extend(keys[-1]) or lexsort(keys))
+    items, queries = np.array([[1, 3], [1 + 1e-12, 2], [0, 3]]), np.array([[0.0, 1], [1, 0], [0, -1]])
+    assert search_block(items, [0] * 3, queries, [[0]] * 3, 3) == [[0, 2, 1], [1, 0, 2], [1, 0, 2]]
+    assert resorted == [1, 1, 1]
+
+
 def test_leaves_in_shards_give_the_lists_and_the_sweep_of_broadcast_ones(spark, data_dir, configure, tmp_path):
     LeafIndex.build(read_properties(spark, data_dir), "prop_id", str(tmp_path), leaves=12)
     queries, results = read_queries(spark, data_dir), []
