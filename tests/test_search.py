@@ -98,6 +98,24 @@ def test_queries_from_one_file_are_spread_over_tasks_of_a_sharded_search(spark,
     assert rows.task.value_counts().max() == 10
 
 
+@pytest.mark.parametrize("group", [None, "kind"])
+def test_many_queries_from_one_file_are_spread_over_tasks_when_the_items_are_broadcast(spark, group):
+    columns = "id", "0 AS kind", "array(float(id + 1), 0F) AS vector"
+    vectors = spark.range(0, 110_000, numPartitions=1).selectExpr(*columns)
+    found = ItemIndex(vectors.where("id < 20000"), "id", 1, group=group).search(vectors)
+    rows = found.selectExpr("spark_partition_id() AS task", "ids[0] AS best").toPandas()
+    assert rows.best.tolist() == [19_999] * 110_000
+    assert rows.task.value_counts().max() < 10_000
+
+
+def test_a_known_small_number_of_queries_is_neither_counted_nor_shuffled(spark):
+    vectors = spark.range(20_000).selectExpr("id", "array(float(id + 1), 0F) AS vector")
+    index = ItemIndex(vectors, "id", 1)
+    before = shuffled_bytes(spark)
+    assert index.search(vectors.where("id < 9"), count=9).select("ids").collect() == [([19_999],)] * 9
+    assert shuffled_bytes(spark) == before
+
+
 @pytest.mark.parametrize("count", [1, 63, 64, 65, 200])
 def test_screening_strip_by_strip_leaves_out_no_item(count):
     draws = np.random.default_rng(count)
