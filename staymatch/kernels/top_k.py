@@ -253,8 +253,8 @@ def _search(
             scores = _products(tile, rough[rows], buffer)
             # A zero query ties with everything, and ties go to the first ids.
             scores[k:, lengths[rows] == 0] = -np.inf
-            if len(tile) >= k and fresh.any():
-                floors[rows[fresh]] = _reached_by(scores if fresh.all() else scores[:, fresh], k) - slack
+            if len(tile) >= k and (low := fresh | _widely_reached(scores, floors[rows], k)).any():
+                floors[rows[low]] = np.maximum(floors[rows[low]], _reached_by(scores, low, k) - slack)
             item, column = _survivors(scores, floors[rows])
             score = scores[item, column]
         pending.append(_packed(rows[column], score, block.positions[items][item]))
@@ -306,12 +306,18 @@ def _reaching(scores: np.ndarray, floors: np.ndarray) -> np.ndarray:
     return reached
 
 
-def _reached_by(scores: np.ndarray, k: int) -> np.ndarray:
-    """For each column, a score that at least ``k`` of its rows reach."""
+def _widely_reached(scores: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
+    """The columns whose floor far more than ``k`` rows seem to reach, as when better items follow worse ones."""
+    stride = max(1, len(scores) // _STRIP_ITEMS)
+    return np.count_nonzero(scores[::stride] >= floors, axis=0) * stride > 2 * k
+
+
+def _reached_by(scores: np.ndarray, columns: np.ndarray, k: int) -> np.ndarray:
+    """For each of the marked ``columns``, a score that at least ``k`` of its rows reach."""
     # Maxima of disjoint sets of items stand in for the scores: cheaper to select from, and never too high.
     fold = max(1, len(scores) // max(4 * k, _FEWEST_PEAKS))
     peaks = scores[: len(scores) // fold * fold].reshape(fold, -1, scores.shape[1]).max(axis=0)
-    return np.partition(peaks, -k, axis=0)[-k]
+    return np.partition(peaks[:, columns], -k, axis=0)[-k]
 
 
 def _packed(row: np.ndarray, score: np.ndarray, position: np.ndarray) -> np.ndarray:

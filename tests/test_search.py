@@ -151,6 +151,16 @@ def test_later_blocks_rescore_only_what_can_still_enter_a_list(monkeypatch):
     assert sum(rescored) < 6 * 10 * len(queries)
 
 
+def test_groups_of_ever_better_items_leave_few_pairs_to_hold(monkeypatch):
+    held, packed = [], top_k._packed
+    monkeypatch.setattr(top_k, "_packed", lambda *given: held.append(len(given[0])) or packed(*given))
+    draws, groups = np.random.default_rng(8), np.arange(8000) // 2000
+    items, queries = draws.normal(size=(8000, 8)) + groups[:, None], 1 + draws.random((20, 8))
+    found = search_block(items, groups, queries, [[0, 1, 2, 3]] * 20, 5)
+    assert found == np.argsort(-queries @ items.T)[:, :5].tolist()
+    assert sum(held) < 2 * 4 * 5 * len(queries)
+
+
 def flat_vectors(draws, count, noise):
     """Vectors of 32 numbers that lie near a space of six dimensions."""
     return draws.normal(size=(count, 6)) @ draws.normal(size=(6, 32)) + noise * draws.normal(size=(count, 32))
