@@ -16,6 +16,7 @@ _JOBS = {
         jobs.exact_duplicate_groups,
         jobs.near_duplicate_components,
         jobs.deduplicated_lines,
+        jobs.texts_without_repeats,
         jobs.deduplicated_substrings,
         jobs.benchmark_contamination,
         jobs.encoded_documents,

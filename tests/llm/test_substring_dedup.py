@@ -90,3 +90,17 @@ def test_the_job_equals_brute_force(spark, tiny_dir):
         for doc_id, (kept, removed, spans) in brute_force(texts_of(tiny_dir), 400).items()
     }
     assert by_id(jobs.deduplicated_substrings(spark, tiny_dir)) == expected
+
+
+def test_the_remaining_text_lacks_shared_passages_and_is_valid_where_a_cut_splits_a_character(spark, tmp_path):
+    # Made-up texts. The letters é and è begin with the same byte, which is removed with the passage before it.
+    shared, own = (" ".join(f"{stem}{number}" for number in range(60)) for stem in ("shared", "single"))
+    texts = [f"<{shared}>", f"[{shared}é", f"({shared}è", own, None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {
+        doc_id: (len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest(), text)
+        for (doc_id, (kept, removed, spans)), text in zip(
+            brute_force(dict(enumerate(texts)), 400).items(), ["<>", "[\ufffd", "(\ufffd", own, ""]
+        )
+    }
+    assert by_id(jobs.texts_without_repeats(spark, str(tmp_path))) == expected
