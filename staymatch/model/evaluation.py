@@ -38,19 +38,20 @@ def _search(
     k: int,
     leaf_search: LeafSearch | None,
     cleanup: ExitStack,
-    count: int | None = None,
+    item_count: int | None = None,
+    query_count: int | None = None,
 ) -> DataFrame:
     """Index the catalogue and search it for each ``query_vector``. Closing ``cleanup`` frees the index."""
     if leaf_search is None:
-        index = index_catalog(model, candidates, k, count)
+        index = index_catalog(model, candidates, k, item_count)
         cleanup.callback(index.release)
-        return index.search(queries, "query_vector")
+        return index.search(queries, "query_vector", count=query_count)
     item_id, width = model.architecture.item_id, model.architecture.item.widths[-1]
     scratch = cleanup.enter_context(ScratchFolder(candidates.sparkSession))
     items = scratch.store(model.embed_items(candidates).select(item_id, "vector"))
     leaves = LeafIndex.build(items, item_id, f"{scratch.path}/index", width, leaf_search.leaves)
     cleanup.callback(leaves.release)
-    return leaves.search(queries, k, leaf_search.searched, "query_vector")
+    return leaves.search(queries, k, leaf_search.searched, "query_vector", query_count)
 
 
 def recommend(
@@ -126,8 +127,8 @@ class Holdout:
             return pa.Table.from_pylist([sums | batch_hits(batch, "_truth", recall_ks, ACCURACY_KS)])
 
         with ExitStack() as cleanup:
-            k = max(*recall_ks, *ACCURACY_KS)
-            found = _search(model, embedded, self._candidates, k, self._leaf_search, cleanup, self.candidate_count)
+            k, counts = max(*recall_ks, *ACCURACY_KS), (self.candidate_count, self.query_count)
+            found = _search(model, embedded, self._candidates, k, self._leaf_search, cleanup, *counts)
             for_loss = [quoted(item_id), "query_vector", "item_vector"] if objective else []
             needed = found.selectExpr("batch_id", "_truth", "CAST(ids AS array<string>) AS ids", *for_loss)
             return aggregate(map_batches(needed, score_batch, schema, self._batches), [], means).collect()[0].asDict()

@@ -90,13 +90,21 @@ class LeafIndex:
         return queries.withColumn("leaves", F.arrow_udf(promising_leaves, "array<int>")(F.expr(quoted(vector))))
 
     def search(
-        self, queries: DataFrame, k: int = 100, leaves_searched: int = LEAVES_SEARCHED, vector: str = "vector"
+        self,
+        queries: DataFrame,
+        k: int = 100,
+        leaves_searched: int = LEAVES_SEARCHED,
+        vector: str = "vector",
+        count: int | None = None,
     ) -> DataFrame:
-        """Add ``ids`` and ``scores``: the best items in each query's most promising leaves, scored exactly."""
+        """Add ``ids`` and ``scores``: the best items in each query's most promising leaves, scored exactly.
+
+        Giving the ``count`` of the queries saves a pass over them.
+        """
         if k not in self._opened:
             self._opened[k] = ItemIndex(self.members, self.item_id, k, group="leaf")
         routed = self.with_leaf_order(queries, vector, leaves_searched)
-        return self._opened[k].search(routed, vector, "leaves").drop("leaves")
+        return self._opened[k].search(routed, vector, "leaves", count).drop("leaves")
 
     def release(self) -> None:
         """Free what searches have set up. Their results must have been computed before; the stored index stays."""

@@ -322,3 +322,12 @@ def test_serving_the_saved_model_from_leaves_or_with_trained_spelling(spark, dat
         expected = run_sql(statement.replace(f"{stars}::bigint", f"{stars}::{kind}"), data_dir).to_pandas()
         np.testing.assert_allclose(measured.loc[serving], expected.loc[0, measured.columns])
     assert measured.top_10_accuracy["leaves"] == pytest.approx(measured.top_10_accuracy["exact"], abs=0.02)
+
+
+def test_evaluation_does_not_count_its_embedded_queries_again(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr("staymatch.operators.search._FEW_ITEMS", 0)
+    frame, counted = type(spark.range(0)), []
+    count = frame.count
+    monkeypatch.setattr(frame, "count", lambda rows: counted.extend(rows.columns) or count(rows))
+    assert len(evaluation.serving_comparison(spark, tiny_dir).collect()) == 3
+    assert counted and "query_vector" not in counted
